@@ -374,7 +374,7 @@ def rivalry_streak(spark, data_dir):
     return rivalry.rivalry_streak(_t(spark, data_dir).matches)
 
 
-def season_filtered_deliveries(spark, data_dir, season: str = "All"):
+def filter_by_season(spark, data_dir, season: str = "All"):
     """Enriched balls of one season (``'All'`` keeps every row)."""
     from creasekit.sources.tables import filter_by_season
 
@@ -394,3 +394,250 @@ def data_quality_report(spark, data_dir):
     return report(_t(spark, data_dir))
 
 
+
+
+# Ingest and storage -------------------------------------------------------
+
+def load_tables(spark, data_dir, output_path: str | None = None):
+    """Clean both raw inputs, store matches and season-partitioned deliveries,
+    store the data quality report beside them, and return the stored
+    enriched deliveries."""
+    from creasekit.session import run_folder
+    from creasekit.sources.cleaning import ENRICHED_COLUMNS
+    from creasekit.sources.tables import data_quality_report as report
+    from creasekit.sources.tables import read_tables, write_tables
+
+    root = output_path or run_folder(spark, "tables")
+    write_tables(_t(spark, data_dir), root, mode="overwrite")
+    stored = read_tables(spark, root)
+    report(stored).coalesce(1).write.mode("overwrite").parquet(f"{root}/quality_report")
+    return stored.deliveries.select(*ENRICHED_COLUMNS)
+
+
+def merge_ball_corrections(spark, data_dir, store_path: str | None = None):
+    """Merge the whole feed into a delivery store (latest version per delivery)."""
+    from creasekit.session import run_folder
+    from creasekit.sources.corrections import BallStore
+
+    store = BallStore(spark, store_path or run_folder(spark, "ball-store"))
+    merged = store.merge(read_parquet_table(spark, data_dir, "ball_by_ball"))
+    cols = ["match_id", "inning", "over", "ball", "batter", "bowler", "batsman_runs", "total_runs", "is_wicket",
+            "received_at"]
+    return merged.select(*cols)
+
+
+def _run_board(spark, data_dir, board_fn, keys, purpose):
+    from creasekit.session import run_folder
+    from creasekit.streaming.live import feed_stream, latest_board, run_to_files
+
+    schema = read_parquet_table(spark, data_dir, "ball_by_ball").schema
+    feed = feed_stream(spark, data_dir, schema, file_glob="ball_by_ball.parquet")
+    root = run_folder(spark, purpose)
+    run_to_files(board_fn(feed), f"{root}/board", f"{root}/checkpoint")
+    return latest_board(spark, f"{root}/board", keys)
+
+
+def live_innings_scoreboard(spark, data_dir):
+    """The innings scoreboard stream run over the whole feed; returns the final board."""
+    from creasekit.streaming.live import live_innings_scoreboard as board
+
+    return _run_board(spark, data_dir, board, ["match_id", "inning"], "scoreboard")
+
+
+def live_batting_scorecard(spark, data_dir):
+    """The batting scorecard stream run over the whole feed; returns the final cards."""
+    from creasekit.streaming.live import live_batting_scorecard as board
+
+    return _run_board(spark, data_dir, board, ["match_id", "inning", "batsman"], "scorecard")
+
+
+# Sketches ----------------------------------------------------------------
+
+def approx_innings_score_quantiles(spark, data_dir):
+    from creasekit.operators.sketches import approx_innings_score_quantiles as q
+
+    return q(_t(spark, data_dir).deliveries)
+
+
+def approx_distinct_players_by_season(spark, data_dir):
+    from creasekit.operators.sketches import approx_distinct_players_by_season as q
+
+    return q(_t(spark, data_dir).deliveries)
+
+
+# Named families ------------------------------------------------------------
+
+def _stored(spark, data_dir):
+    """Store the clean tables once per run and read them back (as the families expect)."""
+    from creasekit.session import run_folder
+    from creasekit.sources.tables import read_tables, write_tables
+
+    root = run_folder(spark, "tables")
+    write_tables(_t(spark, data_dir), root)
+    return read_tables(spark, root)
+
+
+def run_batting_queries(spark, data_dir):
+    from creasekit.plans.catalog import family_as_rows
+
+    return family_as_rows("batting", _stored(spark, data_dir))
+
+
+def run_bowling_queries(spark, data_dir):
+    from creasekit.plans.catalog import family_as_rows
+
+    return family_as_rows("bowling", _stored(spark, data_dir))
+
+
+def run_team_queries(spark, data_dir):
+    from creasekit.plans.catalog import family_as_rows
+
+    return family_as_rows("team", _stored(spark, data_dir))
+
+
+def run_and_export_analysis(spark, data_dir, name: str = "batting", output_path: str | None = None):
+    """Run a named analysis (default: the batting family) and export it as CSV."""
+    from creasekit.plans.catalog import run_and_export
+    from creasekit.session import run_folder
+
+    tables = _stored(spark, data_dir)
+    return run_and_export(name, tables, output_path or run_folder(spark, f"export-{name}"))
+
+
+# Models ----------------------------------------------------------------------
+
+_FITTED: dict = {}
+
+
+def _memo(spark, data_dir, name, build):
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), name)
+    if key not in _FITTED:
+        _FITTED[key] = build()
+    return _FITTED[key]
+
+
+def batter_style_features(spark, data_dir):
+    from creasekit.operators.models import batter_style_features as f
+
+    return f(_t(spark, data_dir).deliveries)
+
+
+def cluster_batters(spark, data_dir):
+    from creasekit.operators import models
+
+    return _memo(spark, data_dir, "clusters", lambda: models.cluster_batters(
+        models.batter_style_features(_t(spark, data_dir).deliveries)))
+
+
+def cluster_profile(spark, data_dir):
+    from creasekit.operators.models import cluster_profile as profile
+
+    return profile(cluster_batters(spark, data_dir))
+
+
+def win_features(spark, data_dir):
+    from creasekit.operators.models import win_features as f
+
+    t = _t(spark, data_dir)
+    return f(t.matches, t.deliveries)
+
+
+def train_test_split(spark, data_dir):
+    """The stratified split of the win-model rows."""
+    from creasekit.operators.models import train_test_split as split
+
+    return split(win_features(spark, data_dir), stratify="win")
+
+
+def _win_model(spark, data_dir):
+    from creasekit.operators import models
+
+    def build():
+        features = win_features(spark, data_dir)
+        return models.fit_win_model(features, models.train_test_split(features, stratify="win"))
+
+    return _memo(spark, data_dir, "win_model", build)
+
+
+def fit_win_model(spark, data_dir):
+    return _win_model(spark, data_dir).predictions
+
+
+def classification_metrics(spark, data_dir):
+    from creasekit.operators.models import classification_metrics as metrics
+
+    return metrics(_win_model(spark, data_dir).predictions)
+
+
+def win_factors(spark, data_dir):
+    from creasekit.operators.models import win_factors as factors
+
+    return factors(_win_model(spark, data_dir))
+
+
+def score_features(spark, data_dir):
+    from creasekit.operators.models import score_features as f
+
+    t = _t(spark, data_dir)
+    return f(t.matches, t.deliveries)
+
+
+def _score_model(spark, data_dir):
+    from creasekit.operators import models
+
+    def build():
+        features = score_features(spark, data_dir)
+        return models.fit_score_model(features, models.train_test_split(features))
+
+    return _memo(spark, data_dir, "score_model", build)
+
+
+def fit_score_model(spark, data_dir):
+    return _score_model(spark, data_dir).predictions
+
+
+def predictions_by_venue(spark, data_dir):
+    from creasekit.operators.models import predictions_by_venue as by_venue
+
+    return by_venue(_score_model(spark, data_dir).predictions)
+
+
+def score_fixtures(spark, data_dir):
+    from creasekit.operators.models import score_fixtures as score
+    from creasekit.sources.cleaning import standardize_teams
+
+    t = _t(spark, data_dir)
+    fixtures = standardize_teams(
+        read_parquet_table(spark, data_dir, "upcoming_fixtures"), ("team_a", "team_b", "toss_winner"),
+        read_parquet_table(spark, data_dir, "team_aliases"),
+    )
+    return score(_win_model(spark, data_dir), fixtures, t.matches, t.deliveries)
+
+
+def advanced_team_report(spark, data_dir):
+    """Both models' metrics and factors, rolling form, home and away records,
+    chase success by target and rivalry records, as (section, row JSON)."""
+    from pyspark.sql import functions as F
+
+    from creasekit.operators.models import classification_metrics as metrics
+    from creasekit.operators.models import win_factors as factors
+
+    t = _t(spark, data_dir)
+    win = _win_model(spark, data_dir)
+    score = _score_model(spark, data_dir)
+    r2 = spark.createDataFrame([(score.r2, score.train_rows)], "r2 double, train_rows bigint")
+    sections = {
+        "win_model_metrics": metrics(win.predictions),
+        "win_factors": factors(win),
+        "score_model_fit": r2,
+        "rolling_form": teams.rolling_form(t.matches),
+        "home_away": teams.home_away_by_venue(t.matches),
+        "chase_success_by_target": teams.chase_success_by_target(t.matches, t.deliveries),
+        "rivalry_record": rivalry.rivalry_record(t.matches),
+    }
+    parts = [df.select(F.lit(name).alias("section"), F.to_json(F.struct("*")).alias("row"))
+             for name, df in sections.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -63,8 +63,20 @@ def build_tables(raw: RawInputs) -> Tables:
     return Tables(matches=matches, deliveries=deliveries)
 
 
+_PLAN_CACHE: dict[tuple[str, str], Tables] = {}
+
+
 def tables_from_folder(spark: SparkSession, folder: str) -> Tables:
-    return build_tables(raw_inputs(spark, folder))
+    """The clean tables of the raw inputs in ``folder``, as lazy plans.
+
+    Building the cleaning plan costs many calls into the JVM, so the plan
+    objects (not data) are reused for the same folder within one Spark
+    application.
+    """
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    if key not in _PLAN_CACHE:
+        _PLAN_CACHE[key] = build_tables(raw_inputs(spark, folder))
+    return _PLAN_CACHE[key]
 
 
 def write_tables(tables: Tables, path: str, mode: str = "overwrite") -> None:
