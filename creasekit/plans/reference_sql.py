@@ -1,7 +1,360 @@
-"""Reference SQL for DuckDB, used to cross-check the Spark reports in tests."""
+"""Reference SQL for DuckDB, used to cross-check the Spark reports.
+
+Each statement reads the raw tables (``match_sheets``, ``ball_by_ball``,
+``team_aliases``, ``home_grounds``) registered as views, repeats the
+cleaning in DuckDB's dialect, and computes one report. They are written
+from the reports' definitions, not generated from the Spark plans.
+"""
 
 from __future__ import annotations
 
+# White space as Spark's Unicode-aware \s sees it, in RE2 syntax.
+_WS = r"[\s\pZ\x{0B}\x{85}]+"
+
+
+def _sq(x: str) -> str:
+    return f"trim(regexp_replace({x}, '{_WS}', ' ', 'g'))"
+
+
+def _player(x: str) -> str:
+    s = _sq(x)
+    titled = (
+        f"array_to_string(list_transform(range(1, length({s}) + 1), lambda i: CASE WHEN i = 1 OR NOT "
+        f"regexp_matches(substr({s}, i - 1, 1), '\\pL') THEN upper(substr({s}, i, 1)) ELSE substr({s}, i, 1) END), '')"
+    )
+    return f"CASE WHEN regexp_matches({s}, '\\pL') AND lower({s}) = {s} THEN {titled} ELSE {s} END"
+
+
+def _team(alias: str, x: str) -> str:
+    return f"coalesce({alias}.team, {_sq(x)})"
+
+
+CLEAN_TABLES_CTE = f"""
+alias_map AS (
+  SELECT lower({_sq('alias')}) AS k, min(team) AS team FROM team_aliases GROUP BY 1
+),
+sheets AS (SELECT DISTINCT * FROM match_sheets),
+matches AS (
+  SELECT CAST(s.id AS BIGINT) AS match_id, s.season,
+    CASE WHEN regexp_matches(s.date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         THEN CAST(try_strptime(substr(s.date, 1, 10), '%Y-%m-%d') AS DATE) END AS date,
+    s.city, s.venue,
+    {_team('a1', 's.team1')} AS team1, {_team('a2', 's.team2')} AS team2,
+    {_team('a3', 's.toss_winner')} AS toss_winner, s.toss_decision,
+    coalesce(a4.team, {_sq('s.winner')}, 'No Result') AS winner,
+    s.result, s.result_margin, s.player_of_match, s.umpire1, s.umpire2, s.neutral_venue, s.match_type,
+    s.super_over
+  FROM sheets s
+  LEFT JOIN alias_map a1 ON a1.k = lower({_sq('s.team1')})
+  LEFT JOIN alias_map a2 ON a2.k = lower({_sq('s.team2')})
+  LEFT JOIN alias_map a3 ON a3.k = lower({_sq('s.toss_winner')})
+  LEFT JOIN alias_map a4 ON a4.k = lower({_sq('s.winner')})
+),
+lows AS (SELECT min(coalesce("over", 0)) AS mo, min(coalesce(ball, 0)) AS mb FROM ball_by_ball),
+deliveries AS (
+  SELECT CAST(b.match_id AS BIGINT) AS match_id, coalesce(b.inning, 0) AS inning,
+    {_team('ab', 'b.batting_team')} AS batting_team, {_team('aw', 'b.bowling_team')} AS bowling_team,
+    coalesce(b."over", 0) + CASE WHEN lows.mo = 0 THEN 1 ELSE 0 END AS "over",
+    coalesce(b.ball, 0) + CASE WHEN lows.mb = 0 THEN 1 ELSE 0 END AS ball,
+    {_player('b.batter')} AS batsman, {_player('b.bowler')} AS bowler, {_player('b.non_striker')} AS non_striker,
+    coalesce(b.batsman_runs, 0) AS batsman_runs, coalesce(b.extra_runs, 0) AS extra_runs,
+    coalesce(b.total_runs, 0) AS total_runs, coalesce(b.wide_runs, 0) AS wide_runs,
+    coalesce(b.noball_runs, 0) AS noball_runs, coalesce(b.bye_runs, 0) AS bye_runs,
+    coalesce(b.legbye_runs, 0) AS legbye_runs, coalesce(b.penalty_runs, 0) AS penalty_runs,
+    b.extra_type, b.is_wicket, {_player('b.player_dismissed')} AS player_dismissed, b.dismissal_kind,
+    {_player('b.fielder')} AS fielder, b.batsman_hand, b.received_at
+  FROM ball_by_ball b CROSS JOIN lows
+  LEFT JOIN alias_map ab ON ab.k = lower({_sq('b.batting_team')})
+  LEFT JOIN alias_map aw ON aw.k = lower({_sq('b.bowling_team')})
+),
+d AS (
+  SELECT x.*, m.season, m.venue, coalesce(m.winner, 'No Result') AS match_winner, m.team1, m.team2,
+    m.toss_winner, m.toss_decision
+  FROM deliveries x LEFT JOIN matches m ON m.match_id = x.match_id
+)"""
+
+_CREDITED = (
+    "(is_wicket = 1 AND (dismissal_kind IS NULL OR dismissal_kind NOT IN "
+    "('run out', 'retired hurt', 'retired out', 'obstructing the field')))"
+)
+_CREDITED_FOLDED = _CREDITED.replace("dismissal_kind NOT IN", "lower(dismissal_kind) NOT IN")
+_LEGAL = "(wide_runs = 0 AND noball_runs = 0)"
+_FACED = "(wide_runs = 0)"
+_CONCEDED = "(total_runs - bye_runs - legbye_runs - penalty_runs)"
+
+
+def _with(body: str) -> str:
+    return f"WITH {CLEAN_TABLES_CTE},\n{body}"
+
+
+_QUERIES = {
+    "clean_matches": "SELECT * FROM matches",
+    "season_top_scorer": """
+per AS (SELECT season, batsman, CAST(sum(batsman_runs) AS BIGINT) AS total_runs FROM d GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY season ORDER BY total_runs DESC, batsman) AS rn FROM per)
+SELECT season, batsman, total_runs FROM ranked WHERE rn = 1""",
+    "consistency_index": f"""
+inn AS (SELECT batsman, match_id, inning, sum(batsman_runs) AS runs, count(*) FILTER (WHERE {_FACED}) AS balls
+        FROM d GROUP BY ALL),
+agg AS (SELECT batsman, avg(runs) AS avg_runs, stddev_pop(runs) AS stddev_runs, sum(runs) AS r, sum(balls) AS b,
+        count(*) AS innings FROM inn GROUP BY batsman HAVING count(*) >= 50)
+SELECT batsman, avg_runs, stddev_runs, CASE WHEN stddev_runs <> 0 THEN avg_runs / stddev_runs END AS consistency_index,
+  CASE WHEN b <> 0 THEN 100.0 * r / b END AS strike_rate, innings FROM agg""",
+    "strike_rate_by_phase": f"""
+agg AS (SELECT batsman,
+  sum(batsman_runs) FILTER (WHERE "over" BETWEEN 1 AND 6) AS pr, count(*) FILTER (WHERE "over" BETWEEN 1 AND 6 AND {_FACED}) AS pb,
+  sum(batsman_runs) FILTER (WHERE "over" BETWEEN 7 AND 15) AS mr, count(*) FILTER (WHERE "over" BETWEEN 7 AND 15 AND {_FACED}) AS mb,
+  sum(batsman_runs) FILTER (WHERE "over" BETWEEN 16 AND 20) AS dr, count(*) FILTER (WHERE "over" BETWEEN 16 AND 20 AND {_FACED}) AS db,
+  count(*) FILTER (WHERE {_FACED}) AS total_balls FROM d GROUP BY batsman)
+SELECT batsman, CASE WHEN pb > 0 THEN 100.0 * pr / pb END AS powerplay_sr, CASE WHEN mb > 0 THEN 100.0 * mr / mb END AS middle_sr,
+  CASE WHEN db > 0 THEN 100.0 * dr / db END AS death_sr, total_balls FROM agg WHERE total_balls >= 200""",
+    "boundary_analysis": """
+agg AS (SELECT batsman, count(*) FILTER (WHERE batsman_runs = 4) AS fours, count(*) FILTER (WHERE batsman_runs = 6) AS sixes,
+  CAST(sum(batsman_runs) AS BIGINT) AS total_runs, count(DISTINCT (match_id, inning)) AS innings FROM d GROUP BY batsman)
+SELECT batsman, fours, sixes, CASE WHEN total_runs <> 0 THEN 100.0 * (4 * fours + 6 * sixes) / total_runs END AS boundary_percentage,
+  (fours + sixes) / innings AS avg_boundaries_per_innings, total_runs FROM agg""",
+    "batting_vs_teams": f"""
+inn AS (SELECT batsman, bowling_team, match_id, inning, sum(batsman_runs) AS runs, count(*) FILTER (WHERE {_FACED}) AS balls
+        FROM d GROUP BY ALL)
+SELECT batsman, bowling_team AS opposition, avg(runs) AS avg_runs,
+  CASE WHEN sum(balls) > 0 THEN 100.0 * sum(runs) / sum(balls) END AS strike_rate, count(*) AS innings
+FROM inn GROUP BY batsman, bowling_team HAVING count(*) >= 3""",
+    "score_brackets": """
+inn AS (SELECT batsman, match_id, inning, sum(batsman_runs) AS runs FROM d GROUP BY ALL)
+SELECT batsman, count(*) AS innings,
+  100.0 * count(*) FILTER (WHERE runs <= 10) / count(*) AS pct_0_10,
+  100.0 * count(*) FILTER (WHERE runs BETWEEN 11 AND 30) / count(*) AS pct_11_30,
+  100.0 * count(*) FILTER (WHERE runs BETWEEN 31 AND 50) / count(*) AS pct_31_50,
+  100.0 * count(*) FILTER (WHERE runs BETWEEN 51 AND 99) / count(*) AS pct_50_99,
+  100.0 * count(*) FILTER (WHERE runs >= 100) / count(*) AS pct_100_plus
+FROM inn GROUP BY batsman HAVING count(*) >= 30""",
+    "early_wicket_impact": """
+inn AS (SELECT match_id, inning, batting_team, sum(total_runs) AS final_score FROM d GROUP BY ALL),
+fw AS (SELECT match_id, inning, min("over") AS o FROM d WHERE is_wicket = 1 GROUP BY ALL),
+x AS (SELECT i.final_score, CASE WHEN fw.o IS NULL THEN 'No Wicket' WHEN fw.o <= 3 THEN '1-3'
+        WHEN fw.o <= 6 THEN '4-6' ELSE '7+' END AS wicket_bucket
+      FROM inn i LEFT JOIN fw USING (match_id, inning))
+SELECT wicket_bucket, avg(final_score) AS avg_final_score, count(*) AS innings FROM x GROUP BY wicket_bucket""",
+    "first_wicket_phase_impact": """
+inn AS (SELECT match_id, inning, sum(total_runs) AS final_score,
+  coalesce(min("over") FILTER (WHERE is_wicket = 1), 20) AS fw FROM d GROUP BY ALL)
+SELECT CASE WHEN fw BETWEEN 1 AND 6 THEN 'early' WHEN fw BETWEEN 7 AND 15 THEN 'middle' ELSE 'late' END AS wicket_bucket,
+  avg(final_score) AS avg_final_score, count(*) AS innings FROM inn GROUP BY 1""",
+    "dismissal_breakdown": """
+top AS (SELECT batsman FROM d GROUP BY batsman ORDER BY sum(batsman_runs) DESC, batsman LIMIT 30),
+o AS (SELECT player_dismissed AS batsman, CASE
+    WHEN lower(coalesce(dismissal_kind, '')) LIKE '%bowled%' THEN 'bowled'
+    WHEN lower(coalesce(dismissal_kind, '')) LIKE '%caught%' THEN 'caught'
+    WHEN lower(coalesce(dismissal_kind, '')) LIKE '%lbw%' THEN 'lbw'
+    WHEN lower(coalesce(dismissal_kind, '')) LIKE '%run out%' THEN 'run out'
+    WHEN lower(coalesce(dismissal_kind, '')) LIKE '%stumped%' THEN 'stumped' ELSE 'other' END AS cls
+  FROM d WHERE player_dismissed IN (SELECT batsman FROM top))
+SELECT batsman, 100.0 * count(*) FILTER (WHERE cls = 'bowled') / count(*) AS bowled_pct,
+  100.0 * count(*) FILTER (WHERE cls = 'caught') / count(*) AS caught_pct,
+  100.0 * count(*) FILTER (WHERE cls = 'lbw') / count(*) AS lbw_pct,
+  100.0 * count(*) FILTER (WHERE cls = 'run out') / count(*) AS run_out_pct,
+  100.0 * count(*) FILTER (WHERE cls = 'stumped') / count(*) AS stumped_pct, count(*) AS dismissals
+FROM o GROUP BY batsman""",
+    "runs_by_season": """
+x AS (SELECT 1)
+SELECT batsman, season, CAST(sum(batsman_runs) AS BIGINT) AS runs FROM d WHERE season IS NOT NULL GROUP BY ALL""",
+    "career_trajectory": f"""
+inn AS (SELECT batsman, season, match_id, inning, sum(batsman_runs) AS runs, count(*) FILTER (WHERE {_LEGAL}) AS balls
+        FROM d WHERE season IS NOT NULL GROUP BY ALL),
+per AS (SELECT batsman, season, CAST(sum(runs) AS BIGINT) AS runs, CAST(sum(balls) AS BIGINT) AS balls, count(*) AS innings
+        FROM inn GROUP BY ALL),
+o AS (SELECT player_dismissed AS batsman, season, count(*) AS outs FROM d
+      WHERE season IS NOT NULL AND player_dismissed IS NOT NULL GROUP BY ALL)
+SELECT p.batsman, p.season, runs, balls, innings, coalesce(outs, 0) AS outs,
+  CASE WHEN coalesce(outs, 0) > 0 THEN runs / outs END AS average,
+  CASE WHEN balls > 0 THEN 100.0 * runs / balls END AS strike_rate
+FROM per p LEFT JOIN o USING (batsman, season)""",
+    "top_run_scorers": """
+bt AS (SELECT batsman, batting_team, sum(batsman_runs) AS r FROM d GROUP BY ALL),
+tot AS (SELECT batsman, CAST(sum(r) AS BIGINT) AS total_runs,
+        arg_min(batting_team, (-r, batting_team)) AS team FROM bt GROUP BY batsman)
+SELECT batsman, total_runs, team FROM tot ORDER BY total_runs DESC, batsman LIMIT 15""",
+    "batter_card": f"""
+inn AS (SELECT batsman, match_id, inning, sum(batsman_runs) AS runs, count(*) FILTER (WHERE {_FACED}) AS balls
+        FROM d GROUP BY ALL),
+agg AS (SELECT batsman, count(DISTINCT match_id) AS matches, CAST(sum(runs) AS BIGINT) AS runs, sum(balls) AS balls,
+        count(*) FILTER (WHERE runs BETWEEN 50 AND 99) AS fifties, count(*) FILTER (WHERE runs >= 100) AS hundreds
+        FROM inn GROUP BY batsman),
+o AS (SELECT player_dismissed AS batsman, count(*) AS outs FROM d WHERE player_dismissed IS NOT NULL GROUP BY 1)
+SELECT a.batsman, matches, runs, CASE WHEN coalesce(outs, 0) > 0 THEN runs / outs ELSE 0 END AS average,
+  CASE WHEN balls > 0 THEN 100.0 * runs / balls ELSE 0 END AS strike_rate, fifties, hundreds
+FROM agg a LEFT JOIN o USING (batsman)""",
+    "top_partnerships": f"""
+p AS (SELECT CASE WHEN batsman <= non_striker THEN batsman ELSE non_striker END AS batter1,
+             CASE WHEN batsman <= non_striker THEN non_striker ELSE batsman END AS batter2, batsman_runs, wide_runs FROM d),
+agg AS (SELECT batter1, batter2, CAST(sum(batsman_runs) AS BIGINT) AS runs, count(*) FILTER (WHERE {_FACED}) AS balls
+        FROM p GROUP BY ALL)
+SELECT batter1, batter2, runs, balls, CASE WHEN balls > 0 THEN 100.0 * runs / balls END AS strike_rate
+FROM agg ORDER BY runs DESC, batter1, batter2 LIMIT 20""",
+    "season_top_wicket_taker": f"""
+per AS (SELECT season, bowler, count(*) FILTER (WHERE {_CREDITED}) AS wickets FROM d GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY season ORDER BY wickets DESC, bowler) AS rn FROM per)
+SELECT season, bowler, wickets FROM ranked WHERE rn = 1""",
+    "economy_by_phase": f"""
+agg AS (SELECT bowler,
+  sum({_CONCEDED}) FILTER (WHERE "over" BETWEEN 1 AND 6) AS pr, count(*) FILTER (WHERE "over" BETWEEN 1 AND 6 AND {_LEGAL}) AS pb,
+  sum({_CONCEDED}) FILTER (WHERE "over" BETWEEN 7 AND 15) AS mr, count(*) FILTER (WHERE "over" BETWEEN 7 AND 15 AND {_LEGAL}) AS mb,
+  sum({_CONCEDED}) FILTER (WHERE "over" BETWEEN 16 AND 20) AS dr, count(*) FILTER (WHERE "over" BETWEEN 16 AND 20 AND {_LEGAL}) AS db,
+  count(*) FILTER (WHERE {_LEGAL}) AS balls FROM d GROUP BY bowler)
+SELECT bowler, CASE WHEN pb > 0 THEN 6.0 * pr / pb END AS powerplay_economy, CASE WHEN mb > 0 THEN 6.0 * mr / mb END AS middle_economy,
+  CASE WHEN db > 0 THEN 6.0 * dr / db END AS death_economy, balls FROM agg WHERE balls >= 200""",
+    "dot_ball_percentage": f"""
+agg AS (SELECT bowler, count(*) FILTER (WHERE total_runs = 0) AS dots, sum({_CONCEDED}) AS runs,
+  count(*) FILTER (WHERE {_CREDITED}) AS wickets, count(*) FILTER (WHERE {_LEGAL}) AS balls FROM d GROUP BY bowler)
+SELECT bowler, 100.0 * dots / balls AS dot_ball_pct, 6.0 * runs / balls AS economy, wickets, balls FROM agg WHERE balls >= 200""",
+    "death_specialists": f"""
+agg AS (SELECT bowler, count(*) FILTER (WHERE {_LEGAL}) AS balls, sum({_CONCEDED}) AS runs,
+  count(*) FILTER (WHERE {_CREDITED}) AS wickets, count(*) FILTER (WHERE total_runs = 0) AS dots
+  FROM d WHERE "over" BETWEEN 16 AND 20 GROUP BY bowler)
+SELECT bowler, 6.0 * runs / balls AS death_economy, wickets, 100.0 * dots / balls AS dot_ball_pct,
+  runs / (balls / 6.0) AS avg_runs_per_over, balls / 6.0 AS overs FROM agg WHERE balls / 6.0 >= 20""",
+    "bowling_vs_hand": f"""
+agg AS (SELECT bowler, batsman_hand AS hand, sum({_CONCEDED}) AS runs, count(*) FILTER (WHERE {_CREDITED}) AS wickets,
+  count(*) FILTER (WHERE {_LEGAL}) AS balls FROM d WHERE batsman_hand IS NOT NULL GROUP BY ALL)
+SELECT bowler, hand, CASE WHEN balls > 0 THEN 6.0 * runs / balls END AS economy, wickets, balls FROM agg WHERE balls >= 100""",
+    "bowling_discipline": """
+agg AS (SELECT bowler, count(*) AS total_balls, count(*) FILTER (WHERE wide_runs > 0) AS wide_balls,
+  count(*) FILTER (WHERE noball_runs > 0) AS noballs FROM d GROUP BY bowler)
+SELECT bowler, 100.0 * (wide_balls + noballs) / total_balls AS discipline_score, total_balls, wide_balls, noballs
+FROM agg WHERE total_balls >= 200""",
+    "wickets_by_over": f"""
+x AS (SELECT 1)
+SELECT bowler, "over" AS over_number, count(*) AS wickets FROM d WHERE {_CREDITED} GROUP BY ALL""",
+    "most_expensive_overs": f"""
+pb AS (SELECT match_id, inning, "over", bowler, batsman, sum({_CONCEDED}) AS c, sum(batsman_runs) AS r FROM d GROUP BY ALL),
+po AS (SELECT match_id, inning, "over", bowler, CAST(sum(c) AS BIGINT) AS runs_conceded,
+       arg_min(batsman, (-r, batsman)) AS batsman FROM pb GROUP BY ALL)
+SELECT match_id, inning, "over", bowler, batsman, runs_conceded FROM po
+ORDER BY runs_conceded DESC, match_id, inning, "over", bowler LIMIT 30""",
+    "powerplay_vs_death": f"""
+agg AS (SELECT bowler,
+  count(*) FILTER (WHERE "over" BETWEEN 1 AND 6 AND {_LEGAL}) AS pb, sum({_CONCEDED}) FILTER (WHERE "over" BETWEEN 1 AND 6) AS pr,
+  count(*) FILTER (WHERE "over" BETWEEN 1 AND 6 AND {_CREDITED}) AS pw,
+  count(*) FILTER (WHERE "over" BETWEEN 16 AND 20 AND {_LEGAL}) AS db, sum({_CONCEDED}) FILTER (WHERE "over" BETWEEN 16 AND 20) AS dr,
+  count(*) FILTER (WHERE "over" BETWEEN 16 AND 20 AND {_CREDITED}) AS dw FROM d GROUP BY bowler)
+SELECT bowler, 6.0 * pr / pb AS powerplay_economy, 6.0 * dr / db AS death_economy, pw AS powerplay_wickets,
+  dw AS death_wickets, pb / 6.0 AS powerplay_overs, db / 6.0 AS death_overs
+FROM agg WHERE pb / 6.0 >= 20 AND db / 6.0 >= 20""",
+    "wicket_type_counts": """
+x AS (SELECT 1)
+SELECT bowler, dismissal_kind, count(*) AS wickets FROM d WHERE is_wicket = 1 AND dismissal_kind IS NOT NULL GROUP BY ALL""",
+    "economy_pressure_index": f"""
+agg AS (SELECT bowler, CAST(sum({_CONCEDED}) AS BIGINT) AS runs_conceded, count(*) FILTER (WHERE {_LEGAL}) AS legal_balls,
+  count(*) FILTER (WHERE total_runs = 0) AS dot_balls FROM d GROUP BY bowler HAVING count(*) FILTER (WHERE {_LEGAL}) >= 200)
+SELECT bowler, runs_conceded, legal_balls, dot_balls, 6.0 * runs_conceded / legal_balls AS economy,
+  100.0 * dot_balls / legal_balls AS dot_ball_pct,
+  (6.0 * runs_conceded / legal_balls) * (1 - (100.0 * dot_balls / legal_balls) / 100) AS economy_pressure_index FROM agg""",
+    "top_wicket_takers": f"""
+x AS (SELECT 1)
+SELECT bowler, count(*) FILTER (WHERE {_CREDITED}) AS wickets FROM d GROUP BY bowler ORDER BY wickets DESC, bowler LIMIT 15""",
+    "bowler_card": f"""
+agg AS (SELECT bowler, count(DISTINCT match_id) AS matches, count(*) FILTER (WHERE is_wicket = 1) AS wickets,
+  count(*) FILTER (WHERE {_LEGAL}) AS balls, sum({_CONCEDED}) AS runs FROM d GROUP BY bowler)
+SELECT bowler, matches, wickets, CASE WHEN balls > 0 THEN 6.0 * runs / balls ELSE 0 END AS economy,
+  CASE WHEN wickets > 0 THEN runs / wickets ELSE 0 END AS average,
+  CASE WHEN wickets > 0 THEN balls / wickets ELSE 0 END AS strike_rate FROM agg""",
+    "wickets_by_season": """
+x AS (SELECT 1)
+SELECT bowler, season, CAST(sum(is_wicket) AS BIGINT) AS wickets FROM d WHERE season IS NOT NULL GROUP BY ALL""",
+    "bowling_summary": f"""
+agg AS (SELECT bowler, count(DISTINCT match_id) AS matches, count(*) FILTER (WHERE {_LEGAL}) AS legal_balls,
+  CAST(sum({_CONCEDED}) AS BIGINT) AS runs_conceded, count(*) FILTER (WHERE {_CREDITED_FOLDED}) AS wickets,
+  count(*) FILTER (WHERE total_runs = 0 AND {_LEGAL}) AS dot_balls FROM d GROUP BY bowler)
+SELECT bowler, matches, legal_balls, runs_conceded, wickets, dot_balls, legal_balls / 6.0 AS overs,
+  CASE WHEN legal_balls > 0 THEN 6.0 * runs_conceded / legal_balls END AS economy,
+  CASE WHEN wickets > 0 THEN runs_conceded / wickets END AS average,
+  CASE WHEN wickets > 0 THEN legal_balls / wickets END AS strike_rate,
+  CASE WHEN legal_balls > 0 THEN 100.0 * dot_balls / legal_balls END AS dot_ball_pct FROM agg""",
+    "toss_impact": """
+bf AS (SELECT *, CASE WHEN lower(toss_decision) = 'bat' THEN toss_winner
+        WHEN lower(toss_decision) = 'field' THEN CASE WHEN toss_winner = team1 THEN team2 ELSE team1 END END AS batting_first,
+       CASE WHEN neutral_venue = 1 THEN 'neutral' ELSE 'home' END AS venue_type FROM matches),
+r AS (SELECT batting_first AS team, venue_type, 'bat_first' AS role, winner FROM bf
+      UNION ALL SELECT CASE WHEN batting_first = team1 THEN team2 ELSE team1 END, venue_type, 'chase', winner FROM bf)
+SELECT team, venue_type, role, count(*) AS matches, count(*) FILTER (WHERE team = winner) AS wins,
+  100.0 * count(*) FILTER (WHERE team = winner) / count(*) AS win_rate FROM r GROUP BY ALL""",
+    "powerplay_vs_outcome": """
+pp AS (SELECT match_id, season, batting_team, inning, sum(total_runs) AS runs, max(match_winner) AS w
+       FROM d WHERE "over" BETWEEN 1 AND 6 GROUP BY match_id, season, batting_team, inning)
+SELECT season, CASE WHEN batting_team = w THEN 'win' ELSE 'loss' END AS outcome, avg(runs) AS avg_powerplay_runs,
+  count(*) AS innings FROM pp GROUP BY ALL""",
+    "toss_decision_trend": """
+x AS (SELECT 1)
+SELECT season, count(*) AS matches, 100.0 * count(*) FILTER (WHERE lower(toss_decision) = 'field') / count(*) AS field_first_pct
+FROM matches GROUP BY season""",
+    "run_rate_by_over": """
+per AS (SELECT match_id, season, "over", batting_team, sum(total_runs) AS runs, max(match_winner) AS w FROM d
+        GROUP BY match_id, season, "over", batting_team)
+SELECT "over", CASE WHEN batting_team = w THEN 'win' ELSE 'loss' END AS outcome, avg(runs) AS avg_runs_per_over,
+  count(*) AS overs FROM per GROUP BY ALL""",
+    "team_head_to_head": """
+r AS (SELECT team1 AS team_a, team2 AS team_b, winner FROM matches UNION ALL SELECT team2, team1, winner FROM matches)
+SELECT team_a, team_b, count(*) AS matches, count(*) FILTER (WHERE team_a = winner) AS team_a_wins,
+  100.0 * count(*) FILTER (WHERE team_a = winner) / count(*) AS team_a_win_pct FROM r WHERE team_a <> team_b GROUP BY ALL""",
+    "season_trends": """
+per AS (SELECT season, match_id, sum(total_runs) AS runs, sum(is_wicket) AS wickets,
+  sum(CASE WHEN batsman_runs IN (4, 6) THEN batsman_runs ELSE 0 END) AS b FROM d WHERE season IS NOT NULL GROUP BY ALL)
+SELECT season, avg(runs) AS avg_runs_per_match, avg(wickets) AS avg_wickets_per_match,
+  CASE WHEN sum(runs) <> 0 THEN 100.0 * sum(b) / sum(runs) END AS boundary_pct FROM per GROUP BY season""",
+    "toss_win_conversion": """
+x AS (SELECT 1)
+SELECT toss_winner, toss_decision, count(*) AS matches, 100.0 * count(*) FILTER (WHERE winner = toss_winner) / count(*) AS win_pct
+FROM matches WHERE toss_decision IS NOT NULL GROUP BY ALL""",
+    "venue_first_innings_average": """
+f AS (SELECT match_id, sum(total_runs) AS first FROM d WHERE inning = 1 GROUP BY match_id)
+SELECT venue, avg(first) AS venue_avg_score FROM matches LEFT JOIN f USING (match_id) GROUP BY venue""",
+    "chase_success_by_target": """
+t AS (SELECT match_id, inning, batting_team, sum(total_runs) AS total FROM d GROUP BY ALL),
+x AS (SELECT a.total + 1 AS target, b.batting_team AS chaser, m.winner FROM t a JOIN t b ON a.match_id = b.match_id
+      AND a.inning = 1 AND b.inning = 2 JOIN matches m ON m.match_id = a.match_id)
+SELECT CASE WHEN target < 140 THEN '<140' WHEN target <= 150 THEN '140-150' WHEN target <= 160 THEN '151-160'
+  WHEN target <= 170 THEN '161-170' WHEN target <= 180 THEN '171-180' WHEN target <= 190 THEN '181-190'
+  WHEN target <= 200 THEN '191-200' ELSE '200+' END AS target_bucket, count(*) AS matches,
+  100.0 * count(*) FILTER (WHERE winner = chaser) / count(*) AS chase_success_rate FROM x GROUP BY 1""",
+    "rivalry_record": """
+r AS (SELECT CASE WHEN team1 < team2 THEN team1 ELSE team2 END AS team_low,
+             CASE WHEN team1 < team2 THEN team2 ELSE team1 END AS team_high, winner FROM matches WHERE team1 <> team2)
+SELECT team_low, team_high, winner AS team, count(*) AS wins FROM r GROUP BY ALL""",
+    "rivalry_venues": """
+r AS (SELECT CASE WHEN team1 < team2 THEN team1 ELSE team2 END AS team_low,
+             CASE WHEN team1 < team2 THEN team2 ELSE team1 END AS team_high, venue, winner FROM matches WHERE team1 <> team2)
+SELECT team_low, team_high, venue, winner, count(*) AS wins FROM r GROUP BY ALL""",
+    "rivalry_biggest_wins": """
+r AS (SELECT CASE WHEN team1 < team2 THEN team1 ELSE team2 END AS team_low,
+             CASE WHEN team1 < team2 THEN team2 ELSE team1 END AS team_high, winner, result_margin
+      FROM matches WHERE team1 <> team2)
+SELECT team_low, team_high, winner AS team, max(result_margin) AS biggest_margin FROM r GROUP BY ALL""",
+    "season_champions": """
+f AS (SELECT * FROM matches WHERE lower(match_type) = 'final'),
+last AS (SELECT season, winner, row_number() OVER (PARTITION BY season ORDER BY date DESC NULLS FIRST, match_id DESC) AS rn
+         FROM matches WHERE season IS NOT NULL)
+SELECT DISTINCT season, winner AS champion FROM f WHERE season IS NOT NULL
+UNION ALL
+SELECT season, winner FROM last WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM f)""",
+    "home_away_by_city": """
+r AS (SELECT team1 AS team, match_id, city, winner FROM matches UNION ALL SELECT team2, match_id, city, winner FROM matches),
+x AS (SELECT r.*, CASE WHEN EXISTS (SELECT 1 FROM home_grounds h WHERE h.team = r.team AND h.city = r.city)
+        THEN 'home' ELSE 'away' END AS home_away FROM r)
+SELECT team, home_away, count(DISTINCT match_id) AS matches, count(DISTINCT match_id) FILTER (WHERE team = winner) AS wins,
+  100.0 * count(DISTINCT match_id) FILTER (WHERE team = winner) / count(DISTINCT match_id) AS win_rate FROM x GROUP BY ALL""",
+    "filter_by_season": """
+x AS (SELECT 1)
+SELECT match_id, inning, "over", ball, batsman, bowler, total_runs, season FROM d""",
+    "dimension_values": """
+x AS (SELECT 1)
+SELECT DISTINCT * FROM (
+  SELECT 'season' AS dimension, season AS value FROM matches UNION ALL SELECT 'batter', batsman FROM d
+  UNION ALL SELECT 'bowler', bowler FROM d UNION ALL SELECT 'team', team1 FROM matches
+  UNION ALL SELECT 'team', team2 FROM matches UNION ALL SELECT 'venue', venue FROM matches) WHERE value IS NOT NULL""",
+}
+
 
 def reference_queries() -> dict[str, str]:
-    return {}
+    """Report name to DuckDB SQL over the raw tables."""
+    return {name: _with(body) if name != "clean_matches" else _with("x AS (SELECT 1)\n" + body)
+            for name, body in _QUERIES.items()}
