@@ -105,8 +105,11 @@ def pressure_before_wickets(d: DataFrame, min_wickets: int = 30) -> DataFrame:
     """
     rows = d.where(legal())
     part = ("match_id", "inning", "bowler")
-    order = Window.partitionBy(*part).orderBy("over", "ball")
-    rows = rows.withColumn("grp", F.sum(F.when(F.col("total_runs") != 0, 1).otherwise(0)).over(order))
+    # Ties on (over, ball) only arise from re-sent records; arrival order
+    # breaks them so the result does not depend on the shuffle.
+    order = Window.partitionBy(*part).orderBy("over", "ball", "received_at", "total_runs")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("grp", F.sum(F.when(F.col("total_runs") != 0, 1).otherwise(0)).over(upto))
     rows = rows.withColumn("grp_size", F.count(F.lit(1)).over(Window.partitionBy(*part, "grp")))
     rows = rows.withColumn("streak", F.when(F.col("total_runs") == 0, F.col("grp_size")).otherwise(F.lit(0)))
     rows = rows.withColumn("prev_streak", F.lag("streak", 1).over(order))

@@ -353,8 +353,326 @@ SELECT DISTINCT * FROM (
   UNION ALL SELECT 'team', team2 FROM matches UNION ALL SELECT 'venue', venue FROM matches) WHERE value IS NOT NULL""",
 }
 
+_CLASS = """CASE
+    WHEN lower(coalesce(dismissal_kind, '')) LIKE '%bowled%' THEN 'bowled'
+    WHEN lower(coalesce(dismissal_kind, '')) LIKE '%caught%' THEN 'caught'
+    WHEN lower(coalesce(dismissal_kind, '')) LIKE '%lbw%' THEN 'lbw'
+    WHEN lower(coalesce(dismissal_kind, '')) LIKE '%run out%' THEN 'run out'
+    WHEN lower(coalesce(dismissal_kind, '')) LIKE '%stumped%' THEN 'stumped' ELSE 'other' END"""
+
+_PHASES = "(VALUES ('Powerplay', 1, 6), ('Middle', 7, 15), ('Death', 16, 20)) ph(phase, lo, hi)"
+
+_BATTING_SUMMARY = f"""
+inn AS (SELECT batsman, match_id, inning, sum(batsman_runs) AS runs, count(*) FILTER (WHERE {_LEGAL}) AS legal,
+  sum(CASE WHEN batsman_runs IN (4, 6) THEN batsman_runs ELSE 0 END) AS b,
+  coalesce(sum(batsman_runs) FILTER (WHERE "over" BETWEEN 1 AND 6), 0) AS ppr,
+  count(*) FILTER (WHERE "over" BETWEEN 1 AND 6 AND {_LEGAL}) AS ppb,
+  coalesce(sum(batsman_runs) FILTER (WHERE "over" BETWEEN 7 AND 15), 0) AS mr,
+  count(*) FILTER (WHERE "over" BETWEEN 7 AND 15 AND {_LEGAL}) AS mb,
+  coalesce(sum(batsman_runs) FILTER (WHERE "over" BETWEEN 16 AND 20), 0) AS dr,
+  count(*) FILTER (WHERE "over" BETWEEN 16 AND 20 AND {_LEGAL}) AS db
+  FROM d GROUP BY ALL),
+agg AS (SELECT batsman, count(DISTINCT match_id) AS matches, CAST(sum(runs) AS BIGINT) AS runs,
+  CAST(sum(legal) AS BIGINT) AS balls, CAST(sum(b) AS BIGINT) AS boundary_runs, count(*) AS innings,
+  avg(runs) AS avg_runs, stddev_samp(runs) AS std_runs, count(*) FILTER (WHERE runs BETWEEN 50 AND 99) AS fifties,
+  count(*) FILTER (WHERE runs >= 100) AS hundreds, sum(ppr) AS ppr, sum(ppb) AS ppb, sum(mr) AS mr, sum(mb) AS mb,
+  sum(dr) AS dr, sum(db) AS db FROM inn GROUP BY batsman),
+o AS (SELECT player_dismissed AS batsman, count(*) AS outs FROM d WHERE player_dismissed IS NOT NULL GROUP BY 1),
+bs AS (SELECT a.batsman, matches, runs, balls, boundary_runs, innings, avg_runs, std_runs, fifties, hundreds,
+  coalesce(outs, 0) AS outs,
+  CASE WHEN ppb > 0 THEN 100.0 * ppr / ppb END AS powerplay_sr, CASE WHEN mb > 0 THEN 100.0 * mr / mb END AS middle_sr,
+  CASE WHEN db > 0 THEN 100.0 * dr / db END AS death_sr,
+  CASE WHEN coalesce(outs, 0) > 0 THEN runs / outs END AS average,
+  CASE WHEN balls > 0 THEN 100.0 * runs / balls END AS strike_rate,
+  CASE WHEN runs <> 0 THEN 100.0 * boundary_runs / runs END AS boundary_pct,
+  CASE WHEN std_runs <> 0 THEN avg_runs / std_runs END AS consistency
+  FROM agg a LEFT JOIN o USING (batsman))"""
+
+_TEAM_ROWS = """tr AS (SELECT team1 AS team, * FROM matches UNION ALL SELECT team2 AS team, * FROM matches)"""
+
+_RIVALS = """r AS (SELECT *, CASE WHEN team1 < team2 THEN team1 ELSE team2 END AS team_low,
+  CASE WHEN team1 < team2 THEN team2 ELSE team1 END AS team_high FROM matches WHERE team1 <> team2)"""
+
+_TIMELINE = _RIVALS + """,
+k AS (SELECT *, row_number() OVER (PARTITION BY team_low, team_high ORDER BY date DESC NULLS FIRST, match_id DESC) AS rn
+      FROM r),
+kept AS (SELECT *, count(*) OVER (PARTITION BY team_low, team_high) AS n FROM k WHERE rn <= 10),
+tl AS (SELECT team_low, team_high, CAST(n - rn + 1 AS INTEGER) AS meeting, match_id, season, date, venue, toss_winner,
+  toss_decision, winner, result_margin FROM kept)"""
+
+_CHAMPIONS = """f AS (SELECT * FROM matches WHERE lower(match_type) = 'final'),
+last AS (SELECT season, winner, row_number() OVER (PARTITION BY season ORDER BY date DESC NULLS FIRST, match_id DESC) AS rn
+         FROM matches WHERE season IS NOT NULL),
+ch AS (SELECT DISTINCT season, winner AS champion FROM f WHERE season IS NOT NULL
+       UNION ALL SELECT season, winner FROM last WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM f))"""
+
+_VENUE_AVG = """fi AS (SELECT match_id, sum(total_runs) AS first FROM d WHERE inning = 1 GROUP BY match_id),
+va AS (SELECT venue, avg(first) AS venue_avg_score FROM matches LEFT JOIN fi USING (match_id) GROUP BY venue)"""
+
+_MERGED = """mg AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY match_id, inning, "over", ball
+         ORDER BY received_at DESC) AS rn FROM ball_by_ball) WHERE rn = 1)"""
+
+_QUERIES_MORE = {
+    "clean_deliveries": "x AS (SELECT 1)\nSELECT * FROM deliveries",
+    "load_tables": """x AS (SELECT 1)
+SELECT match_id, inning, "over", ball, batting_team, bowling_team, batsman, non_striker, bowler, batsman_runs, extra_runs,
+  total_runs, wide_runs, noball_runs, bye_runs, legbye_runs, penalty_runs, extra_type, is_wicket, player_dismissed,
+  dismissal_kind, fielder, batsman_hand, received_at, season, venue, match_winner, team1, team2, toss_winner,
+  toss_decision FROM d""",
+    "merge_ball_corrections": _MERGED + """
+SELECT match_id, inning, "over", ball, batter, bowler, batsman_runs, total_runs, is_wicket, received_at FROM mg""",
+    "live_innings_scoreboard": _MERGED + """
+SELECT match_id, inning, CAST(sum(coalesce(total_runs, 0)) AS BIGINT) AS runs, CAST(sum(is_wicket) AS BIGINT) AS wickets,
+  count(*) FILTER (WHERE coalesce(wide_runs, 0) = 0 AND coalesce(noball_runs, 0) = 0) AS legal_balls,
+  max(received_at) AS last_received_at FROM mg GROUP BY ALL""",
+    "live_batting_scorecard": _MERGED + f""",
+c AS (SELECT match_id, inning, {_player('batter')} AS b, {_player('player_dismissed')} AS pd, batsman_runs, wide_runs,
+      dismissal_kind, received_at FROM mg),
+names AS (SELECT match_id, inning, b AS batsman FROM c WHERE b IS NOT NULL
+          UNION SELECT match_id, inning, pd FROM c WHERE pd IS NOT NULL),
+bat AS (SELECT match_id, inning, b AS batsman, sum(coalesce(batsman_runs, 0)) AS runs,
+        count(*) FILTER (WHERE coalesce(wide_runs, 0) = 0) AS balls, count(*) FILTER (WHERE batsman_runs = 4) AS fours,
+        count(*) FILTER (WHERE batsman_runs = 6) AS sixes FROM c WHERE b IS NOT NULL GROUP BY ALL),
+outs AS (SELECT match_id, inning, pd AS batsman, arg_max(dismissal_kind, received_at) AS how_out FROM c
+         WHERE pd IS NOT NULL GROUP BY ALL)
+SELECT n.match_id, n.inning, n.batsman, CAST(coalesce(runs, 0) AS BIGINT), coalesce(balls, 0), coalesce(fours, 0),
+  coalesce(sixes, 0), how_out FROM names n LEFT JOIN bat USING (match_id, inning, batsman)
+  LEFT JOIN outs USING (match_id, inning, batsman)""",
+    "batting_summary": _BATTING_SUMMARY + "\nSELECT * FROM bs",
+    "player_radar": _BATTING_SUMMARY + """,
+long AS (SELECT batsman, innings, 'average' AS metric, average AS raw FROM bs
+  UNION ALL SELECT batsman, innings, 'strike_rate', strike_rate FROM bs
+  UNION ALL SELECT batsman, innings, 'boundary_pct', boundary_pct FROM bs
+  UNION ALL SELECT batsman, innings, 'consistency', consistency FROM bs
+  UNION ALL SELECT batsman, innings, 'powerplay_sr', powerplay_sr FROM bs
+  UNION ALL SELECT batsman, innings, 'death_sr', death_sr FROM bs),
+rng AS (SELECT metric, min(raw) AS lo, max(raw) AS hi FROM long WHERE innings >= 30 AND raw IS NOT NULL GROUP BY metric)
+SELECT batsman, metric, CASE WHEN raw IS NULL OR lo IS NULL OR hi = lo THEN 0.0 ELSE 100.0 * (raw - lo) / (hi - lo) END
+FROM long LEFT JOIN rng USING (metric)""",
+    "consistency_profile": """
+inn AS (SELECT batsman, match_id, inning, sum(batsman_runs) AS runs FROM d GROUP BY ALL),
+agg AS (SELECT batsman, avg(runs) AS avg_runs, stddev_samp(runs) AS std_runs, count(*) AS innings FROM inn
+        GROUP BY batsman HAVING count(*) >= 50),
+ci AS (SELECT *, CASE WHEN std_runs <> 0 THEN avg_runs / std_runs END AS consistency_index FROM agg),
+tm AS (SELECT batsman, arg_min(batting_team, (-r, batting_team)) AS batting_team
+       FROM (SELECT batsman, batting_team, sum(batsman_runs) AS r FROM d GROUP BY ALL) GROUP BY batsman),
+top AS (SELECT batsman FROM ci WHERE consistency_index IS NOT NULL ORDER BY consistency_index DESC, batsman LIMIT 10)
+SELECT c.batsman, avg_runs, std_runs, innings, consistency_index, tm.batting_team,
+  c.batsman IN (SELECT batsman FROM top) AS top10 FROM ci c LEFT JOIN tm USING (batsman)""",
+    "innings_histogram": """
+inn AS (SELECT batsman, match_id, inning, sum(batsman_runs) AS runs FROM d GROUP BY ALL),
+rg AS (SELECT batsman, min(runs) AS lo, max(runs) AS hi FROM inn GROUP BY batsman),
+x AS (SELECT i.batsman, lo, (hi - lo) / 25.0 AS width,
+  CASE WHEN hi = lo THEN 0 ELSE least(CAST(floor((runs - lo) / ((hi - lo) / 25.0)) AS INTEGER), 24) END AS bin
+  FROM inn i JOIN rg USING (batsman))
+SELECT batsman, bin, lo + bin * width AS bin_start, lo + bin * width + width AS bin_end, count(*) AS innings
+FROM x GROUP BY batsman, bin, lo, width""",
+    "career_year_curve": f"""
+inn AS (SELECT batsman, season, match_id, inning, sum(batsman_runs) AS runs, count(*) FILTER (WHERE {_LEGAL}) AS balls
+        FROM d WHERE season IS NOT NULL GROUP BY ALL),
+per AS (SELECT batsman, season, sum(runs) AS runs, sum(balls) AS balls, count(*) AS innings FROM inn GROUP BY ALL),
+num AS (SELECT *, row_number() OVER (PARTITION BY batsman ORDER BY season) AS cy FROM per)
+SELECT CAST(cy AS INTEGER) AS career_year, avg(runs) AS avg_runs,
+  CASE WHEN sum(balls) > 0 THEN 100.0 * sum(runs) / sum(balls) END AS strike_rate, CAST(sum(innings) AS BIGINT) AS innings
+FROM num GROUP BY cy""",
+    "phase_strike_rate_matrix": f"""
+fb AS (SELECT batsman, count(*) FILTER (WHERE {_FACED}) AS n FROM d GROUP BY batsman),
+top AS (SELECT batsman FROM fb ORDER BY n DESC, batsman LIMIT 20),
+agg AS (SELECT batsman, phase, sum(batsman_runs) AS runs, count(*) FILTER (WHERE {_FACED}) AS balls
+        FROM d JOIN {_PHASES} ON "over" BETWEEN lo AND hi WHERE batsman IN (SELECT batsman FROM top) GROUP BY ALL)
+SELECT t.batsman, ph.phase, CAST(coalesce(runs, 0) AS BIGINT), coalesce(balls, 0),
+  CASE WHEN coalesce(balls, 0) > 0 THEN 100.0 * runs / balls ELSE 0.0 END
+FROM top t CROSS JOIN {_PHASES} LEFT JOIN agg a ON a.batsman = t.batsman AND a.phase = ph.phase""",
+    "phase_economy_matrix": f"""
+lb AS (SELECT bowler, count(*) FILTER (WHERE {_LEGAL}) AS n FROM d GROUP BY bowler),
+top AS (SELECT bowler FROM lb ORDER BY n DESC, bowler LIMIT 20),
+agg AS (SELECT bowler, phase, sum({_CONCEDED}) AS runs, count(*) FILTER (WHERE {_LEGAL}) AS balls
+        FROM d JOIN {_PHASES} ON "over" BETWEEN lo AND hi WHERE bowler IN (SELECT bowler FROM top) GROUP BY ALL)
+SELECT t.bowler, ph.phase, CAST(coalesce(runs, 0) AS BIGINT), coalesce(balls, 0),
+  CASE WHEN coalesce(balls, 0) > 0 THEN 6.0 * runs / balls ELSE 0.0 END
+FROM top t CROSS JOIN {_PHASES} LEFT JOIN agg a ON a.bowler = t.bowler AND a.phase = ph.phase""",
+    "wicket_timing_matrix": f"""
+top AS (SELECT bowler FROM d GROUP BY bowler ORDER BY count(*) FILTER (WHERE {_CREDITED_FOLDED}) DESC, bowler LIMIT 20),
+w AS (SELECT bowler, "over", count(*) AS c FROM d WHERE {_CREDITED_FOLDED} GROUP BY ALL)
+SELECT t.bowler, CAST(o.range AS INTEGER) AS "over", coalesce(c, 0) AS wickets
+FROM top t CROSS JOIN range(1, 21) o LEFT JOIN w ON w.bowler = t.bowler AND w."over" = o.range""",
+    "wicket_type_shares": f"""
+w AS (SELECT bowler, {_CLASS} AS cls FROM d WHERE is_wicket = 1),
+top AS (SELECT bowler, count(*) AS n FROM w GROUP BY bowler ORDER BY n DESC, bowler LIMIT 20),
+cl AS (SELECT * FROM (VALUES ('bowled'), ('caught'), ('lbw'), ('run out'), ('stumped')) t(c)),
+cnt AS (SELECT bowler, cls, count(*) AS k FROM w GROUP BY ALL)
+SELECT t.bowler, cl.c AS dismissal_class, 100.0 * coalesce(k, 0) / t.n AS pct
+FROM top t CROSS JOIN cl LEFT JOIN cnt ON cnt.bowler = t.bowler AND cnt.cls = cl.c""",
+    "matchup_strike_rates": f"""
+tb AS (SELECT batsman FROM d GROUP BY batsman ORDER BY sum(batsman_runs) DESC, batsman LIMIT 10),
+tw AS (SELECT bowler FROM d GROUP BY bowler ORDER BY count(*) FILTER (WHERE {_CREDITED}) DESC, bowler LIMIT 10),
+agg AS (SELECT batsman, bowler, CAST(sum(batsman_runs) AS BIGINT) AS runs, count(*) FILTER (WHERE {_FACED}) AS balls
+        FROM d WHERE batsman IN (SELECT batsman FROM tb) AND bowler IN (SELECT bowler FROM tw) GROUP BY ALL)
+SELECT batsman, bowler, runs, balls, CASE WHEN balls > 0 THEN 100.0 * runs / balls END FROM agg""",
+    "matchup_economy": f"""
+tb AS (SELECT batsman FROM d GROUP BY batsman ORDER BY sum(batsman_runs) DESC, batsman LIMIT 15),
+tw AS (SELECT bowler FROM d GROUP BY bowler ORDER BY count(*) FILTER (WHERE {_CREDITED_FOLDED}) DESC, bowler LIMIT 15),
+agg AS (SELECT batsman, bowler, count(*) FILTER (WHERE {_LEGAL}) AS balls, CAST(sum(batsman_runs) AS BIGINT) AS runs,
+        count(*) FILTER (WHERE {_CREDITED_FOLDED} AND player_dismissed = batsman) AS dismissals
+        FROM d WHERE batsman IN (SELECT batsman FROM tb) AND bowler IN (SELECT bowler FROM tw) GROUP BY ALL)
+SELECT batsman, bowler, balls, runs, dismissals, CASE WHEN balls > 0 THEN 6.0 * runs / balls END FROM agg""",
+    "opening_partnerships": """
+x AS (SELECT *, ("over" - 1) * 6 + ball AS bi FROM d),
+fw AS (SELECT match_id, inning, min(bi) FILTER (WHERE is_wicket = 1) AS f FROM x GROUP BY ALL),
+fr AS (SELECT match_id, inning, arg_min({'b1': CASE WHEN batsman <= non_striker THEN batsman ELSE non_striker END,
+                                          'b2': CASE WHEN batsman <= non_striker THEN non_striker ELSE batsman END},
+                                         (bi, "over", ball, batsman, non_striker)) AS pair FROM x GROUP BY ALL),
+st AS (SELECT x.match_id, x.inning, coalesce(sum(total_runs) FILTER (WHERE fw.f IS NULL OR bi <= fw.f), 0) AS stand
+       FROM x JOIN fw USING (match_id, inning) GROUP BY ALL),
+s AS (SELECT fr.pair.b1 AS batter1, fr.pair.b2 AS batter2, stand FROM fr JOIN st USING (match_id, inning))
+SELECT batter1, batter2, count(*) AS innings_together, avg(stand) AS avg_partnership_runs,
+  100.0 * count(*) FILTER (WHERE stand >= 50) / count(*) AS fifty_plus_pct FROM s GROUP BY ALL HAVING count(*) >= 10""",
+    "after_dot_streaks": f"""
+l AS (SELECT batsman, batsman_runs AS r, lag(batsman_runs, 1) OVER w AS p1, lag(batsman_runs, 2) OVER w AS p2,
+  lead(batsman_runs, 1) OVER w AS n1, lead(batsman_runs, 2) OVER w AS n2 FROM d WHERE {_LEGAL}
+  WINDOW w AS (PARTITION BY match_id, inning, batsman ORDER BY "over", ball, received_at))
+SELECT batsman, count(*) AS sequences, avg(r + coalesce(n1, 0) + coalesce(n2, 0)) AS avg_runs_next_3_balls
+FROM l WHERE r > 0 AND p1 = 0 AND p2 = 0 GROUP BY batsman HAVING count(*) >= 10""",
+    "dot_streak_before_wicket": f"""
+l AS (SELECT *, row_number() OVER (PARTITION BY match_id, inning, bowler ORDER BY "over", ball, received_at) AS pos
+      FROM d WHERE {_LEGAL}),
+s AS (SELECT *, pos - 1 - coalesce(max(CASE WHEN total_runs <> 0 THEN pos END) OVER (PARTITION BY match_id, inning, bowler
+      ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS streak FROM l)
+SELECT bowler, avg(streak) FILTER (WHERE {_CREDITED_FOLDED}) AS avg_dots_before_wicket,
+  count(*) FILTER (WHERE {_CREDITED_FOLDED}) AS wickets, 100.0 * count(*) FILTER (WHERE total_runs = 0) / count(*),
+  count(*) AS balls FROM s GROUP BY bowler
+HAVING count(*) >= 200 AND count(*) FILTER (WHERE {_CREDITED_FOLDED}) >= 30""",
+    "pressure_before_wickets": f"""
+l AS (SELECT *, sum(CASE WHEN total_runs <> 0 THEN 1 ELSE 0 END) OVER (PARTITION BY match_id, inning, bowler
+      ORDER BY "over", ball, received_at, total_runs ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp FROM d
+      WHERE {_LEGAL}),
+g AS (SELECT *, CASE WHEN total_runs = 0 THEN count(*) OVER (PARTITION BY match_id, inning, bowler, grp) ELSE 0 END
+      AS streak FROM l),
+p AS (SELECT *, lag(streak) OVER (PARTITION BY match_id, inning, bowler ORDER BY "over", ball, received_at, total_runs)
+      AS prev FROM g)
+SELECT bowler, avg(coalesce(prev, 0)) AS avg_dots_before_wicket, count(*) AS wickets FROM p WHERE {_CREDITED}
+GROUP BY bowler HAVING count(*) >= 30""",
+    "powerplay_distribution": """
+pp AS (SELECT match_id, season, batting_team, inning, sum(total_runs) AS runs, max(match_winner) AS w
+       FROM d WHERE "over" BETWEEN 1 AND 6 GROUP BY match_id, season, batting_team, inning)
+SELECT season, CASE WHEN batting_team = w THEN 'win' ELSE 'loss' END AS outcome, avg(runs), CAST(min(runs) AS BIGINT),
+  CAST(max(runs) AS BIGINT), stddev_pop(runs), count(*) FROM pp GROUP BY ALL""",
+    "season_overview": """
+inn AS (SELECT season, match_id, inning, batting_team, sum(total_runs) AS t, count(*) FILTER (WHERE batsman_runs = 6) AS s
+        FROM d GROUP BY ALL),
+bs AS (SELECT season, sum(t) AS runs, sum(s) AS sixes, max(t) AS hi FROM inn GROUP BY season),
+ms AS (SELECT season, count(DISTINCT match_id) AS matches FROM matches GROUP BY season),
+ss AS (SELECT season FROM ms UNION SELECT season FROM bs)
+SELECT ss.season, coalesce(matches, 0), CAST(coalesce(runs, 0) AS BIGINT), CAST(coalesce(sixes, 0) AS BIGINT),
+  CAST(coalesce(hi, 0) AS BIGINT) FROM ss LEFT JOIN ms ON ms.season = ss.season LEFT JOIN bs ON bs.season = ss.season
+WHERE ss.season IS NOT NULL
+UNION ALL
+SELECT 'All', (SELECT count(DISTINCT match_id) FROM matches), CAST(coalesce((SELECT sum(total_runs) FROM d), 0) AS BIGINT),
+  (SELECT count(*) FROM d WHERE batsman_runs = 6), CAST(coalesce((SELECT max(t) FROM inn), 0) AS BIGINT)""",
+    "season_team_performance": f"""
+{_TEAM_ROWS},
+rec AS (SELECT team, season, count(*) AS matches, count(*) FILTER (WHERE team = winner) AS wins FROM tr GROUP BY ALL),
+bat AS (SELECT batting_team AS team, season, CASE WHEN count(*) FILTER (WHERE {_LEGAL}) > 0
+          THEN 6.0 * sum(total_runs) / count(*) FILTER (WHERE {_LEGAL}) END AS rpo FROM d GROUP BY ALL),
+bowl AS (SELECT bowling_team AS team, season, count(*) FILTER (WHERE {_CREDITED}) AS w FROM d GROUP BY ALL),
+x AS (SELECT r.team, r.season, matches, wins, 100.0 * wins / matches AS win_pct, rpo, w / matches AS wpm FROM rec r
+      LEFT JOIN bat b ON b.team = r.team AND b.season = r.season LEFT JOIN bowl o ON o.team = r.team AND o.season = r.season)
+SELECT team, season, matches, wins, win_pct, rpo, wpm, win_pct - lag(win_pct) OVER w, rpo - lag(rpo) OVER w,
+  wpm - lag(wpm) OVER w FROM x WINDOW w AS (PARTITION BY team ORDER BY season ASC NULLS FIRST)""",
+    "venue_analysis": """
+t AS (SELECT match_id, inning, batting_team, sum(total_runs) AS total FROM d GROUP BY ALL),
+x AS (SELECT m.venue, f.total AS first_total, wt.total AS winning_total,
+        CASE WHEN s.batting_team = m.winner THEN 1 ELSE 0 END AS chase FROM matches m
+      LEFT JOIN t f ON f.match_id = m.match_id AND f.inning = 1
+      LEFT JOIN t wt ON wt.match_id = m.match_id AND wt.batting_team = m.winner
+      LEFT JOIN t s ON s.match_id = m.match_id AND s.inning = 2)
+SELECT venue, count(*) AS matches, avg(first_total), avg(winning_total), 100.0 * sum(chase) / count(*)
+FROM x GROUP BY venue HAVING count(*) >= 10""",
+    "clutch_performance": """
+f AS (SELECT match_id, sum(total_runs) AS first FROM d WHERE inning = 1 GROUP BY match_id),
+o AS (SELECT match_id, batting_team, "over", sum(total_runs) AS runs FROM d WHERE inning = 2 GROUP BY ALL),
+r AS (SELECT o.*, sum(runs) OVER (PARTITION BY match_id, batting_team ORDER BY "over") AS rs, f.first
+      FROM o LEFT JOIN f USING (match_id)),
+c AS (SELECT match_id, batting_team, sum(runs) / count(DISTINCT "over") AS rpo FROM r
+      WHERE "over" >= 16 AND "over" <> 20 AND first IS NOT NULL AND (first + 1 - rs) / (20.0 - "over") > 10 GROUP BY ALL),
+wk AS (SELECT match_id, batting_team, sum(is_wicket) AS wl FROM d WHERE inning = 2 AND "over" >= 16 GROUP BY ALL),
+x AS (SELECT c.*, wk.wl, CASE WHEN c.batting_team = m.winner THEN 1 ELSE 0 END AS win FROM c
+      LEFT JOIN wk USING (match_id, batting_team) LEFT JOIN matches m USING (match_id))
+SELECT batting_team, count(DISTINCT match_id), avg(rpo), avg(wl), avg(win) FROM x GROUP BY batting_team""",
+    "upsets": f"""
+{_TEAM_ROWS},
+st AS (SELECT team, season, 100.0 * count(*) FILTER (WHERE team = winner) / count(*) AS pct FROM tr GROUP BY ALL),
+x AS (SELECT *, CASE WHEN winner = team1 THEN team2 ELSE team1 END AS loser,
+        CASE WHEN lower(toss_decision) = 'bat' THEN toss_winner WHEN lower(toss_decision) = 'field'
+             THEN CASE WHEN toss_winner = team1 THEN team2 ELSE team1 END END AS batting_first
+      FROM matches WHERE winner <> 'No Result')
+SELECT match_id, x.season, team1, team2, winner, sw.pct, sl.pct, venue, toss_winner, toss_decision, batting_first,
+  result_margin FROM x JOIN st sw ON sw.team = x.winner AND sw.season = x.season
+  JOIN st sl ON sl.team = x.loser AND sl.season = x.season WHERE sw.pct < sl.pct""",
+    "best_venue": f"""
+{_TEAM_ROWS},
+pv AS (SELECT team, venue, count(DISTINCT match_id) AS matches,
+       count(DISTINCT match_id) FILTER (WHERE team = winner) AS wins FROM tr GROUP BY ALL
+       HAVING count(DISTINCT match_id) >= 5),
+r AS (SELECT *, 100.0 * wins / matches AS win_rate,
+      row_number() OVER (PARTITION BY team ORDER BY 100.0 * wins / matches DESC, venue) AS rn FROM pv)
+SELECT team, venue, matches, wins, win_rate FROM r WHERE rn = 1""",
+    "home_away_by_venue": f"""
+{_TEAM_ROWS},
+hv AS (SELECT team, arg_min(venue, (-n, venue)) AS hv FROM (SELECT team, venue, count(*) AS n FROM tr GROUP BY ALL)
+       GROUP BY team),
+x AS (SELECT tr.team, tr.winner, CASE WHEN coalesce(neutral_venue, 0) = 1 THEN 'neutral' WHEN venue = hv.hv THEN 'home'
+        ELSE 'away' END AS loc FROM tr JOIN hv USING (team))
+SELECT team, loc, count(*) AS matches, count(*) FILTER (WHERE team = winner) AS wins,
+  100.0 * count(*) FILTER (WHERE team = winner) / count(*) FROM x GROUP BY ALL""",
+    "titles_matrix": f"""
+{_CHAMPIONS},
+ss AS (SELECT DISTINCT season FROM ch), tt AS (SELECT DISTINCT champion AS team FROM ch),
+cnt AS (SELECT season, champion AS team, count(*) AS k FROM ch GROUP BY ALL)
+SELECT ss.season, tt.team, coalesce(k, 0) FROM ss CROSS JOIN tt
+LEFT JOIN cnt ON cnt.season = ss.season AND cnt.team = tt.team""",
+    "toss_trend_inflection": """
+t AS (SELECT season, 100.0 * count(*) FILTER (WHERE lower(toss_decision) = 'field') / count(*) AS pct FROM matches
+      WHERE season IS NOT NULL GROUP BY season),
+c AS (SELECT season, pct, pct - lag(pct) OVER (ORDER BY season) AS change FROM t),
+b AS (SELECT season FROM c WHERE change IS NOT NULL ORDER BY change DESC, season LIMIT 1)
+SELECT season, pct, change, season IN (SELECT season FROM b) FROM c""",
+    "rivalry_first_innings": f"""
+{_RIVALS},
+t AS (SELECT match_id, batting_team, sum(total_runs) AS total FROM d WHERE inning = 1 GROUP BY ALL)
+SELECT team_low, team_high, t.batting_team, avg(total) FROM r JOIN t USING (match_id) GROUP BY ALL""",
+    "rivalry_toss_impact": f"""
+{_RIVALS}
+SELECT team_low, team_high, toss_winner, 100.0 * count(*) FILTER (WHERE winner = toss_winner) / count(*) FROM r
+GROUP BY ALL""",
+    "rivalry_timeline": _TIMELINE + "\nSELECT * FROM tl",
+    "rivalry_streak": _TIMELINE + """,
+lw AS (SELECT team_low, team_high, max(meeting) AS n, arg_max(winner, meeting) AS team FROM tl GROUP BY ALL)
+SELECT lw.team_low, lw.team_high, lw.team,
+  CAST(n - coalesce(max(meeting) FILTER (WHERE tl.winner IS DISTINCT FROM lw.team), 0) AS INTEGER)
+FROM lw JOIN tl USING (team_low, team_high) GROUP BY lw.team_low, lw.team_high, lw.team, n""",
+    "win_features": f"""
+{_VENUE_AVG},
+pp AS (SELECT match_id, inning, batting_team, CAST(sum(total_runs) AS BIGINT) AS ps, CAST(sum(is_wicket) AS BIGINT) AS pw,
+       max(venue) AS venue, max(toss_winner) AS tw, max(match_winner) AS mw FROM d WHERE "over" BETWEEN 1 AND 6
+       GROUP BY match_id, inning, batting_team)
+SELECT match_id, inning, batting_team, ps, pw, CAST(batting_team = coalesce(tw, '') AS INTEGER),
+  CAST(inning = 1 AS INTEGER), va.venue_avg_score, CAST(batting_team = mw AS INTEGER)
+FROM pp JOIN va USING (venue) WHERE va.venue_avg_score IS NOT NULL""",
+    "score_features": f"""
+{_VENUE_AVG},
+s AS (SELECT match_id, inning, batting_team, max(venue) AS venue,
+      CAST(coalesce(sum(total_runs) FILTER (WHERE "over" <= 10), 0) AS BIGINT) AS r10,
+      CAST(coalesce(sum(is_wicket) FILTER (WHERE "over" <= 10), 0) AS BIGINT) AS w10,
+      CAST(sum(total_runs) AS BIGINT) AS final_score FROM d GROUP BY match_id, inning, batting_team
+      HAVING count(*) FILTER (WHERE "over" <= 10) > 0)
+SELECT match_id, inning, batting_team, s.venue, r10, w10, va.venue_avg_score, final_score
+FROM s JOIN va USING (venue) WHERE va.venue_avg_score IS NOT NULL""",
+}
+
 
 def reference_queries() -> dict[str, str]:
     """Report name to DuckDB SQL over the raw tables."""
+    merged = {**_QUERIES, **_QUERIES_MORE}
     return {name: _with(body) if name != "clean_matches" else _with("x AS (SELECT 1)\n" + body)
-            for name, body in _QUERIES.items()}
+            for name, body in merged.items()}
