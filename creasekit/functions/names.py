@@ -28,7 +28,9 @@ def title_case_lower_names_sql(x: str) -> str:
     """
     pieces = f"split({x}, '(?<=[^\\\\p{{L}}])')"
     titled = f"array_join(transform({pieces}, p -> concat(upper(substring(p, 1, 1)), substring(p, 2))), '')"
-    return f"CASE WHEN {x} RLIKE '\\\\p{{L}}' AND lower({x}) = {x} THEN {titled} ELSE {x} END"
+    # "Has a cased letter and none is upper case": title-casing cannot change
+    # a name without cased letters, so no letter test is needed beyond this.
+    return f"CASE WHEN lower({x}) = {x} AND upper({x}) <> {x} THEN {titled} ELSE {x} END"
 
 
 def squeeze_spaces(c: Column | str) -> Column:

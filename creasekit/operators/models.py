@@ -7,6 +7,7 @@ of numbers) ever reach the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -23,6 +24,19 @@ from creasekit.functions.metrics import count_if, ratio, sum_if
 from creasekit.operators.grains import batter_innings
 from creasekit.operators.teams import venue_first_innings_average
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's shared checkpoint folder and read it back.
+
+    Model fitting passes over its input many times; a reliable checkpoint
+    computes the feature pipeline once and cuts the lineage, so a lost
+    executor re-reads files instead of recomputing the whole pipeline.
+    """
+    from creasekit.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 WIN_FEATURES = ("powerplay_score", "pp_wickets_lost", "toss_won", "batting_first", "venue_avg_score")
 SCORE_FEATURES = ("runs_at_over10", "wickets_at_over10", "venue_avg")
 STYLE_FEATURES = ("avg_runs", "strike_rate", "dot_ball_pct", "boundary_pct")
@@ -77,29 +91,28 @@ def cluster_batters(features: DataFrame, k: int = 2, seed: int = 42, restarts: i
     centroid has the higher standardized strike rate is ``Aggressor``.
     """
     cols = ["batsman", "cluster", "avg_runs", "strike_rate", "innings", "dot_ball_pct", "boundary_pct"]
-    if features.limit(k).count() < k:
-        return features.select(
-            "batsman", F.lit("Anchor").alias("cluster"), *cols[2:]
-        ).limit(0)
-    stats = _standardizer(features, STYLE_FEATURES)
-    x = _standardized(features, stats).persist(StorageLevel.MEMORY_AND_DISK)
+    x = _materialize(features)
+    if x.limit(k).count() < k:
+        return x.select("batsman", F.lit("Anchor").alias("cluster"), *cols[2:]).limit(0)
+    x = _standardized(x, _standardizer(x, STYLE_FEATURES)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        best = None
-        for i in range(restarts):
+        def fit(i):
             model = KMeans(k=k, seed=seed + i, maxIter=300, tol=1e-9, featuresCol="features").fit(x)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, model)
-        model = best[1]
+            return model.summary.trainingCost, i, model
+
+        # The restarts are independent Spark jobs; submitting them together
+        # lets the scheduler run them side by side.
+        with ThreadPoolExecutor(max_workers=min(restarts, 8)) as pool:
+            fits = list(pool.map(fit, range(restarts)))
+        model = min(fits, key=lambda f: (f[0], f[1]))[2]
         centers = model.clusterCenters()
         sr = STYLE_FEATURES.index("strike_rate")
         aggressor = max(range(len(centers)), key=lambda j: (centers[j][sr], -j))
-        out = model.transform(x).select(
+        return model.transform(x).select(
             "batsman",
             F.when(F.col("prediction") == aggressor, "Aggressor").otherwise("Anchor").alias("cluster"),
             *cols[2:],
         )
-        return out
     finally:
         x.unpersist(blocking=False)
 
@@ -194,18 +207,15 @@ def fit_win_model(features: DataFrame, split: DataFrame, max_iter: int = 1000) -
     with the intercept unpenalized: in MLlib's averaged form that is
     ``regParam = 1 / n_train`` on pre-standardized features.
     """
-    x = _with_split(features, split, INNINGS_KEY)
-    train = x.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n_train = train.count()
-        scaling = _standardizer(train, WIN_FEATURES)
-        lr = LogisticRegression(
-            featuresCol="features", labelCol="label", regParam=1.0 / max(n_train, 1), elasticNetParam=0.0,
-            standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-12,
-        )
-        model = lr.fit(_standardized(train, scaling).withColumn("label", F.col("win").cast("double")))
-    finally:
-        train.unpersist(blocking=False)
+    x = _materialize(_with_split(features, split, INNINGS_KEY))
+    train = x.where(F.col("split") == "train")
+    n_train = train.count()
+    scaling = _standardizer(train, WIN_FEATURES)
+    lr = LogisticRegression(
+        featuresCol="features", labelCol="label", regParam=1.0 / max(n_train, 1), elasticNetParam=0.0,
+        standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-12,
+    )
+    model = lr.fit(_standardized(train, scaling).withColumn("label", F.col("win").cast("double")))
     test = _standardized(x.where(F.col("split") == "test"), scaling)
     prob = vector_to_array(F.col("probability"))[1]
     preds = model.transform(test).select(
@@ -273,17 +283,14 @@ class ScoreModel(FittedModel):
 
 def fit_score_model(features: DataFrame, split: DataFrame) -> ScoreModel:
     """Ordinary least squares of the final score on the ten-over state and ground average."""
-    x = _with_split(features, split, INNINGS_KEY)
+    x = _materialize(_with_split(features, split, INNINGS_KEY))
     assembler = VectorAssembler(inputCols=list(SCORE_FEATURES), outputCol="features")
-    train = assembler.transform(x.where(F.col("split") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n_train = train.count()
-        model = LinearRegression(
-            featuresCol="features", labelCol="final_score", solver="normal", regParam=0.0, fitIntercept=True,
-            standardization=False,
-        ).fit(train)
-    finally:
-        train.unpersist(blocking=False)
+    train = assembler.transform(x.where(F.col("split") == "train"))
+    n_train = train.count()
+    model = LinearRegression(
+        featuresCol="features", labelCol="final_score", solver="normal", regParam=0.0, fitIntercept=True,
+        standardization=False,
+    ).fit(train)
     test = assembler.transform(x.where(F.col("split") == "test"))
     preds = model.transform(test).select(
         *INNINGS_KEY, "venue", "final_score", F.col("prediction").alias("predicted_score")
