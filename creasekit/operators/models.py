@@ -159,8 +159,9 @@ def train_test_split(df: DataFrame, keys=INNINGS_KEY, test_share: float = 0.25,
 
     The assignment depends only on the key values and the seed. Rows are
     ordered by a seeded 64-bit hash of their key; the hash range is cut into
-    ``buckets`` equal buckets whose sizes form a small table, so only the one
-    bucket per stratum that straddles the cut is ranked row by row.
+    ``buckets`` equal buckets whose sizes form a small table (cumulative
+    counts per stratum), and rows are ranked only within their bucket, so no
+    window ever holds a whole stratum.
     """
     keys = list(keys)
     h = F.xxhash64(F.lit(seed), *keys)
@@ -171,19 +172,16 @@ def train_test_split(df: DataFrame, keys=INNINGS_KEY, test_share: float = 0.25,
     sizes = x.groupBy("_s", "_b").agg(F.count(F.lit(1)).alias("_c"))
     by_bucket = Window.partitionBy("_s").orderBy("_b")
     sizes = sizes.select(
-        "_s", "_b", "_c",
+        "_s", "_b",
         F.coalesce(F.sum("_c").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
         F.ceil(F.sum("_c").over(Window.partitionBy("_s")) * F.lit(test_share)).alias("_k"),
     )
-    x = x.join(sizes, ["_s", "_b"])
-    whole_test = x.where(F.col("_before") + F.col("_c") <= F.col("_k")).select(*keys, F.lit("test").alias("split"))
-    whole_train = x.where(F.col("_before") >= F.col("_k")).select(*keys, F.lit("train").alias("split"))
-    edge = x.where((F.col("_before") < F.col("_k")) & (F.col("_before") + F.col("_c") > F.col("_k")))
+    # Rank inside each bucket (about n / buckets rows per window partition).
     rank = F.row_number().over(Window.partitionBy("_s", "_b").orderBy("_h", *keys))
-    edge = edge.select(
-        *keys, F.when(F.col("_before") + rank <= F.col("_k"), "test").otherwise("train").alias("split")
+    ranked = x.select(*keys, "_s", "_b", rank.alias("_r")).join(sizes, ["_s", "_b"])
+    return ranked.select(
+        *keys, F.when(F.col("_before") + F.col("_r") <= F.col("_k"), "test").otherwise("train").alias("split")
     )
-    return whole_test.unionByName(whole_train).unionByName(edge)
 
 
 @dataclass
