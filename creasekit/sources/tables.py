@@ -85,16 +85,17 @@ def write_tables(tables: Tables, path: str, mode: str = "overwrite") -> None:
     ``mode`` is ``overwrite`` (replace both) or ``ignore`` (build only when
     missing). Deliveries are partitioned by season, so season-scoped reads
     prune files, and sorted by match within each file so Parquet statistics
-    skip row groups on match filters. The range partitioning on
+    skip row groups on match filters. Hash partitioning on
     (season, match_id) spreads every season over many writer tasks, so no
-    task holds a whole season however large the history grows.
+    task holds a whole season however large the history grows, and needs
+    no sampling pass over the input.
     """
     if mode not in ("overwrite", "ignore"):
         raise ValueError("mode must be 'overwrite' or 'ignore'")
     root = path.rstrip("/")
     tables.matches.write.mode(mode).parquet(f"{root}/matches")
     (
-        tables.deliveries.repartitionByRange("season", "match_id")
+        tables.deliveries.repartition("season", "match_id")
         .sortWithinPartitions("match_id", "inning", "over", "ball")
         .write.mode(mode)
         .partitionBy("season")
