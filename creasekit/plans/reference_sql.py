@@ -670,6 +670,51 @@ SELECT match_id, inning, batting_team, s.venue, r10, w10, va.venue_avg_score, fi
 FROM s JOIN va USING (venue) WHERE va.venue_avg_score IS NOT NULL""",
 }
 
+_QUERIES_MORE["batter_style_features"] = f"""
+inn AS (SELECT batsman, match_id, inning, sum(batsman_runs) AS runs, count(*) FILTER (WHERE {_LEGAL}) AS legal,
+  count(*) FILTER (WHERE {_LEGAL} AND batsman_runs = 0) AS dots,
+  sum(CASE WHEN batsman_runs IN (4, 6) THEN batsman_runs ELSE 0 END) AS b FROM d GROUP BY ALL),
+agg AS (SELECT batsman, count(*) AS innings, avg(runs) AS avg_runs, sum(runs) AS runs, sum(legal) AS legal,
+  sum(dots) AS dots, sum(b) AS b FROM inn GROUP BY batsman HAVING count(*) >= 50)
+SELECT batsman, innings, coalesce(avg_runs, 0.0), CASE WHEN legal > 0 THEN 100.0 * runs / legal ELSE 0.0 END,
+  CASE WHEN legal > 0 THEN 100.0 * dots / legal ELSE 0.0 END, CASE WHEN runs <> 0 THEN 100.0 * b / runs ELSE 0.0 END
+FROM agg"""
+
+_MATCH_COLS = ("match_id", "season", "date", "city", "venue", "team1", "team2", "toss_winner", "toss_decision",
+               "winner", "result", "result_margin", "player_of_match", "umpire1", "umpire2", "neutral_venue",
+               "match_type", "super_over")
+_BALL_COLS = ("match_id", "inning", "over", "ball", "batting_team", "bowling_team", "batsman", "non_striker", "bowler",
+              "batsman_runs", "extra_runs", "total_runs", "wide_runs", "noball_runs", "bye_runs", "legbye_runs",
+              "penalty_runs", "extra_type", "is_wicket", "player_dismissed", "dismissal_kind", "fielder", "batsman_hand",
+              "received_at", "season", "venue", "match_winner", "team1", "team2", "toss_winner", "toss_decision")
+
+
+def _nulls(table: str, cols) -> str:
+    parts = " UNION ALL ".join(f"SELECT '{c}' AS col, count(*) FILTER (WHERE \"{c}\" IS NULL) AS n FROM {table}"
+                               for c in cols)
+    return parts
+
+
+_QUERIES_MORE["data_quality_report"] = f"""
+mn AS ({_nulls('matches', _MATCH_COLS)}),
+dn AS ({_nulls('d', _BALL_COLS)}),
+mt AS (SELECT col, n FROM mn ORDER BY n DESC, col LIMIT 10),
+dt AS (SELECT col, n FROM dn ORDER BY n DESC, col LIMIT 10)
+SELECT 'matches', 'rows', CAST(count(*) AS VARCHAR) FROM matches
+UNION ALL SELECT 'matches', 'columns', '{len(_MATCH_COLS)}'
+UNION ALL SELECT 'matches', 'min_date', strftime(min(date), '%Y-%m-%d') FROM matches
+UNION ALL SELECT 'matches', 'max_date', strftime(max(date), '%Y-%m-%d') FROM matches
+UNION ALL SELECT 'matches', 'teams', CAST(count(DISTINCT t) AS VARCHAR) FROM (
+  SELECT team1 AS t FROM matches UNION ALL SELECT team2 FROM matches UNION ALL SELECT toss_winner FROM matches
+  UNION ALL SELECT winner FROM matches)
+UNION ALL SELECT 'deliveries', 'rows', CAST(count(*) AS VARCHAR) FROM d
+UNION ALL SELECT 'deliveries', 'columns', '{len(_BALL_COLS)}'
+UNION ALL SELECT 'deliveries', 'players', CAST(count(DISTINCT p) AS VARCHAR) FROM (
+  SELECT batsman AS p FROM d UNION ALL SELECT non_striker FROM d UNION ALL SELECT bowler FROM d
+  UNION ALL SELECT player_dismissed FROM d UNION ALL SELECT fielder FROM d)
+UNION ALL SELECT 'matches', 'nulls:' || col, CAST(n AS VARCHAR) FROM mt
+UNION ALL SELECT 'deliveries', 'nulls:' || col, CAST(n AS VARCHAR) FROM dt"""
+
 
 def reference_queries() -> dict[str, str]:
     """Report name to DuckDB SQL over the raw tables."""
