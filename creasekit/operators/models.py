@@ -128,6 +128,14 @@ def cluster_profile(clustered: DataFrame) -> DataFrame:
     return means.crossJoin(F.broadcast(medians))
 
 
+def cluster_top_scorers(clustered: DataFrame, d: DataFrame, top: int = 15) -> DataFrame:
+    """The clustered batters with most career runs, for labelling a style chart."""
+    runs = d.groupBy("batsman").agg(F.sum("batsman_runs").alias("total_runs"))
+    x = clustered.join(runs, "batsman")
+    best = x.orderBy(F.col("total_runs").desc(), F.col("batsman").asc()).limit(top)
+    return best.select("batsman", "cluster", "avg_runs", "strike_rate", "total_runs")
+
+
 # Win probability ---------------------------------------------------------------
 
 def powerplay_rows(d: DataFrame) -> DataFrame:

@@ -80,3 +80,19 @@ def test_compare_players_lines_up_both_summaries(balls):
     expected = full[full.batsman.isin(players)]
     assert len(careers) == len(expected)
     assert careers.outs.sum() == expected.outs.sum()
+
+
+def test_matrices_match_the_long_forms(spark, sf001):
+    from creasekit.operators.matrices import head_to_head_matrix, to_matrix
+    from creasekit.operators.teams import team_head_to_head
+    from creasekit.operators.bowling import wicket_timing_matrix
+
+    m = tables_from_folder(spark, sf001).matches
+    grid = head_to_head_matrix(m).toPandas().set_index("team")
+    long = team_head_to_head(m).toPandas()
+    for r in long.itertuples():
+        assert grid.loc[r.team_a, r.team_b] == pytest.approx(r.team_a_win_pct)
+    assert all(pd.isna(grid.loc[t, t]) for t in grid.index if t in grid.columns)
+    d = tables_from_folder(spark, sf001).deliveries
+    wide = to_matrix(wicket_timing_matrix(d), "bowler", "over", "wickets", list(range(1, 21)), fill=0).toPandas()
+    assert wide.shape[1] == 21

@@ -195,6 +195,10 @@ def test_kmeans_finds_planted_styles(spark):
     prof = models.cluster_profile(models.cluster_batters(feats)).toPandas().set_index("cluster")
     assert prof.loc["Aggressor", "strike_rate"] > prof.loc["Anchor", "strike_rate"]
     assert prof.loc["Anchor", "median_strike_rate"] == pytest.approx(out.strike_rate.median())
+    # Career runs for the labels: made-up balls where P00 scores most, then P01.
+    d = spark.createDataFrame([("P00", 50), ("P01", 40), ("P02", 1), ("P00", 6)], "batsman string, batsman_runs int")
+    top = models.cluster_top_scorers(models.cluster_batters(feats), d, top=2).collect()
+    assert [(r["batsman"], r["total_runs"]) for r in top] == [("P00", 56), ("P01", 40)]
 
 
 def test_fixture_scoring_covers_every_fixture(spark, sf001):
