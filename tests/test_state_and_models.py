@@ -207,3 +207,21 @@ def test_fixture_scoring_covers_every_fixture(spark, sf001):
     assert got.count() == fixtures.count()
     probs = [r["win_probability"] for r in got.collect() if r["win_probability"] is not None]
     assert probs and all(0.0 <= p <= 1.0 for p in probs)
+
+
+def test_store_rewrites_only_touched_buckets(spark, sf0001):
+    feed = read_parquet_table(spark, sf0001, "ball_by_ball")
+    root = os.path.join(_fresh("store-"), "balls")
+    store = BallStore(spark, root, buckets=16)
+    store.merge(feed)
+    one_match = feed.select("match_id").first()["match_id"]
+    correction = feed.where(F.col("match_id") == one_match).limit(1).withColumn(
+        "received_at", F.col("received_at") + F.expr("INTERVAL 1 DAY")).withColumn("total_runs", F.lit(99))
+    merged = store.merge(correction)
+    versions = sorted(os.listdir(root))
+    assert [sorted(x for x in os.listdir(os.path.join(root, v)) if x.startswith("bucket=")) for v in versions][1:] == [
+        [f"bucket={spark.range(1).select(store.bucket_of(F.lit(one_match))).first()[0]}"]]
+    assert merged.count() == latest_versions(feed).count()
+    assert merged.where(F.col("total_runs") == 99).count() == 1
+    compacted = store.compact()
+    assert compacted.count() == merged.count()
