@@ -152,6 +152,14 @@ def compare_players(spark, data_dir):
     return compare(d, list(pair))
 
 
+def compare_players_careers(spark, data_dir):
+    """Season-by-season batting rows of the two leading run scorers, stacked with a player column."""
+    from creasekit.operators.compare import stacked_careers
+
+    d = _t(spark, data_dir).deliveries
+    return stacked_careers(d, list(_two_leading_batters(d) or ()))
+
+
 def top_partnerships(spark, data_dir):
     return batting.top_partnerships(_t(spark, data_dir).deliveries)
 
@@ -529,6 +537,13 @@ def cluster_batters(spark, data_dir):
         models.batter_style_features(_t(spark, data_dir).deliveries)))
 
 
+def cluster_top_scorers(spark, data_dir):
+    """The clustered batters with most career runs (labels for the style chart)."""
+    from creasekit.operators.models import cluster_top_scorers as top
+
+    return top(cluster_batters(spark, data_dir), _t(spark, data_dir).deliveries)
+
+
 def cluster_profile(spark, data_dir):
     from creasekit.operators.models import cluster_profile as profile
 
