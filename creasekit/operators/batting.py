@@ -107,23 +107,28 @@ def opening_stands(d: DataFrame) -> DataFrame:
     ``ball_index = (over - 1) * 6 + ball``; the first row by
     (ball_index, over, ball) names the pair; the stand is ``total_runs`` up
     to and including the first wicket's index (the whole innings if none).
-    The window is partitioned by innings, a few hundred rows each.
+    Both facts are per-innings aggregates joined back to the balls, so an
+    innings with an outsized number of rows is reduced map-side and its
+    join partition can be split by adaptive execution.
     """
     idx = d.withColumn("ball_index", (F.col("over") - 1) * 6 + F.col("ball"))
-    w = Window.partitionBy("match_id", "inning")
-    idx = idx.withColumn("first_wicket", F.min(F.when(any_wicket(), F.col("ball_index"))).over(w))
     lo, hi = sorted_pair("batsman", "non_striker")
-    per = idx.groupBy("match_id", "inning").agg(
+    heads = idx.groupBy("match_id", "inning").agg(
+        F.min(F.when(any_wicket(), F.col("ball_index"))).alias("first_wicket"),
         F.min_by(
             F.struct(lo.alias("batter1"), hi.alias("batter2")),
             F.struct("ball_index", "over", "ball", "batsman", "non_striker"),
         ).alias("pair"),
-        F.sum(
-            F.when(F.col("first_wicket").isNull() | (F.col("ball_index") <= F.col("first_wicket")), F.col("total_runs"))
-            .otherwise(F.lit(0))
-        ).alias("stand"),
     )
-    return per.select("match_id", "inning", "pair.batter1", "pair.batter2", "stand")
+    upto = idx.select("match_id", "inning", "ball_index", "total_runs").join(
+        heads.select("match_id", "inning", "first_wicket"), ["match_id", "inning"]
+    ).where(F.col("first_wicket").isNull() | (F.col("ball_index") <= F.col("first_wicket")))
+    stands = upto.groupBy("match_id", "inning").agg(F.sum("total_runs").alias("stand"))
+    out = heads.join(stands, ["match_id", "inning"], "left")
+    return out.select(
+        "match_id", "inning", "pair.batter1", "pair.batter2",
+        F.coalesce(F.col("stand"), F.lit(0)).cast("bigint").alias("stand"),
+    )
 
 
 def opening_partnerships(d: DataFrame, min_innings: int = 10) -> DataFrame:
@@ -179,17 +184,24 @@ def after_dot_streaks(d: DataFrame, min_sequences: int = 10) -> DataFrame:
 
     Over a batter's legal balls in an innings, in (over, ball) order.
     Precondition: (over, ball) is unique within an innings.
+
+    Exact copies of a record are counted first (one row with count ``n``),
+    so the window holds one row per distinct delivery; the previous and next
+    balls are read through the counts (a record seen twice is both of the two
+    balls before the next one).
     """
-    legal_balls = d.where(legal())
-    w = Window.partitionBy("match_id", "inning", "batsman").orderBy("over", "ball", "received_at")
-    r = F.col("batsman_runs")
-    seq = legal_balls.select(
-        "batsman",
-        r.alias("r0"),
-        F.lag(r, 1).over(w).alias("p1"),
-        F.lag(r, 2).over(w).alias("p2"),
-        F.lead(r, 1).over(w).alias("n1"),
-        F.lead(r, 2).over(w).alias("n2"),
+    part = ["match_id", "inning", "batsman"]
+    order = ["over", "ball", "received_at", "batsman_runs"]
+    rows = d.where(legal()).groupBy(*part, *order).agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy(*part).orderBy(*order)
+    r, n = F.col("batsman_runs"), F.col("n")
+    lag1, lag1_n, lag2 = F.lag(r, 1).over(w), F.lag(n, 1).over(w), F.lag(r, 2).over(w)
+    lead1, lead1_n, lead2 = F.lead(r, 1).over(w), F.lead(n, 1).over(w), F.lead(r, 2).over(w)
+    prev2 = F.when(lag1_n >= 2, lag1).otherwise(lag2)
+    next1 = F.when(n >= 2, r).otherwise(lead1)
+    next2 = F.when(n >= 3, r).when(n == 2, lead1).otherwise(F.when(lead1_n >= 2, lead1).otherwise(lead2))
+    seq = rows.select(
+        "batsman", r.alias("r0"), lag1.alias("p1"), prev2.alias("p2"), next1.alias("n1"), next2.alias("n2")
     ).where((F.col("r0") > 0) & (F.col("p1") == 0) & (F.col("p2") == 0))
     value = F.col("r0") + F.coalesce(F.col("n1"), F.lit(0)) + F.coalesce(F.col("n2"), F.lit(0))
     agg = seq.groupBy("batsman").agg(

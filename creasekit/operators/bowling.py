@@ -95,6 +95,16 @@ def bowling_vs_hand(d: DataFrame, min_balls: int = 100) -> DataFrame:
     return agg.select("bowler", "hand", ratio(F.col("runs"), F.col("balls"), 6.0).alias("economy"), "wickets", "balls")
 
 
+def _copy_runs(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Collapse exact copies of a record into one row with their count ``n``.
+
+    Re-sent records repeat a delivery exactly; counting them in a hash
+    aggregation (reduced map-side) keeps every later window as small as the
+    number of distinct deliveries, however many copies the feed holds.
+    """
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+
 def pressure_before_wickets(d: DataFrame, min_wickets: int = 30) -> DataFrame:
     """Grouped dot pressure before credited wickets.
 
@@ -102,23 +112,29 @@ def pressure_before_wickets(d: DataFrame, min_wickets: int = 30) -> DataFrame:
     balls forms groups; at each wicket take the whole group size of the
     previous ball if that ball was a dot, else 0 (runs 1,0,0,W,0 give 5).
     Precondition: (over, ball) unique per innings.
+
+    Copies of a record are counted, not repeated: a scoring record seen
+    ``n`` times opens ``n`` groups of which only the last takes the dots
+    that follow, and a wicket seen ``n`` times has its own earlier copies
+    as the previous ball of the later ones.
     """
-    rows = d.where(legal())
-    part = ("match_id", "inning", "bowler")
-    # Ties on (over, ball) only arise from re-sent records; arrival order
-    # breaks them so the result does not depend on the shuffle.
-    order = Window.partitionBy(*part).orderBy("over", "ball", "received_at", "total_runs")
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("grp", F.sum(F.when(F.col("total_runs") != 0, 1).otherwise(0)).over(upto))
-    rows = rows.withColumn("grp_size", F.count(F.lit(1)).over(Window.partitionBy(*part, "grp")))
-    rows = rows.withColumn("streak", F.when(F.col("total_runs") == 0, F.col("grp_size")).otherwise(F.lit(0)))
-    rows = rows.withColumn("prev_streak", F.lag("streak", 1).over(order))
-    wk = rows.where(credited())
-    agg = wk.groupBy("bowler").agg(
-        F.avg(F.coalesce(F.col("prev_streak"), F.lit(0))).alias("avg_dots_before_wicket"),
-        F.count(F.lit(1)).alias("wickets"),
+    part = ["match_id", "inning", "bowler"]
+    order = ["over", "ball", "received_at", "total_runs", "wk"]
+    rows = _copy_runs(d.where(legal()).withColumn("wk", credited()), [*part, *order])
+    scoring = F.col("total_runs") != 0
+    w = Window.partitionBy(*part).orderBy(*order)
+    rows = rows.withColumn(
+        "grp", F.sum(F.when(scoring, 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    return agg.where(F.col("wickets") >= min_wickets)
+    dots_in_group = F.sum(F.when(scoring, F.lit(0)).otherwise(F.col("n"))).over(Window.partitionBy(*part, "grp"))
+    group_size = dots_in_group + F.when(F.col("grp") > 0, 1).otherwise(0)
+    rows = rows.withColumn("streak", F.when(scoring, F.lit(0)).otherwise(group_size))
+    rows = rows.withColumn("prev", F.coalesce(F.lag("streak", 1).over(w), F.lit(0)))
+    own = F.when(scoring, F.lit(0)).otherwise((F.col("n") - 1) * F.col("streak"))
+    agg = rows.where(F.col("wk")).groupBy("bowler").agg(
+        F.sum(F.col("prev") + own).alias("_total"), F.sum("n").alias("wickets")
+    ).where(F.col("wickets") >= min_wickets)
+    return agg.select("bowler", (F.col("_total") / F.col("wickets")).alias("avg_dots_before_wicket"), "wickets")
 
 
 def bowling_discipline(d: DataFrame, min_balls: int = 200) -> DataFrame:
@@ -220,21 +236,33 @@ def dot_streak_before_wicket(d: DataFrame, min_balls: int = 200, min_wickets: in
     ``streak = pos - 1 - (position of the last scoring ball before it, or 0)``
     over the bowler's legal balls in an innings; a run-less wicket ball counts
     as a dot. Runs 1,0,0,W,0 give 2.
+
+    Copies of a record are counted, not repeated: positions advance by each
+    record's copy count, and a run-less wicket seen ``n`` times contributes
+    ``S, S+1, ..., S+n-1`` (its own earlier copies are dots before it).
     """
-    rows = d.where(legal())
-    order = Window.partitionBy("match_id", "inning", "bowler").orderBy("over", "ball", "received_at")
-    rows = rows.withColumn("pos", F.row_number().over(order))
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    last_scoring = F.max(F.when(F.col("total_runs") != 0, F.col("pos"))).over(before)
-    rows = rows.withColumn("streak", F.col("pos") - 1 - F.coalesce(last_scoring, F.lit(0)))
+    part = ["match_id", "inning", "bowler"]
+    order = ["over", "ball", "received_at", "total_runs", "wk"]
+    rows = _copy_runs(d.where(legal()).withColumn("wk", credited(fold_case=True)), [*part, *order])
+    w = Window.partitionBy(*part).orderBy(*order)
+    rows = rows.withColumn("end_pos", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    last_scoring = F.max(F.when(F.col("total_runs") != 0, F.col("end_pos"))).over(
+        w.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    start = F.col("end_pos") - F.col("n") + 1
+    rows = rows.withColumn("streak", start - 1 - F.coalesce(last_scoring, F.lit(0)))
+    n = F.col("n")
+    copies_total = F.when(
+        F.col("total_runs") == 0, n * F.col("streak") + n * (n - 1) / 2
+    ).otherwise(F.col("streak"))
     agg = rows.groupBy("bowler").agg(
-        count_if(credited(fold_case=True)).alias("wickets"),
-        F.avg(F.when(credited(fold_case=True), F.col("streak"))).alias("avg_dots_before_wicket"),
-        F.count(F.lit(1)).alias("balls"),
-        count_if(dot()).alias("dots"),
+        F.sum(F.when(F.col("wk"), n).otherwise(0)).alias("wickets"),
+        F.sum(F.when(F.col("wk"), copies_total)).alias("_total"),
+        F.sum(n).alias("balls"),
+        F.sum(F.when(dot(), n).otherwise(0)).alias("dots"),
     ).where((F.col("balls") >= min_balls) & (F.col("wickets") >= min_wickets))
     return agg.select(
-        "bowler", "avg_dots_before_wicket", "wickets",
+        "bowler", (F.col("_total") / F.col("wickets")).alias("avg_dots_before_wicket"), "wickets",
         ratio(F.col("dots"), F.col("balls"), 100.0).alias("dot_ball_pct"), "balls",
     )
 
