@@ -23,106 +23,131 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
 # Ingest ---------------------------------------------------------------
 
 def clean_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean matches table: canonical teams, parsed dates, 'No Result' winners, one row per match."""
     raw = raw_inputs(spark, data_dir)
     return cleaning.clean_matches(raw.sheets, raw.aliases)
 
 
 def clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean ball table: tidy names, canonical teams, numeric gaps as 0, overs and balls from 1."""
     raw = raw_inputs(spark, data_dir)
     return cleaning.clean_deliveries(raw.balls, raw.aliases)
 
 
 def enriched_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean balls with the match fields copied on (the table later reports read)."""
     return _t(spark, data_dir).deliveries
 
 
 # Batting ----------------------------------------------------------------
 
 def season_top_scorer(spark, data_dir):
+    """Leading run scorer of each season (a NULL season is one group)."""
     return batting.season_top_scorer(_t(spark, data_dir).deliveries)
 
 
 def consistency_index(spark, data_dir):
+    """Mean innings score over its population standard deviation."""
     return batting.consistency_index(_t(spark, data_dir).deliveries)
 
 
 def strike_rate_by_phase(spark, data_dir):
+    """Strike rate (balls faced) in powerplay, middle and death overs."""
     return batting.strike_rate_by_phase(_t(spark, data_dir).deliveries)
 
 
 def boundary_analysis(spark, data_dir):
+    """Fours, sixes and the share of runs they bring, per batter."""
     return batting.boundary_analysis(_t(spark, data_dir).deliveries)
 
 
 def batting_vs_teams(spark, data_dir):
+    """Average and strike rate of each batter against each bowling side."""
     return batting.batting_vs_teams(_t(spark, data_dir).deliveries)
 
 
 def opening_partnerships(spark, data_dir):
+    """Opening pairs by how often their stand reaches fifty."""
     return batting.opening_partnerships(_t(spark, data_dir).deliveries)
 
 
 def early_wicket_impact(spark, data_dir):
+    """Average innings total by the over of the first wicket: 1-3, 4-6, 7+, none."""
     return batting.early_wicket_impact(_t(spark, data_dir).deliveries)
 
 
 def first_wicket_phase_impact(spark, data_dir):
+    """Average innings total by the phase of the first wicket (none counts as over 20)."""
     return batting.first_wicket_phase_impact(_t(spark, data_dir).deliveries)
 
 
 def after_dot_streaks(spark, data_dir):
+    """Runs from the scoring shot after two dot balls plus the next two balls."""
     return batting.after_dot_streaks(_t(spark, data_dir).deliveries)
 
 
 def score_brackets(spark, data_dir):
+    """Share of a batter's innings in 0-10, 11-30, 31-50, 51-99 and 100+."""
     return batting.score_brackets(_t(spark, data_dir).deliveries)
 
 
 def dismissal_breakdown(spark, data_dir):
+    """How the leading run scorers get out, as shares of their dismissals."""
     return batting.dismissal_breakdown(_t(spark, data_dir).deliveries)
 
 
 def runs_by_season(spark, data_dir):
+    """Runs of every batter in every season they batted."""
     return batting.runs_by_season(_t(spark, data_dir).deliveries)
 
 
 def career_trajectory(spark, data_dir):
+    """Season-by-season record: runs, legal balls, innings, outs, average, strike rate."""
     return batting.career_trajectory(_t(spark, data_dir).deliveries)
 
 
 def career_year_curve(spark, data_dir):
+    """Pool batters by their 1st, 2nd, ... played season."""
     return batting.career_year_curve(_t(spark, data_dir).deliveries)
 
 
 def matchup_strike_rates(spark, data_dir):
+    """Strike rate of each top run scorer against each top wicket-taker."""
     return batting.matchup_strike_rates(_t(spark, data_dir).deliveries)
 
 
 def top_run_scorers(spark, data_dir):
+    """Career run leaders with the side they scored most for."""
     return batting.top_run_scorers(_t(spark, data_dir).deliveries)
 
 
 def phase_strike_rate_matrix(spark, data_dir):
+    """Strike rate per phase for the batters who faced most balls (long form)."""
     return batting.phase_strike_rate_matrix(_t(spark, data_dir).deliveries)
 
 
 def consistency_profile(spark, data_dir):
+    """Consistency with the sample deviation, main side, and a top-ten flag."""
     return batting.consistency_profile(_t(spark, data_dir).deliveries)
 
 
 def batter_card(spark, data_dir):
+    """Matches, runs, average, strike rate, fifties and hundreds; 0 on a zero denominator."""
     return batting.batter_card(_t(spark, data_dir).deliveries)
 
 
 def innings_histogram(spark, data_dir):
+    """Equal-width histogram of each batter's innings scores over their own range."""
     return batting.innings_histogram(_t(spark, data_dir).deliveries)
 
 
 def batting_summary(spark, data_dir):
+    """One wide record per batter; every ratio is NULL on a zero denominator."""
     return batting.batting_summary(_t(spark, data_dir).deliveries)
 
 
 def player_radar(spark, data_dir):
+    """Six skills per batter scaled 0-100 against batters with ``min_innings``."""
     return batting.player_radar(_t(spark, data_dir).deliveries)
 
 
@@ -161,224 +186,276 @@ def compare_players_careers(spark, data_dir):
 
 
 def top_partnerships(spark, data_dir):
+    """Most productive pairs by runs off the bat while together (unordered pair)."""
     return batting.top_partnerships(_t(spark, data_dir).deliveries)
 
 
 # Bowling ----------------------------------------------------------------
 
 def season_top_wicket_taker(spark, data_dir):
+    """Most credited wickets (exact list) each season; a NULL season is one group."""
     return bowling.season_top_wicket_taker(_t(spark, data_dir).deliveries)
 
 
 def economy_by_phase(spark, data_dir):
+    """Economy in powerplay, middle and death overs."""
     return bowling.economy_by_phase(_t(spark, data_dir).deliveries)
 
 
 def dot_ball_percentage(spark, data_dir):
+    """Dots per 100 legal balls, with economy and credited wickets."""
     return bowling.dot_ball_percentage(_t(spark, data_dir).deliveries)
 
 
 def death_specialists(spark, data_dir):
+    """Bowlers in overs 16-20 by economy, with credited wickets and dot share."""
     return bowling.death_specialists(_t(spark, data_dir).deliveries)
 
 
 def bowling_vs_hand(spark, data_dir):
+    """Economy and credited wickets against left- and right-handed batters."""
     return bowling.bowling_vs_hand(_t(spark, data_dir).deliveries)
 
 
 def pressure_before_wickets(spark, data_dir):
+    """Grouped dot pressure before credited wickets."""
     return bowling.pressure_before_wickets(_t(spark, data_dir).deliveries)
 
 
 def bowling_discipline(spark, data_dir):
+    """Share of all deliveries that are wides or no-balls."""
     return bowling.bowling_discipline(_t(spark, data_dir).deliveries)
 
 
 def wickets_by_over(spark, data_dir):
+    """Credited wickets (exact list) per bowler and over number."""
     return bowling.wickets_by_over(_t(spark, data_dir).deliveries)
 
 
 def most_expensive_overs(spark, data_dir):
+    """Costliest single overs, with the striker who took most runs in each."""
     return bowling.most_expensive_overs(_t(spark, data_dir).deliveries)
 
 
 def powerplay_vs_death(spark, data_dir):
+    """Bowlers with enough overs in both powerplay and death, compared."""
     return bowling.powerplay_vs_death(_t(spark, data_dir).deliveries)
 
 
 def wicket_type_counts(spark, data_dir):
+    """Wickets per bowler and raw dismissal kind (case kept)."""
     return bowling.wicket_type_counts(_t(spark, data_dir).deliveries)
 
 
 def economy_pressure_index(spark, data_dir):
+    """Economy discounted by dot share: ``economy * (1 - dot_ball_pct / 100)``."""
     return bowling.economy_pressure_index(_t(spark, data_dir).deliveries)
 
 
 def matchup_economy(spark, data_dir):
+    """Top run scorers against top wicket-takers (case-insensitive list)."""
     return bowling.matchup_economy(_t(spark, data_dir).deliveries)
 
 
 def dot_streak_before_wicket(spark, data_dir):
+    """True run of consecutive dots just before each credited wicket."""
     return bowling.dot_streak_before_wicket(_t(spark, data_dir).deliveries)
 
 
 def wicket_timing_matrix(spark, data_dir):
+    """Top wicket-takers (case-insensitive list) by over 1-20, 0 where none."""
     return bowling.wicket_timing_matrix(_t(spark, data_dir).deliveries)
 
 
 def top_wicket_takers(spark, data_dir):
+    """Career credited wickets (exact list), the top ``top``."""
     return bowling.top_wicket_takers(_t(spark, data_dir).deliveries)
 
 
 def phase_economy_matrix(spark, data_dir):
+    """Economy per phase for the bowlers who bowled most legal balls (long form)."""
     return bowling.phase_economy_matrix(_t(spark, data_dir).deliveries)
 
 
 def wicket_type_shares(spark, data_dir):
+    """For the top takers of any wicket, the share of each dismissal class."""
     return bowling.wicket_type_shares(_t(spark, data_dir).deliveries)
 
 
 def bowler_card(spark, data_dir):
+    """Matches, any wickets, economy, average and strike rate; 0 on a zero denominator."""
     return bowling.bowler_card(_t(spark, data_dir).deliveries)
 
 
 def wickets_by_season(spark, data_dir):
+    """Any-kind wickets of every bowler per season."""
     return bowling.wickets_by_season(_t(spark, data_dir).deliveries)
 
 
 def bowling_summary(spark, data_dir):
+    """One wide record per bowler (case-insensitive credited wickets)."""
     return bowling.bowling_summary(_t(spark, data_dir).deliveries)
 
 
 # Teams, venues and seasons ------------------------------------------------
 
 def toss_impact(spark, data_dir):
+    """Win rate batting first versus chasing, at home-type and neutral grounds."""
     return teams.toss_impact(_t(spark, data_dir).matches)
 
 
 def powerplay_vs_outcome(spark, data_dir):
+    """Average powerplay runs of winning and losing innings, by season."""
     return teams.powerplay_vs_outcome(_t(spark, data_dir).deliveries)
 
 
 def venue_analysis(spark, data_dir):
+    """Scoring and chasing profile of each ground."""
     t = _t(spark, data_dir)
     return teams.venue_analysis(t.matches, t.deliveries)
 
 
 def win_rate_by_required_rate(spark, data_dir):
+    """How often the chasing side wins given the required rate after each over."""
     t = _t(spark, data_dir)
     return teams.win_rate_by_required_rate(t.matches, t.deliveries)
 
 
 def season_team_performance(spark, data_dir):
+    """Season record, scoring rate and wickets per side, with change since its previous season."""
     t = _t(spark, data_dir)
     return teams.season_team_performance(t.matches, t.deliveries)
 
 
 def chase_success_by_target(spark, data_dir):
+    """Chase success rate by size of target (first-innings total + 1)."""
     t = _t(spark, data_dir)
     return teams.chase_success_by_target(t.matches, t.deliveries)
 
 
 def toss_decision_trend(spark, data_dir):
+    """Share of toss winners choosing to field, by season."""
     return teams.toss_decision_trend(_t(spark, data_dir).matches)
 
 
 def toss_trend_inflection(spark, data_dir):
+    """Season-on-season change of the field-first share, flagging the largest rise."""
     return teams.toss_trend_inflection(_t(spark, data_dir).matches)
 
 
 def powerplay_distribution(spark, data_dir):
+    """Spread of powerplay runs in winning and losing innings, by season."""
     return teams.powerplay_distribution(_t(spark, data_dir).deliveries)
 
 
 def run_rate_by_over(spark, data_dir):
+    """Average runs per over number for sides that went on to win or lose."""
     return teams.run_rate_by_over(_t(spark, data_dir).deliveries)
 
 
 def upsets(spark, data_dir):
+    """Decided matches won by the side with the weaker season record."""
     return teams.upsets(_t(spark, data_dir).matches)
 
 
 def team_head_to_head(spark, data_dir):
+    """Record of every side against every other side, both directions."""
     return teams.team_head_to_head(_t(spark, data_dir).matches)
 
 
 def clutch_performance(spark, data_dir):
+    """How chasing sides fare in overs 16+ with a required rate above ten (rates 0-1)."""
     t = _t(spark, data_dir)
     return teams.clutch_performance(t.matches, t.deliveries)
 
 
 def home_away_by_city(spark, data_dir):
+    """Record in each side's home cities versus everywhere else."""
     return teams.home_away_by_city(_t(spark, data_dir).matches, read_parquet_table(spark, data_dir, "home_grounds"))
 
 
 def home_away_by_venue(spark, data_dir):
+    """Record at each side's most-played ground, away, and at neutral grounds."""
     return teams.home_away_by_venue(_t(spark, data_dir).matches)
 
 
 def rolling_form(spark, data_dir):
+    """Trailing win percentage per side, restarting each season."""
     return teams.rolling_form(_t(spark, data_dir).matches)
 
 
 def venue_first_innings_average(spark, data_dir):
+    """Mean first-innings total per ground, over its matches that have one."""
     t = _t(spark, data_dir)
     return teams.venue_first_innings_average(t.matches, t.deliveries)
 
 
 def season_overview(spark, data_dir):
+    """Headline totals per season and for all seasons together (``'All'``)."""
     t = _t(spark, data_dir)
     return teams.season_overview(t.matches, t.deliveries)
 
 
 def season_trends(spark, data_dir):
+    """Runs and wickets per match and boundary share, by season."""
     return teams.season_trends(_t(spark, data_dir).deliveries)
 
 
 def season_champions(spark, data_dir):
+    """Title winner of each season."""
     return teams.season_champions(_t(spark, data_dir).matches)
 
 
 def titles_matrix(spark, data_dir):
+    """Titles per (season, team) over every season and every champion, 0 where none."""
     return teams.titles_matrix(_t(spark, data_dir).matches)
 
 
 def toss_win_conversion(spark, data_dir):
+    """How often winning the toss turns into winning the match, by decision as stored."""
     return teams.toss_win_conversion(_t(spark, data_dir).matches)
 
 
 def best_venue(spark, data_dir):
+    """Each side's best ground by win rate among grounds it played ``min_matches`` times."""
     return teams.best_venue(_t(spark, data_dir).matches)
 
 
 # Rivalries ----------------------------------------------------------------
 
 def rivalry_record(spark, data_dir):
+    """Wins of each side, and no-results, in every rivalry."""
     return rivalry.rivalry_record(_t(spark, data_dir).matches)
 
 
 def rivalry_first_innings(spark, data_dir):
+    """Average first-innings score of each side within every rivalry."""
     t = _t(spark, data_dir)
     return rivalry.rivalry_first_innings(t.matches, t.deliveries)
 
 
 def rivalry_toss_impact(spark, data_dir):
+    """How often each side won the match after winning the toss (0-100)."""
     return rivalry.rivalry_toss_impact(_t(spark, data_dir).matches)
 
 
 def rivalry_venues(spark, data_dir):
+    """Who wins where in every rivalry."""
     return rivalry.rivalry_venues(_t(spark, data_dir).matches)
 
 
 def rivalry_timeline(spark, data_dir):
+    """The latest ``last`` meetings of every rivalry, numbered oldest first."""
     return rivalry.rivalry_timeline(_t(spark, data_dir).matches)
 
 
 def rivalry_biggest_wins(spark, data_dir):
+    """Largest winning margin of each side; runs and wickets compared as numbers."""
     return rivalry.rivalry_biggest_wins(_t(spark, data_dir).matches)
 
 
 def rivalry_streak(spark, data_dir):
+    """Current run of equal winners ending at the latest kept meeting (at most ``last``)."""
     return rivalry.rivalry_streak(_t(spark, data_dir).matches)
 
 
@@ -391,12 +468,14 @@ def filter_by_season(spark, data_dir, season: str = "All"):
 
 
 def dimension_values(spark, data_dir):
+    """Selectable seasons, batters, bowlers, teams and venues."""
     from creasekit.sources.tables import dimension_values as dims
 
     return dims(_t(spark, data_dir))
 
 
 def data_quality_report(spark, data_dir):
+    """Sizes, date range, distinct teams and players, and most-NULL columns of both tables."""
     from creasekit.sources.tables import data_quality_report as report
 
     return report(_t(spark, data_dir))
@@ -462,12 +541,14 @@ def live_batting_scorecard(spark, data_dir):
 # Sketches ----------------------------------------------------------------
 
 def approx_innings_score_quantiles(spark, data_dir):
+    """Approximate quantiles of innings totals per season, from a mergeable summary."""
     from creasekit.operators.sketches import approx_innings_score_quantiles as q
 
     return q(_t(spark, data_dir).deliveries)
 
 
 def approx_distinct_players_by_season(spark, data_dir):
+    """Approximate distinct batters and bowlers per season and side, from HLL sketches."""
     from creasekit.operators.sketches import approx_distinct_players_by_season as q
 
     return q(_t(spark, data_dir).deliveries)
@@ -486,18 +567,21 @@ def _stored(spark, data_dir):
 
 
 def run_batting_queries(spark, data_dir):
+    """The ten named batting reports over the stored tables, as (analysis, row JSON)."""
     from creasekit.plans.catalog import family_as_rows
 
     return family_as_rows("batting", _stored(spark, data_dir))
 
 
 def run_bowling_queries(spark, data_dir):
+    """The ten named bowling reports over the stored tables, as (analysis, row JSON)."""
     from creasekit.plans.catalog import family_as_rows
 
     return family_as_rows("bowling", _stored(spark, data_dir))
 
 
 def run_team_queries(spark, data_dir):
+    """The twelve named team reports over the stored tables, as (analysis, row JSON)."""
     from creasekit.plans.catalog import family_as_rows
 
     return family_as_rows("team", _stored(spark, data_dir))
@@ -525,12 +609,14 @@ def _memo(spark, data_dir, name, build):
 
 
 def batter_style_features(spark, data_dir):
+    """Style features of established batters: scoring, tempo, dot share, boundary share."""
     from creasekit.operators.models import batter_style_features as f
 
     return f(_t(spark, data_dir).deliveries)
 
 
 def cluster_batters(spark, data_dir):
+    """Anchors and aggressors from two-cluster k-means on the style features."""
     from creasekit.operators import models
 
     return _memo(spark, data_dir, "clusters", lambda: models.cluster_batters(
@@ -545,12 +631,14 @@ def cluster_top_scorers(spark, data_dir):
 
 
 def cluster_profile(spark, data_dir):
+    """Per cluster: size and mean features, with medians over all clustered batters."""
     from creasekit.operators.models import cluster_profile as profile
 
     return profile(cluster_batters(spark, data_dir))
 
 
 def win_features(spark, data_dir):
+    """Per-innings powerplay, toss and ground features with the win label."""
     from creasekit.operators.models import win_features as f
 
     t = _t(spark, data_dir)
@@ -575,22 +663,26 @@ def _win_model(spark, data_dir):
 
 
 def fit_win_model(spark, data_dir):
+    """Test-row predictions of the logistic win model (the fitted model is kept for the session)."""
     return _win_model(spark, data_dir).predictions
 
 
 def classification_metrics(spark, data_dir):
+    """Accuracy and exact ROC-AUC of the win model on its test rows."""
     from creasekit.operators.models import classification_metrics as metrics
 
     return metrics(_win_model(spark, data_dir).predictions)
 
 
 def win_factors(spark, data_dir):
+    """The win model's standardized coefficients, helping or hurting, ranked by size."""
     from creasekit.operators.models import win_factors as factors
 
     return factors(_win_model(spark, data_dir))
 
 
 def score_features(spark, data_dir):
+    """Per-innings state at ten overs, the ground's average and the final score."""
     from creasekit.operators.models import score_features as f
 
     t = _t(spark, data_dir)
@@ -608,16 +700,19 @@ def _score_model(spark, data_dir):
 
 
 def fit_score_model(spark, data_dir):
+    """Test-row predictions of the least-squares final-score model."""
     return _score_model(spark, data_dir).predictions
 
 
 def predictions_by_venue(spark, data_dir):
+    """Score predictions labelled by ground, rarer grounds folded into 'Other'."""
     from creasekit.operators.models import predictions_by_venue as by_venue
 
     return by_venue(_score_model(spark, data_dir).predictions)
 
 
 def score_fixtures(spark, data_dir):
+    """Win probability of each upcoming fixture from the side's history, toss and ground."""
     from creasekit.operators.models import score_fixtures as score
     from creasekit.sources.cleaning import standardize_teams
 
