@@ -122,10 +122,11 @@ def cluster_profile(clustered: DataFrame) -> DataFrame:
     means = clustered.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("batters"), *(F.avg(c).alias(c) for c in STYLE_FEATURES)
     )
-    medians = clustered.agg(
-        F.median("avg_runs").alias("median_avg_runs"), F.median("strike_rate").alias("median_strike_rate")
+    return means.select(
+        "*",
+        clustered.agg(F.median("avg_runs")).scalar().alias("median_avg_runs"),
+        clustered.agg(F.median("strike_rate")).scalar().alias("median_strike_rate"),
     )
-    return means.crossJoin(F.broadcast(medians))
 
 
 def cluster_top_scorers(clustered: DataFrame, d: DataFrame, top: int = 15) -> DataFrame:
@@ -337,7 +338,7 @@ def score_fixtures(fitted: FittedModel, fixtures: DataFrame, m: DataFrame, d: Da
         F.avg("powerplay_score").alias("powerplay_score"), F.avg("pp_wickets_lost").alias("pp_wickets_lost")
     )
     venues = venue_first_innings_average(m, d)
-    overall = venues.agg(F.avg("venue_avg_score").alias("_overall"))
+    overall = venues.agg(F.avg("venue_avg_score")).scalar()
     played = m.groupBy("venue").agg(F.count(F.lit(1)).alias("matches_at_venue"))
     bat_first = F.when(
         F.col("toss_decision") == "bat", F.col("toss_winner") == F.col("team_a")
@@ -345,13 +346,12 @@ def score_fixtures(fitted: FittedModel, fixtures: DataFrame, m: DataFrame, d: Da
     x = (
         fixtures.join(history, "team_a", "left")
         .join(venues, "venue", "left")
-        .crossJoin(F.broadcast(overall))
         .join(played, "venue", "left")
         .select(
             "fixture_id", "team_a", "team_b", "powerplay_score", "pp_wickets_lost",
             (F.col("toss_winner") == F.col("team_a")).cast("int").alias("toss_won"),
             bat_first.cast("int").alias("batting_first"),
-            F.coalesce(F.col("venue_avg_score"), F.col("_overall")).alias("venue_avg_score"),
+            F.coalesce(F.col("venue_avg_score"), overall).alias("venue_avg_score"),
             F.coalesce(F.col("matches_at_venue"), F.lit(0)).cast("bigint").alias("matches_at_venue"),
         )
     )

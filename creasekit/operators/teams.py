@@ -345,8 +345,9 @@ def season_overview(m: DataFrame, d: DataFrame) -> DataFrame:
     all_balls = balls.agg(
         F.sum("runs").alias("runs"), F.sum("sixes").alias("sixes"), F.max("highest_score").alias("highest_score")
     )
-    all_matches = m.agg(F.count_distinct("match_id").alias("matches"))
-    overall = all_matches.crossJoin(all_balls).select(F.lit("All").alias("season"), "*")
+    all_matches = m.agg(F.count_distinct("match_id")).scalar()
+    overall = all_balls.select(F.lit("All").alias("season"), all_matches.alias("matches"), "runs", "sixes",
+                               "highest_score")
     out = per_season.where(F.col("season").isNotNull()).unionByName(overall)
     return out.select(
         "season",
@@ -380,7 +381,7 @@ def season_champions(m: DataFrame) -> DataFrame:
     Matches whose lower-cased ``match_type`` is ``final`` decide titles; only
     when no final exists anywhere does each season's last match (by date,
     NULL dates latest, then id) stand in. The global "any final" fact is a
-    one-row aggregate broadcast onto the fallback rows.
+    scalar subquery.
     """
     is_final = F.lower(F.col("match_type")) == "final"
     if "stage" in m.columns:
@@ -389,25 +390,25 @@ def season_champions(m: DataFrame) -> DataFrame:
     from_finals = finals.where(F.col("season").isNotNull()).select(
         "season", F.col("winner").alias("champion")
     ).distinct()
-    has_final = finals.agg((F.count(F.lit(1)) > 0).alias("has_final"))
+    has_final = finals.agg(F.count(F.lit(1)) > 0).scalar()
     seasons = m.where(F.col("season").isNotNull())
     last = seasons.groupBy("season").agg(
         F.max_by(F.col("winner"), F.struct(F.col("date").isNull(), F.col("date"), F.col("match_id"))).alias("champion")
     )
-    fallback = last.crossJoin(F.broadcast(has_final)).where(~F.col("has_final")).select("season", "champion")
+    fallback = last.where(~has_final).select("season", "champion")
     return from_finals.unionByName(fallback)
 
 
 def titles_matrix(m: DataFrame) -> DataFrame:
     """Titles per (season, team) over every season and every champion, 0 where none.
 
-    The champion names (a handful of sides) are gathered into one array that
-    is exploded against each season, so no cross join of tables is needed.
+    The champion names (a handful of sides) are gathered into one array (a
+    scalar subquery) that is exploded against each season.
     """
     champs = season_champions(m)
-    names = champs.agg(F.array_sort(F.collect_set("champion")).alias("teams"))
+    names = champs.agg(F.array_sort(F.collect_set("champion"))).scalar()
     seasons = champs.select("season").distinct()
-    grid = seasons.crossJoin(F.broadcast(names)).select("season", F.explode("teams").alias("team"))
+    grid = seasons.select("season", F.explode(names).alias("team"))
     counts = champs.groupBy("season", F.col("champion").alias("team")).agg(F.count(F.lit(1)).alias("titles"))
     return grid.join(counts, ["season", "team"], "left").select(
         "season", "team", F.coalesce(F.col("titles"), F.lit(0)).cast("bigint").alias("titles")
