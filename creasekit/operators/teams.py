@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creasekit.functions.metrics import any_wicket, boundary_runs, count_if, credited, legal, ratio
+from creasekit.functions.metrics import boundary_runs, count_if, credited, legal, ratio
 from creasekit.operators.grains import batting_first, first_innings_totals, team_innings, team_rows
 
 NO_RESULT = "No Result"
