@@ -518,7 +518,14 @@ def _run_board(spark, data_dir, board_fn, keys, purpose):
     from creasekit.streaming.live import feed_stream, latest_board, run_to_files
 
     schema = read_parquet_table(spark, data_dir, "ball_by_ball").schema
-    feed = feed_stream(spark, data_dir, schema, file_glob="ball_by_ball.parquet")
+    table = f"{data_dir.rstrip('/')}/ball_by_ball.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(table)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        feed = feed_stream(spark, table, schema)  # a table stored as a folder of part files
+    else:
+        feed = feed_stream(spark, data_dir, schema, file_glob="ball_by_ball.parquet")
     root = run_folder(spark, purpose)
     run_to_files(board_fn(feed), f"{root}/board", f"{root}/checkpoint")
     return latest_board(spark, f"{root}/board", keys)

@@ -225,3 +225,12 @@ def test_store_rewrites_only_touched_buckets(spark, sf0001):
     assert merged.where(F.col("total_runs") == 99).count() == 1
     compacted = store.compact()
     assert compacted.count() == merged.count()
+
+
+def test_live_board_job_reads_a_folder_table(spark, sf0001):
+    work = _fresh("folder-")
+    for name in ("ball_by_ball", "match_sheets", "team_aliases"):
+        read_parquet_table(spark, sf0001, name).repartition(3).write.parquet(os.path.join(work, f"{name}.parquet"))
+    got = jobs.live_innings_scoreboard(spark, work)
+    expected = _scoreboard_batch(read_parquet_table(spark, sf0001, "ball_by_ball"))
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
