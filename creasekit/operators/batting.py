@@ -14,7 +14,7 @@ from creasekit.functions.metrics import (
     DISMISSAL_CLASSES, PHASES, any_wicket, count_if, credited, dismissal_class, faced, in_phase,
     legal, phase, ratio, sorted_pair, sum_if,
 )
-from creasekit.operators.grains import batter_innings, outs, top_k
+from creasekit.operators.grains import batter_innings, batter_rows, outs, top_k
 
 
 def _only(df: DataFrame, column: str, value: str | None) -> DataFrame:
@@ -252,16 +252,21 @@ def runs_by_season(d: DataFrame, player: str | None = None) -> DataFrame:
 
 
 def career_trajectory(d: DataFrame, player: str | None = None) -> DataFrame:
-    """Season-by-season record: runs, legal balls, innings, outs, average, strike rate."""
+    """Season-by-season record: runs, legal balls, innings, outs, average, strike rate.
+
+    Innings and dismissals come from one pass over the balls.
+    """
     rows = d.where(F.col("season").isNotNull())
-    inn = batter_innings(_only(rows, "batsman", player), ("season",))
-    per = inn.groupBy("batsman", "season").agg(
-        F.sum("runs").alias("runs"), F.sum("legal").alias("balls"), F.count(F.lit(1)).alias("innings")
-    )
-    dismissed = outs(_only(rows, "player_dismissed", player), ("season",))
-    per = per.join(dismissed, ["batsman", "season"], "left").withColumn(
-        "outs", F.coalesce(F.col("outs"), F.lit(0)).cast("bigint")
-    )
+    if player is not None:
+        rows = rows.where((F.col("batsman") == player) | (F.col("player_dismissed") == player))
+    groups = batter_rows(rows, ("season",))
+    if player is not None:
+        groups = groups.where(F.col("batsman") == player)
+    innings = F.col("strike_rows") > 0
+    per = groups.groupBy("batsman", "season").agg(
+        F.sum("runs").alias("runs"), F.sum("legal").alias("balls"), count_if(innings).alias("innings"),
+        F.sum("outs").alias("outs"),
+    ).where(F.col("innings") > 0)
     return per.select(
         "batsman", "season", "runs", "balls", "innings", "outs",
         ratio(F.col("runs"), F.col("outs")).alias("average"),
@@ -368,16 +373,24 @@ def consistency_profile(d: DataFrame, min_innings: int = 50) -> DataFrame:
 
 
 def batter_card(d: DataFrame, player: str | None = None) -> DataFrame:
-    """Matches, runs, average, strike rate, fifties and hundreds; 0 on a zero denominator."""
-    inn = batter_innings(_only(d, "batsman", player))
-    agg = inn.groupBy("batsman").agg(
-        F.count_distinct("match_id").alias("matches"),
+    """Matches, runs, average, strike rate, fifties and hundreds; 0 on a zero denominator.
+
+    Innings and dismissals come from one pass over the balls.
+    """
+    rows = d if player is None else d.where((F.col("batsman") == player) | (F.col("player_dismissed") == player))
+    groups = batter_rows(rows)
+    if player is not None:
+        groups = groups.where(F.col("batsman") == player)
+    innings = F.col("strike_rows") > 0
+    agg = groups.groupBy("batsman").agg(
+        F.count_distinct(F.when(innings, F.col("match_id"))).alias("matches"),
         F.sum("runs").alias("runs"),
         F.sum("faced").alias("balls"),
-        count_if(F.col("runs").between(50, 99)).alias("fifties"),
-        count_if(F.col("runs") >= 100).alias("hundreds"),
-    )
-    agg = agg.join(outs(_only(d, "player_dismissed", player)), "batsman", "left")
+        count_if(innings & F.col("runs").between(50, 99)).alias("fifties"),
+        count_if(innings & (F.col("runs") >= 100)).alias("hundreds"),
+        F.sum("outs").alias("outs"),
+        count_if(innings).alias("innings"),
+    ).where(F.col("innings") > 0)
     return agg.select(
         "batsman", "matches", "runs",
         ratio(F.col("runs"), F.col("outs"), zero=0.0).alias("average"),
@@ -406,21 +419,26 @@ def innings_histogram(d: DataFrame, bins: int = 25, player: str | None = None) -
 
 
 def batting_summary(d: DataFrame) -> DataFrame:
-    """One wide record per batter; every ratio is NULL on a zero denominator."""
-    inn = batter_innings(d)
-    agg = inn.groupBy("batsman").agg(
-        F.count_distinct("match_id").alias("matches"),
+    """One wide record per batter; every ratio is NULL on a zero denominator.
+
+    Innings and dismissals come from one pass over the balls.
+    """
+    groups = batter_rows(d)
+    innings = F.col("strike_rows") > 0
+    inn_runs = F.when(innings, F.col("runs"))
+    agg = groups.groupBy("batsman").agg(
+        F.count_distinct(F.when(innings, F.col("match_id"))).alias("matches"),
         F.sum("runs").alias("runs"),
         F.sum("legal").alias("balls"),
         F.sum("boundary_runs").alias("boundary_runs"),
-        F.count(F.lit(1)).alias("innings"),
-        F.avg("runs").alias("avg_runs"),
-        F.stddev_samp("runs").alias("std_runs"),
-        count_if(F.col("runs").between(50, 99)).alias("fifties"),
-        count_if(F.col("runs") >= 100).alias("hundreds"),
+        count_if(innings).alias("innings"),
+        F.avg(inn_runs).alias("avg_runs"),
+        F.stddev_samp(inn_runs).alias("std_runs"),
+        count_if(innings & F.col("runs").between(50, 99)).alias("fifties"),
+        count_if(innings & (F.col("runs") >= 100)).alias("hundreds"),
+        F.sum("outs").alias("outs"),
         *(F.sum(f"{p}_{kind}").alias(f"{p}_{kind}") for p in ("pp", "mid", "death") for kind in ("runs", "legal")),
-    )
-    agg = agg.join(outs(d), "batsman", "left").withColumn("outs", F.coalesce(F.col("outs"), F.lit(0)).cast("bigint"))
+    ).where(F.col("innings") > 0)
     return agg.select(
         "batsman", "matches", "runs", "balls", "boundary_runs", "innings", "avg_runs", "std_runs",
         "fifties", "hundreds", "outs",

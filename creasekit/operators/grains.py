@@ -40,6 +40,40 @@ def batter_innings(d: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def batter_rows(d: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """``batter_innings`` and dismissals from one pass over the balls.
+
+    Each ball is emitted once for its striker and once for the dismissed
+    player (if any), then grouped by (batsman, match_id, inning[, extra]).
+    ``strike_rows`` counts the striker rows (0 for a group where the player
+    was only dismissed, e.g. run out at the other end) and ``outs`` the
+    dismissals, so callers keep the groups with ``strike_rows > 0`` as
+    innings and sum ``outs`` over all groups.
+    """
+    roles = F.array(
+        F.struct(F.col("batsman").alias("player"), F.lit(True).alias("on_strike"), F.lit(0).alias("out")),
+        F.struct(F.col("player_dismissed").alias("player"), F.lit(False).alias("on_strike"), F.lit(1).alias("out")),
+    )
+    cols = ["match_id", "inning", "over", "batsman_runs", "wide_runs", "noball_runs", *extra_keys]
+    x = d.select(*cols, F.inline(roles)).where(F.col("player").isNotNull())
+    s = F.col("on_strike")
+    phase_cols = []
+    for label, prefix in zip((p[0] for p in PHASES), ("pp", "mid", "death")):
+        phase_cols += [
+            sum_if(s & in_phase(label), F.col("batsman_runs")).alias(f"{prefix}_runs"),
+            count_if(s & in_phase(label) & legal()).alias(f"{prefix}_legal"),
+        ]
+    return x.groupBy(F.col("player").alias("batsman"), "match_id", "inning", *extra_keys).agg(
+        count_if(s).alias("strike_rows"),
+        sum_if(s, F.col("batsman_runs")).alias("runs"),
+        count_if(s & faced()).alias("faced"),
+        count_if(s & legal()).alias("legal"),
+        sum_if(s, boundary_runs()).alias("boundary_runs"),
+        F.sum("out").cast("bigint").alias("outs"),
+        *phase_cols,
+    )
+
+
 def outs(d: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Dismissals per player (``batsman``): rows naming them in ``player_dismissed``."""
     return (
