@@ -141,16 +141,24 @@ def dimension_values(tables: Tables) -> DataFrame:
     return out.where(F.col("value").isNotNull()).distinct()
 
 
-def _null_counts(df: DataFrame, table_name: str, top: int = 10) -> DataFrame:
-    """The ``top`` columns with most NULLs, ties by column name."""
-    counts = df.agg(*(F.count_if(F.col(c).isNull()).alias(c) for c in df.columns))
-    long = counts.unpivot([], list(df.columns), "column", "nulls")
-    best = long.orderBy(F.col("nulls").desc(), F.col("column").asc()).limit(top)
-    return best.select(
-        F.lit(table_name).alias("table_name"),
-        F.concat(F.lit("nulls:"), F.col("column")).alias("metric"),
-        F.col("nulls").cast("string").alias("value"),
+def _profile(df: DataFrame, table_name: str, extra: dict, top: int = 10) -> DataFrame:
+    """Row count, column count, ``extra`` one-row aggregates and the ``top``
+    most-NULL columns (ties by name) of ``df``, from one aggregation."""
+    stats = df.agg(
+        F.count(F.lit(1)).cast("string").alias("rows"),
+        *(expr.alias(name) for name, expr in extra.items()),
+        *(F.count_if(F.col(c).isNull()).alias(f"nulls:{c}") for c in df.columns),
+    )
+    headline = stats.select(
+        "rows", F.lit(str(len(df.columns))).alias("columns"), *extra
+    ).unpivot([], ["rows", "columns", *extra], "metric", "value")
+    nulls = stats.select(*(f"`nulls:{c}`" for c in df.columns)).unpivot(
+        [], [f"nulls:{c}" for c in df.columns], "metric", "n"
     )
+    worst = nulls.orderBy(F.col("n").desc(), F.col("metric").asc()).limit(top).select(
+        "metric", F.col("n").cast("string").alias("value")
+    )
+    return headline.unionByName(worst).select(F.lit(table_name).alias("table_name"), "metric", "value")
 
 
 def data_quality_report(tables: Tables) -> DataFrame:
@@ -159,37 +167,23 @@ def data_quality_report(tables: Tables) -> DataFrame:
     One row per (table_name, metric) with the value as text.
     """
     m, d = tables.matches, tables.deliveries
-    m_stats = m.agg(
-        F.count(F.lit(1)).cast("string").alias("rows"),
-        F.lit(str(len(m.columns))).alias("columns"),
-        F.date_format(F.min("date"), "yyyy-MM-dd").alias("min_date"),
-        F.date_format(F.max("date"), "yyyy-MM-dd").alias("max_date"),
-    ).unpivot([], ["rows", "columns", "min_date", "max_date"], "metric", "value")
+    matches_part = _profile(m, "matches", {
+        "min_date": F.date_format(F.min("date"), "yyyy-MM-dd"),
+        "max_date": F.date_format(F.max("date"), "yyyy-MM-dd"),
+    })
     teams = (
         m.select(F.explode(F.array("team1", "team2", "toss_winner", "winner")).alias("t"))
         .where(F.col("t").isNotNull())
         .agg(F.count_distinct("t").cast("string").alias("value"))
-        .select(F.lit("teams").alias("metric"), "value")
+        .select(F.lit("matches").alias("table_name"), F.lit("teams").alias("metric"), "value")
     )
-    d_stats = d.agg(
-        F.count(F.lit(1)).cast("string").alias("rows"),
-        F.lit(str(len(d.columns))).alias("columns"),
-    ).unpivot([], ["rows", "columns"], "metric", "value")
     players = (
         d.select(F.explode(F.array("batsman", "non_striker", "bowler", "player_dismissed", "fielder")).alias("p"))
         .where(F.col("p").isNotNull())
         .agg(F.count_distinct("p").cast("string").alias("value"))
-        .select(F.lit("players").alias("metric"), "value")
-    )
-    matches_part = m_stats.unionByName(teams).select(F.lit("matches").alias("table_name"), "metric", "value")
-    deliveries_part = d_stats.unionByName(players).select(
-        F.lit("deliveries").alias("table_name"), "metric", "value"
-    )
-    return (
-        matches_part.unionByName(deliveries_part)
-        .unionByName(_null_counts(m, "matches"))
-        .unionByName(_null_counts(d, "deliveries"))
+        .select(F.lit("deliveries").alias("table_name"), F.lit("players").alias("metric"), "value")
     )
+    return matches_part.unionByName(teams).unionByName(_profile(d, "deliveries", {})).unionByName(players)
 
 
 def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
