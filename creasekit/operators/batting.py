@@ -234,15 +234,27 @@ def _class_shares(total_col: str) -> list:
 
 
 def dismissal_breakdown(d: DataFrame, top: int = 30) -> DataFrame:
-    """How the leading run scorers get out, as shares of their dismissals."""
-    leaders = top_k(d.groupBy("batsman").agg(F.sum("batsman_runs").alias("runs")), "batsman", "runs", top)
-    out_rows = d.where(F.col("player_dismissed").isNotNull()).withColumn("cls", dismissal_class())
-    per = out_rows.groupBy(F.col("player_dismissed").alias("batsman")).agg(
-        F.count(F.lit(1)).alias("dismissals"),
+    """How the leading run scorers get out, as shares of their dismissals.
+
+    One pass: each ball counts once for its striker's runs and once for the
+    dismissed player's class of dismissal; the top-k is taken over batters
+    who were on strike, on the aggregated table.
+    """
+    roles = F.array(
+        F.struct(F.col("batsman").alias("player"), F.col("batsman_runs").alias("runs"),
+                 F.lit(True).alias("on_strike"), F.lit(None).cast("string").alias("cls")),
+        F.struct(F.col("player_dismissed").alias("player"), F.lit(0).alias("runs"),
+                 F.lit(False).alias("on_strike"), dismissal_class().alias("cls")),
+    )
+    x = d.select(F.inline(roles)).where(F.col("player").isNotNull())
+    per = x.groupBy(F.col("player").alias("batsman")).agg(
+        F.sum("runs").alias("total_runs"),
+        count_if(F.col("on_strike")).alias("strike_rows"),
+        count_if(F.col("cls").isNotNull()).alias("dismissals"),
         *(count_if(F.col("cls") == c).alias(f"n_{c}") for c in DISMISSAL_CLASSES),
     )
-    per = per.join(F.broadcast(leaders.select("batsman")), "batsman", "left_semi")
-    return per.select("batsman", *_class_shares("dismissals"), "dismissals")
+    leaders = top_k(per.where(F.col("strike_rows") > 0), "batsman", "total_runs", top)
+    return leaders.where(F.col("dismissals") > 0).select("batsman", *_class_shares("dismissals"), "dismissals")
 
 
 def runs_by_season(d: DataFrame, player: str | None = None) -> DataFrame:
