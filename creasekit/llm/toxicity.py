@@ -9,7 +9,9 @@ into overlapping windows that cover all its words; its highest window decides.
 
 from __future__ import annotations
 
+import pickle
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -238,7 +240,8 @@ def fit(texts: list[bytes], labels: list[int], toxic_share: float | None = None,
         for _ in range(steps // 3):
             _step(model, squares, [windows[i] for i in random.choice(useful, batch)], rate)
         model.rows, model.inputs = {}, None
-        logits, _ = model.window_logits(words)
+        logits = np.concatenate([model.window_logits(words[at:at + TEXTS_AT_ONCE])[0]
+                                 for at in range(0, len(words), TEXTS_AT_ONCE)])
         highest = np.full(len(words), -np.inf, np.float32)
         np.maximum.at(highest, owners, logits)
         useful = np.flatnonzero(~held_back[owners] & ((truth[owners] == 0) | (logits > 0) | (logits == highest[owners])))
@@ -294,7 +297,9 @@ def train_model(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     """Train on labelled documents: at most ``max_per_class`` toxic and as many clean ones.
 
     The sample is chosen by a hash of the id, so reruns and regrouped files
-    give the same model. Rows without id or label are not used.
+    give the same model. Rows without id or label are not used. The bounded
+    sample is fitted in one task; only the finished model, a few megabytes,
+    comes back.
     """
     def pick(label: int) -> DataFrame:
         rows = labels.where(F.col(label_col) == label).where(F.col(id_col).isNotNull()).select(
@@ -303,10 +308,14 @@ def train_model(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
     texts = documents.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     share = labels.agg(F.avg(F.col(label_col).cast("double"))).first()[0]
-    rows = texts.join(F.broadcast(pick(1).unionByName(pick(0))), "id").collect()
-    rows.sort(key=lambda r: (str(r.id), r.label, r.text))
-    return fit([r.text.encode() for r in rows], [r.label for r in rows],
-               toxic_share=share, **options)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((str(r["id"]), r["label"], r["text"]) for batch in batches for r in batch.to_pylist())
+        model = fit([text.encode() for _, _, text in rows], [label for _, label, _ in rows], share, **options)
+        yield pa.record_batch([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    sample = texts.join(F.broadcast(pick(1).unionByName(pick(0))), "id")
+    return pickle.loads(sample.repartition(1).mapInArrow(train, "model binary").first().model)
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
