@@ -27,8 +27,8 @@ GRAM_WORDS = 20
 # Different passages of one anchor that an automaton takes.
 MOST_IN_AUTOMATON = 2000
 
-PASSAGE = "struct<anchor:bigint,content:bigint,start:int,end:int>"
 SPANS = "array<struct<start:int,end:int>>"
+PASSAGE = f"struct<anchor:bigint,content:bigint,places:{SPANS}>"
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -166,14 +166,27 @@ def _stream_shard(least: int):
 
 
 def _passage_column(least: int):
+    """A column function that lists a text's different passages, each with all its places."""
+
     @F.arrow_udf(f"array<{PASSAGE}>")
     def cut(texts: pa.Array) -> pa.Array:
-        found = [passages(t.as_buffer().to_pybytes() if t.is_valid else b"", least) for t in texts.cast(pa.binary())]
-        offsets = np.cumsum([0, *(len(f[0]) for f in found)], dtype=np.int32)
-        anchor, content, start, end = (np.concatenate(column) for column in zip(*found))
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(
-            [pa.array(anchor), pa.array(content), pa.array(start, pa.int32()), pa.array(end, pa.int32())],
-            ["anchor", "content", "start", "end"]))
+        out = []
+        for text in texts.cast(pa.binary()):
+            places: dict[tuple, list] = {}
+            for anchor, content, start, end in zip(*(
+                    column.tolist() for column in passages(text.as_buffer().to_pybytes() if text.is_valid else b"", least))):
+                places.setdefault((anchor, content), []).append((start, end))
+            out.append([(*key, spans) for key, spans in places.items()])
+        counts = [len(found) for found in out]
+        flat = [passage for found in out for passage in found]
+        spans = [span for _, _, where in flat for span in where]
+        starts, ends = zip(*spans) if spans else ((), ())
+        where = pa.ListArray.from_arrays(
+            np.cumsum([0, *(len(w) for _, _, w in flat)], dtype=np.int32),
+            pa.StructArray.from_arrays([pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], ["start", "end"]))
+        return pa.ListArray.from_arrays(np.cumsum([0, *counts], dtype=np.int32), pa.StructArray.from_arrays(
+            [pa.array([f[0] for f in flat], pa.int64()), pa.array([f[1] for f in flat], pa.int64()), where],
+            ["anchor", "content", "places"]))
 
     return cut
 
@@ -232,7 +245,7 @@ def repeated_spans(documents: DataFrame, least: int = 50) -> DataFrame:
         "id", "version", F.explode(_passage_column(least)(F.col("text"))).alias("p")).select("id", "version", "p.*")
     firsts = found.groupBy("anchor", "content").agg(
         F.min("id").alias("first"), F.max("id").alias("last"),
-        F.min(F.struct("id", "version", "start", "end")).alias("at"))
+        F.min(F.struct("id", "version", F.col("places")[0]["start"].alias("start"), F.col("places")[0]["end"].alias("end"))).alias("at"))
     varied = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1")
     wanted = firsts.join(varied, "anchor").groupBy(F.col("at.id").alias("id"), F.col("at.version").alias("version")).agg(
         F.collect_list(F.struct("anchor", "content", "contents", "at.start", "at.end")).alias("parts"))
@@ -250,11 +263,10 @@ def repeated_spans(documents: DataFrame, least: int = 50) -> DataFrame:
     partly = by_automaton.unionByName(by_window)
     settled = firsts.join(partly, ["anchor", "content"], "left").where("first < last OR known IS NOT NULL").select(
         "anchor", "content", "first", "known")
-    whole = F.array(F.struct("start", "end"))
-    inside = F.transform("known", lambda s: F.struct(
-        (s["start"] + F.col("start")).alias("start"), (s["end"] + F.col("start")).alias("end")))
+    inside = F.flatten(F.transform("places", lambda place: F.transform("known", lambda s: F.struct(
+        (s["start"] + place["start"]).alias("start"), (s["end"] + place["start"]).alias("end")))))
     return found.join(settled, ["anchor", "content"]).select(
-        "id", "version", F.when(F.col("id") > F.col("first"), whole).otherwise(inside).alias("spans")
+        "id", "version", F.when(F.col("id") > F.col("first"), F.col("places")).otherwise(inside).alias("spans")
     ).where("spans IS NOT NULL").groupBy("id", "version").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
