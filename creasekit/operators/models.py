@@ -88,12 +88,13 @@ def cluster_batters(features: DataFrame, k: int = 2, seed: int = 42, restarts: i
 
     Runs ``restarts`` k-means fits with seeds ``seed, seed+1, ...`` and keeps
     the one with the lowest within-cluster sum of squares. The cluster whose
-    centroid has the higher standardized strike rate is ``Aggressor``.
+    centroid has the higher standardized strike rate is ``Aggressor``. Fewer
+    than ``k`` batters can't be told apart and are all ``Anchor``.
     """
     cols = ["batsman", "cluster", "avg_runs", "strike_rate", "innings", "dot_ball_pct", "boundary_pct"]
     x = _materialize(features)
     if x.limit(k).count() < k:
-        return x.select("batsman", F.lit("Anchor").alias("cluster"), *cols[2:]).limit(0)
+        return x.select("batsman", F.lit("Anchor").alias("cluster"), *cols[2:])
     x = _standardized(x, _standardizer(x, STYLE_FEATURES)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         def fit(i):

@@ -33,13 +33,13 @@ def approx_innings_score_quantiles(d: DataFrame, probabilities=QUANTILE_PROBABIL
              F.col("score").cast("bigint").alias("score"), "innings")
 
 
-def approx_distinct_players_by_season(d: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_distinct_players_by_season(d: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct batters and bowlers used per season and side.
 
     One scan emits each ball once for the batting side and once for the
     bowling side; HyperLogLog sketches (``hll_sketch_agg``) count the names.
     Small sets are held exactly by the sketch; large ones have about 1.6%
-    relative standard error at ``lg_config_k = 12``.
+    relative standard error at ``lg_config_k = 14``.
     """
     sides = d.select(
         "season",

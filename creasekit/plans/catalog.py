@@ -80,11 +80,10 @@ def run_analysis(name: str, tables: Tables) -> DataFrame | dict[str, DataFrame]:
     raise KeyError(f"unknown analysis {name!r}")
 
 
-def family_as_rows(family: str, tables: Tables) -> DataFrame:
-    """A whole family as one table of (analysis, row), each row as JSON text."""
+def _as_rows(results: dict[str, DataFrame]) -> DataFrame:
     parts = [
-        fn(tables).select(F.lit(n).alias("analysis"), F.to_json(F.struct("*")).alias("row"))
-        for n, fn in family_members(family, tables).items()
+        df.select(F.lit(n).alias("analysis"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"))
+        for n, df in results.items()
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -92,8 +91,25 @@ def family_as_rows(family: str, tables: Tables) -> DataFrame:
     return out
 
 
+def family_as_rows(family: str, tables: Tables) -> DataFrame:
+    """A whole family as one table of (analysis, row), each row as JSON text with all its fields."""
+    return _as_rows(run_analysis(family, tables))
+
+
 def run_and_export(name: str, tables: Tables, path: str) -> DataFrame:
-    """Run an analysis (or a family, as rows) and write it as a headed UTF-8 CSV under ``path``."""
-    result = family_as_rows(name, tables) if name in FAMILIES else run_analysis(name, tables)
-    export_csv(result, path)
-    return result
+    """Run an analysis and write it as a headed UTF-8 CSV under ``path``.
+
+    A family gives one CSV folder per analysis. Returns what was written, read
+    back from the files: the table of one analysis, or a family's rows as
+    (analysis, row), each row as JSON text.
+    """
+    results = run_analysis(name, tables)
+    spark = tables.matches.sparkSession
+
+    def written(df: DataFrame, folder: str) -> DataFrame:
+        export_csv(df, folder)
+        return spark.read.schema(df.schema).option("header", True).option("escape", '"').csv(folder)
+
+    if name not in FAMILIES:
+        return written(results, path)
+    return _as_rows({n: written(df, f"{path}/{n}") for n, df in results.items()})

@@ -151,19 +151,16 @@ def player_radar(spark, data_dir):
     return batting.player_radar(_t(spark, data_dir).deliveries)
 
 
-def _two_leading_batters(d: DataFrame) -> tuple[str, str] | None:
-    """Names of the two leading run scorers (a two-row top-k)."""
-    rows = batting.top_batters(d, 2).collect()
-    if len(rows) < 2:
-        return None
-    return rows[0]["batsman"], rows[1]["batsman"]
+def _two_leading_batters(d: DataFrame) -> list[str]:
+    """Names of the two leading run scorers, fewer if the data has fewer (a two-row top-k)."""
+    return [row["batsman"] for row in batting.top_batters(d, 2).collect()]
 
 
 def player_head_to_head(spark, data_dir):
     """The two leading run scorers compared over the matches both batted in."""
     d = _t(spark, data_dir).deliveries
     pair = _two_leading_batters(d)
-    if pair is None:
+    if len(pair) < 2:
         return batting.player_head_to_head(d, "", "").limit(0)
     return batting.player_head_to_head(d, *pair)
 
@@ -173,8 +170,7 @@ def compare_players(spark, data_dir):
     from creasekit.operators.compare import compare_players as compare
 
     d = _t(spark, data_dir).deliveries
-    pair = _two_leading_batters(d) or ()
-    return compare(d, list(pair))
+    return compare(d, _two_leading_batters(d))
 
 
 def compare_players_careers(spark, data_dir):
@@ -584,7 +580,10 @@ def run_bowling_queries(spark, data_dir):
     """The ten named bowling reports over the stored tables, as (analysis, row JSON)."""
     from creasekit.plans.catalog import family_as_rows
 
-    return family_as_rows("bowling", _stored(spark, data_dir))
+    tables = _stored(spark, data_dir)
+    if "batsman_hand" not in read_parquet_table(spark, data_dir, "ball_by_ball").columns:
+        tables = Tables(tables.matches, tables.deliveries.drop("batsman_hand"))
+    return family_as_rows("bowling", tables)
 
 
 def run_team_queries(spark, data_dir):
@@ -605,16 +604,6 @@ def run_and_export_analysis(spark, data_dir, name: str = "batting", output_path:
 
 # Models ----------------------------------------------------------------------
 
-_FITTED: dict = {}
-
-
-def _memo(spark, data_dir, name, build):
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), name)
-    if key not in _FITTED:
-        _FITTED[key] = build()
-    return _FITTED[key]
-
-
 def batter_style_features(spark, data_dir):
     """Style features of established batters: scoring, tempo, dot share, boundary share."""
     from creasekit.operators.models import batter_style_features as f
@@ -626,8 +615,7 @@ def cluster_batters(spark, data_dir):
     """Anchors and aggressors from two-cluster k-means on the style features."""
     from creasekit.operators import models
 
-    return _memo(spark, data_dir, "clusters", lambda: models.cluster_batters(
-        models.batter_style_features(_t(spark, data_dir).deliveries)))
+    return models.cluster_batters(models.batter_style_features(_t(spark, data_dir).deliveries))
 
 
 def cluster_top_scorers(spark, data_dir):
@@ -662,15 +650,12 @@ def train_test_split(spark, data_dir):
 def _win_model(spark, data_dir):
     from creasekit.operators import models
 
-    def build():
-        features = win_features(spark, data_dir)
-        return models.fit_win_model(features, models.train_test_split(features, stratify="win"))
-
-    return _memo(spark, data_dir, "win_model", build)
+    features = win_features(spark, data_dir)
+    return models.fit_win_model(features, models.train_test_split(features, stratify="win"))
 
 
 def fit_win_model(spark, data_dir):
-    """Test-row predictions of the logistic win model (the fitted model is kept for the session)."""
+    """Test-row predictions of the logistic win model."""
     return _win_model(spark, data_dir).predictions
 
 
@@ -699,11 +684,8 @@ def score_features(spark, data_dir):
 def _score_model(spark, data_dir):
     from creasekit.operators import models
 
-    def build():
-        features = score_features(spark, data_dir)
-        return models.fit_score_model(features, models.train_test_split(features))
-
-    return _memo(spark, data_dir, "score_model", build)
+    features = score_features(spark, data_dir)
+    return models.fit_score_model(features, models.train_test_split(features))
 
 
 def fit_score_model(spark, data_dir):
@@ -752,7 +734,7 @@ def advanced_team_report(spark, data_dir):
         "chase_success_by_target": teams.chase_success_by_target(t.matches, t.deliveries),
         "rivalry_record": rivalry.rivalry_record(t.matches),
     }
-    parts = [df.select(F.lit(name).alias("section"), F.to_json(F.struct("*")).alias("row"))
+    parts = [df.select(F.lit(name).alias("section"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"))
              for name, df in sections.items()]
     out = parts[0]
     for p in parts[1:]:

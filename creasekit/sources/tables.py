@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from creasekit.sources.cleaning import clean_deliveries, clean_matches, enrich_deliveries
 
@@ -63,20 +64,9 @@ def build_tables(raw: RawInputs) -> Tables:
     return Tables(matches=matches, deliveries=deliveries)
 
 
-_PLAN_CACHE: dict[tuple[str, str], Tables] = {}
-
-
 def tables_from_folder(spark: SparkSession, folder: str) -> Tables:
-    """The clean tables of the raw inputs in ``folder``, as lazy plans.
-
-    Building the cleaning plan costs many calls into the JVM, so the plan
-    objects (not data) are reused for the same folder within one Spark
-    application.
-    """
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    if key not in _PLAN_CACHE:
-        _PLAN_CACHE[key] = build_tables(raw_inputs(spark, folder))
-    return _PLAN_CACHE[key]
+    """The clean tables of the raw inputs in ``folder``, as lazy plans over the files that are there now."""
+    return build_tables(raw_inputs(spark, folder))
 
 
 def write_tables(tables: Tables, path: str, mode: str = "overwrite") -> None:
@@ -104,10 +94,13 @@ def write_tables(tables: Tables, path: str, mode: str = "overwrite") -> None:
 
 
 def read_tables(spark: SparkSession, path: str) -> Tables:
+    """The stored tables; ``season`` stays text even where every label is a plain year."""
     root = path.rstrip("/")
+    found = spark.read.parquet(f"{root}/deliveries").schema
+    schema = T.StructType([T.StructField(f.name, T.StringType() if f.name == "season" else f.dataType) for f in found])
     return Tables(
         matches=spark.read.parquet(f"{root}/matches"),
-        deliveries=spark.read.parquet(f"{root}/deliveries"),
+        deliveries=spark.read.schema(schema).parquet(f"{root}/deliveries"),
     )
 
 
@@ -187,5 +180,5 @@ def data_quality_report(tables: Tables) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a result as UTF-8 CSV with a header row."""
-    df.write.mode(mode).option("header", True).option("encoding", "UTF-8").csv(path)
+    """Write a result as UTF-8 CSV with a header row; quotes inside a field are doubled."""
+    df.write.mode(mode).option("header", True).option("encoding", "UTF-8").option("escape", '"').csv(path)

@@ -71,7 +71,7 @@ def test_family_runs_and_exports(spark, sf0001):
     assert set(results) == set(catalog.BOWLING)
     out = os.path.join(tempfile.mkdtemp(prefix="export-"), "batting")
     rows = catalog.run_and_export("batting", t, out)
-    back = spark.read.option("header", True).csv(out)
-    assert back.count() == rows.count()
+    back = {name: spark.read.option("header", True).csv(f"{out}/{name}").count() for name in catalog.BATTING}
+    assert sum(back.values()) == rows.count()
     export_csv(batting.top_run_scorers(t.deliveries), out + "-top")
     assert spark.read.option("header", True).csv(out + "-top").columns == ["batsman", "total_runs", "team"]

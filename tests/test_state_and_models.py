@@ -218,7 +218,7 @@ def test_store_rewrites_only_touched_buckets(spark, sf0001):
     correction = feed.where(F.col("match_id") == one_match).limit(1).withColumn(
         "received_at", F.col("received_at") + F.expr("INTERVAL 1 DAY")).withColumn("total_runs", F.lit(99))
     merged = store.merge(correction)
-    versions = sorted(os.listdir(root))
+    versions = sorted(v for v in os.listdir(root) if v.startswith("v"))
     assert [sorted(x for x in os.listdir(os.path.join(root, v)) if x.startswith("bucket=")) for v in versions][1:] == [
         [f"bucket={spark.range(1).select(store.bucket_of(F.lit(one_match))).first()[0]}"]]
     assert merged.count() == latest_versions(feed).count()
