@@ -44,17 +44,24 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
 
 
-def _repeated_words(hashes: Column) -> Column:
-    """Words inside windows that occur at least twice, from the hashes of all windows in order."""
-    places = F.sequence(F.lit(0), F.size(hashes) - 1)
-    ordered = F.array_sort(F.arrays_zip(hashes.alias("h"), places.alias("at")))
+def _count_repeated_words(measured: DataFrame) -> DataFrame:
+    """Replace ``hashes``, those of all windows in order, by ``n_repeat_words``: the
+    words inside windows that occur at least twice. Only texts with a repeated
+    window are sorted."""
+    places = F.sequence(F.lit(0), F.size("hashes") - 1)
+    repeats = F.size(F.array_distinct("hashes")) < F.size("hashes")
+    others = [c for c in measured.columns if c != "hashes"]
+    ordered = measured.select(*others, F.when(repeats, F.sort_array(F.arrays_zip(
+        F.col("hashes").alias("h"), places.alias("at")))).alias("ordered"))
     # A window is repeated if its neighbour in hash order has the same hash.
-    same = F.zip_with(ordered, F.slice(ordered, F.lit(2), F.size(ordered)), lambda a, b: F.when(
+    same = F.zip_with("ordered", F.slice("ordered", F.lit(2), F.size("ordered")), lambda a, b: F.when(
         a["h"] == b["h"], F.array(a["at"], b["at"])))
-    repeated = F.array_sort(F.array_distinct(F.flatten(F.filter(same, lambda pair: pair.isNotNull()))))
-    following = F.slice(repeated, F.lit(2), F.size(repeated))
-    steps = F.zip_with(repeated, following, lambda a, b: F.least(F.coalesce(b - a, F.lit(WINDOW)), F.lit(WINDOW)))
-    return F.aggregate(steps, F.lit(0), lambda n, step: n + step)
+    found = ordered.select(*others, F.sort_array(F.array_distinct(F.flatten(F.filter(
+        same, lambda pair: pair.isNotNull())))).alias("found"))
+    steps = F.zip_with("found", F.slice("found", F.lit(2), F.size("found")),
+                       lambda a, b: F.least(F.coalesce(b - a, F.lit(WINDOW)), F.lit(WINDOW)))
+    covered = F.aggregate(steps, F.lit(0), lambda n, step: n + step)
+    return found.select(*others, F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
 def measure(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -75,9 +82,7 @@ def measure(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"))
         .withColumn("hashes", window_hashes).drop("words")
     )
-    repeats = F.size(F.array_distinct("hashes")) < F.size("hashes")
-    n_repeat = F.when(repeats, _repeated_words(F.col("hashes"))).otherwise(0).cast("long")
-    return counted.select("id", "group", "n_words", "word_chars", "n_symbols", "n_dup_lines", n_repeat.alias("n_repeat_words"))
+    return _count_repeated_words(counted)
 
 
 def limits(measured: DataFrame) -> DataFrame:
