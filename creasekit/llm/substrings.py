@@ -55,6 +55,17 @@ class RunHashes:
         return (mixed ^ (mixed >> np.uint64(32))).view(np.int64)
 
 
+def _smallest_places(values: np.ndarray, width: int) -> np.ndarray:
+    """Place of the first smallest value of every ``width`` neighbours, from runs of doubling length."""
+    places, size = np.arange(len(values)), 1
+    while size < width:
+        step = min(size, width - size)
+        left, right = places[:len(places) - step], places[step:]
+        places = np.where(values[right] < values[left], right, left)
+        size += step
+    return places
+
+
 def passages(text: bytes, least: int, gram: int = GRAM_WORDS) -> tuple[np.ndarray, ...]:
     """Anchor, content hash, first and end word of each run of windows with one anchor."""
     words = text.split()
@@ -63,10 +74,9 @@ def passages(text: bytes, least: int, gram: int = GRAM_WORDS) -> tuple[np.ndarra
     hashes = RunHashes(words)
     places = np.arange(len(words) - gram + 1)
     grams = hashes.of(places, places + gram)
-    windows = np.lib.stride_tricks.sliding_window_view(grams, least - gram + 1)
-    chosen = windows.argmin(axis=1) + np.arange(len(windows))
+    chosen = _smallest_places(grams, least - gram + 1)
     start = np.flatnonzero(np.diff(chosen, prepend=-1))
-    end = np.append(start[1:], len(windows)) - 1 + least
+    end = np.append(start[1:], len(chosen)) - 1 + least
     return grams[chosen[start]], hashes.of(start, end), start, end
 
 
