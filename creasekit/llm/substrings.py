@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 
+from creasekit.llm.storage import materialize
+
 GRAM_WORDS = 20
 # Different passages of one anchor that an automaton takes.
 MOST_IN_AUTOMATON = 2000
@@ -253,6 +255,9 @@ def repeated_spans(documents: DataFrame, least: int = 50) -> DataFrame:
     """
     found = documents.where("id IS NOT NULL").select(
         "id", "version", F.explode(_passage_column(least)(F.col("text"))).alias("p")).select("id", "version", "p.*")
+    # Most anchors stand in one document only and drop out here.
+    shared = found.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    found = materialize(found.join(materialize(shared.select("anchor")), "anchor"))
     firsts = found.groupBy("anchor", "content").agg(
         F.min("id").alias("first"), F.max("id").alias("last"),
         F.min(F.struct("id", "version", F.col("places")[0]["start"].alias("start"), F.col("places")[0]["end"].alias("end"))).alias("at"))
