@@ -10,8 +10,11 @@ from pyspark.sql import types as T
 
 from creasekit.sources.cleaning import clean_deliveries, clean_matches, enrich_deliveries
 
-# pandas-style tokens that a scorer's CSV export uses for a missing cell.
-CSV_NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A", "n/a", "<NA>")
+# What a scorer's CSV export writes for a missing cell.
+CSV_NULL_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+    "NULL", "NaN", "None", "n/a", "nan", "null",
+)
 
 
 def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,16 +23,14 @@ def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a headed CSV with every column as text and NA-like tokens as NULL.
+    """Scan a headed CSV file, or a folder of them, with every column as text.
 
-    Types are conformed later by the cleaning functions; no schema inference
-    pass is made over the data.
+    Cells that stand for a missing value are NULL. Types are conformed later by the cleaning
+    functions. Quoted cells may hold line breaks, so a file is read by one
+    task: export a long history as several files.
     """
-    df = spark.read.csv(path, header=True, escape='"', multiLine=False, inferSchema=False)
-    return df.select(*(
-        F.when(F.trim(F.col(c)).isin(*CSV_NULL_TOKENS), F.lit(None)).otherwise(F.col(c)).alias(c)
-        for c in df.columns
-    ))
+    df = spark.read.csv(path, header=True, escape='"', multiLine=True, inferSchema=False)
+    return df.select(*(F.when(~F.col(f"`{c}`").isin(*CSV_NULL_TOKENS), F.col(f"`{c}`")).alias(c) for c in df.columns))
 
 
 @dataclass(frozen=True)
@@ -104,6 +105,13 @@ def read_tables(spark: SparkSession, path: str) -> Tables:
     )
 
 
+def load_csv_tables(spark: SparkSession, sheets: str, balls: str, aliases: DataFrame, output: str) -> Tables:
+    """Clean a match file and a ball file in CSV, store both tables under ``output`` and return them."""
+    raw = RawInputs(read_raw_csv(spark, sheets), read_raw_csv(spark, balls), aliases)
+    write_tables(build_tables(raw), output)
+    return read_tables(spark, output)
+
+
 def filter_by_season(tables: Tables, season: str = "All") -> Tables:
     """Keep one season, compared exactly as text; ``'All'`` keeps everything.
 
