@@ -77,6 +77,19 @@ def death_specialists(d: DataFrame, min_overs: float = 20) -> DataFrame:
     )
 
 
+def death_bowling_chart(d: DataFrame, min_overs: float = 20, marks: int = 10) -> DataFrame:
+    """Economy in overs 16-20 against wickets of any kind, with the ``marks`` most economical bowlers marked."""
+    bowlers = d.where(F.col("over").between(16, 20)).groupBy("bowler").agg(
+        count_if(legal()).alias("balls"), F.sum(conceded()).alias("runs"),
+        count_if(F.col("is_wicket") == 1).alias("wickets"), count_if(dot()).alias("dots"))
+    chart = bowlers.where(F.col("balls") >= 6 * min_overs).select(
+        "bowler", (F.col("balls") / 6.0).alias("overs"), ratio(F.col("runs"), F.col("balls"), 6.0).alias("economy"),
+        "wickets", ratio(F.col("dots"), F.col("balls"), 100.0).alias("dot_ball_pct"))
+    best = chart.orderBy("economy", F.col("wickets").desc(), "bowler").limit(marks).select(F.col("bowler").alias("best"))
+    marked = chart.join(F.broadcast(best.withColumn("marked", F.lit(True))), F.col("bowler").eqNullSafe(F.col("best")), "left")
+    return marked.select(*chart.columns, F.coalesce("marked", F.lit(False)).alias("marked"))
+
+
 def bowling_vs_hand(d: DataFrame, min_balls: int = 100) -> DataFrame:
     """Economy and credited wickets against left- and right-handed batters.
 

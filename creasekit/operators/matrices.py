@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creasekit.operators.batting import matchup_strike_rates, top_batters, top_bowlers
 from creasekit.operators.teams import team_head_to_head, toss_win_conversion
 
 
@@ -28,17 +29,37 @@ def to_matrix(long: DataFrame, row: str, column: str, value: str, columns: list
     return wide.orderBy(row)
 
 
+def head_to_head_grid(m: DataFrame) -> DataFrame:
+    """Matches and win percentage of every side against every side.
+
+    Both are NULL for a side with itself and for sides that never met. The
+    side names are gathered once (a scalar subquery) and listed per side.
+    """
+    sides = m.select(F.explode(F.array("team1", "team2")).alias("team_a")).where("team_a IS NOT NULL").distinct()
+    names = sides.agg(F.collect_list("team_a")).scalar()
+    met = team_head_to_head(m).select("team_a", "team_b", "matches", F.col("team_a_win_pct").alias("win_pct"))
+    return sides.select("team_a", F.explode(names).alias("team_b")).join(met, ["team_a", "team_b"], "left")
+
+
 def head_to_head_matrix(m: DataFrame, fill=None) -> DataFrame:
-    """Win percentage of each side (rows) against each other side (columns).
+    """The win percentages of ``head_to_head_grid`` side by side: a row per side, a column per opponent.
 
-    Cells for a side against itself, or for sides that never met, are NULL
-    (or ``fill``, as on a dashboard that shows them as 0).
+    Empty cells are NULL (or ``fill``, as on a dashboard that shows them as 0).
     """
-    long = team_head_to_head(m)
-    teams = sorted({r[0] for r in long.select("team_a").distinct().collect()}
-                   | {r[0] for r in long.select("team_b").distinct().collect()})
-    grid = to_matrix(long, "team_a", "team_b", "team_a_win_pct", teams, fill)
-    return grid.withColumnRenamed("team_a", "team")
+    return to_matrix(head_to_head_grid(m), "team_a", "team_b", "win_pct", fill=fill).withColumnRenamed("team_a", "team")
+
+
+def strike_rate_grid(d: DataFrame, top: int = 10) -> DataFrame:
+    """Strike rate of each top run scorer against each top wicket-taker, NULL where they never met."""
+    bowlers = top_bowlers(d, top).agg(F.collect_list("bowler")).scalar()
+    cells = top_batters(d, top).select("batsman", F.explode(bowlers).alias("bowler"))
+    rates = matchup_strike_rates(d, top).select("batsman", "bowler", "strike_rate")
+    return cells.join(rates, ["batsman", "bowler"], "left")
+
+
+def strike_rate_matrix(d: DataFrame, top: int = 10) -> DataFrame:
+    """``strike_rate_grid`` side by side: a row per batter, a column per bowler."""
+    return to_matrix(strike_rate_grid(d, top), "batsman", "bowler", "strike_rate")
 
 
 def toss_conversion_matrix(m: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creasekit.operators import batting, bowling, rivalry, teams
+from creasekit.operators import batting, bowling, fielding, matrices, results, rivalry, teams
 from creasekit.sources import cleaning
+from creasekit.sources.corrections import latest_versions
 from creasekit.sources.tables import Tables, read_parquet_table, raw_inputs, tables_from_folder
 
 
@@ -39,6 +40,12 @@ def enriched_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _t(spark, data_dir).deliveries
 
 
+def merged_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean ball table with one row per delivery: its latest version."""
+    raw = raw_inputs(spark, data_dir)
+    return cleaning.clean_deliveries(latest_versions(raw.balls), raw.aliases)
+
+
 # Batting ----------------------------------------------------------------
 
 def season_top_scorer(spark, data_dir):
@@ -181,6 +188,16 @@ def compare_players_careers(spark, data_dir):
     return stacked_careers(d, list(_two_leading_batters(d) or ()))
 
 
+def matchup_strike_rate_grid(spark, data_dir):
+    """Strike rates of the top run scorers against the top wicket-takers, every pair listed."""
+    return matrices.strike_rate_grid(_t(spark, data_dir).deliveries)
+
+
+def fielding_summary(spark, data_dir):
+    """Catches, stumpings and run-outs of every fielder."""
+    return fielding.fielding_summary(merged_deliveries(spark, data_dir))
+
+
 def top_partnerships(spark, data_dir):
     """Most productive pairs by runs off the bat while together (unordered pair)."""
     return batting.top_partnerships(_t(spark, data_dir).deliveries)
@@ -208,6 +225,11 @@ def death_specialists(spark, data_dir):
     return bowling.death_specialists(_t(spark, data_dir).deliveries)
 
 
+def death_bowling_chart(spark, data_dir):
+    """Economy in the last five overs against wickets of any kind, the ten best marked."""
+    return bowling.death_bowling_chart(_t(spark, data_dir).deliveries)
+
+
 def bowling_vs_hand(spark, data_dir):
     """Economy and credited wickets against left- and right-handed batters."""
     return bowling.bowling_vs_hand(_t(spark, data_dir).deliveries)
@@ -359,6 +381,37 @@ def team_head_to_head(spark, data_dir):
     return teams.team_head_to_head(_t(spark, data_dir).matches)
 
 
+def team_head_to_head_matrix(spark, data_dir):
+    """Win percentage of every side against every side, empty where they never met."""
+    return matrices.head_to_head_grid(_t(spark, data_dir).matches)
+
+
+def season_points_table(spark, data_dir):
+    """League table of every season, with points, net run rate and position."""
+    return results.season_points_table(_t(spark, data_dir).matches, merged_deliveries(spark, data_dir))
+
+
+def fixture_preview(spark, data_dir):
+    """Every upcoming fixture with past meetings, recent form and the ground's scoring."""
+    t = _t(spark, data_dir)
+    fixtures = cleaning.standardize_teams(
+        read_parquet_table(spark, data_dir, "upcoming_fixtures"), ("team_a", "team_b"),
+        read_parquet_table(spark, data_dir, "team_aliases"))
+    return results.fixture_preview(fixtures, t.matches, t.deliveries)
+
+
+def reconcile_match_results(spark, data_dir, output_path: str | None = None):
+    """Audit of every sheet against the balls; matches that fail it are also stored in a quarantine table."""
+    from creasekit.session import run_folder
+
+    root = output_path or run_folder(spark, "audit")
+    audit = results.reconcile_match_results(clean_matches(spark, data_dir), merged_deliveries(spark, data_dir))
+    audit.write.mode("overwrite").parquet(f"{root}/audit")
+    stored = spark.read.parquet(f"{root}/audit")
+    stored.where("status IN ('no sheet', 'no balls', 'disagrees')").write.mode("overwrite").parquet(f"{root}/quarantine")
+    return stored
+
+
 def clutch_performance(spark, data_dir):
     """How chasing sides fare in overs 16+ with a required rate above ten (rates 0-1)."""
     t = _t(spark, data_dir)
