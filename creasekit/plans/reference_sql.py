@@ -716,8 +716,88 @@ UNION ALL SELECT 'matches', 'nulls:' || col, CAST(n AS VARCHAR) FROM mt
 UNION ALL SELECT 'deliveries', 'nulls:' || col, CAST(n AS VARCHAR) FROM dt"""
 
 
+# The latest version of each delivery, cleaned.
+_LATEST = _MERGED + f""",
+v AS (SELECT match_id, coalesce(inning, 0) AS inning, {_team('t', 'batting_team')} AS batting_team,
+        coalesce(total_runs, 0) AS total_runs, coalesce(wide_runs, 0) AS wide_runs, coalesce(noball_runs, 0) AS noball_runs,
+        is_wicket, dismissal_kind, {_player('fielder')} AS fielder, {_player('bowler')} AS bowler
+      FROM mg LEFT JOIN alias_map t ON t.k = lower({_sq('batting_team')}))"""
+
+_QUERIES_RESULTS = {
+    "fielding_summary": f"""{_LATEST},
+c AS (SELECT match_id, lower(trim(dismissal_kind)) AS kind,
+        CASE WHEN lower(trim(dismissal_kind)) = 'caught and bowled' THEN bowler ELSE fielder END AS who
+      FROM v WHERE is_wicket = 1)
+SELECT who, count(DISTINCT match_id), count(*) FILTER (WHERE kind IN ('caught', 'caught and bowled')),
+  count(*) FILTER (WHERE kind = 'stumped'), count(*) FILTER (WHERE kind = 'run out'), count(*)
+FROM c WHERE who IS NOT NULL AND kind IN ('caught', 'caught and bowled', 'stumped', 'run out') GROUP BY who""",
+    "season_points_table": f"""{_LATEST},
+l AS (SELECT * FROM matches WHERE season IS NOT NULL AND team1 <> team2
+      AND (match_type IS NULL OR lower(trim(match_type)) = 'league')),
+r AS (SELECT season, match_id, winner, team1 AS team, team2 AS other FROM l
+      UNION ALL SELECT season, match_id, winner, team2, team1 FROM l),
+i AS (SELECT match_id, inning, batting_team, sum(total_runs) AS runs,
+        CASE WHEN count(*) FILTER (WHERE is_wicket = 1) >= 10 THEN 20.0 ELSE count(*) FILTER (WHERE {_LEGAL}) / 6.0 END AS overs
+      FROM v WHERE inning IN (1, 2) GROUP BY ALL),
+scored AS (SELECT season, team, sum(runs) AS runs, sum(overs) AS overs
+           FROM r JOIN i ON i.match_id = r.match_id AND batting_team = team WHERE winner <> 'No Result' GROUP BY ALL),
+conceded AS (SELECT season, team, sum(runs) AS runs, sum(overs) AS overs
+             FROM r JOIN i ON i.match_id = r.match_id AND batting_team = other WHERE winner <> 'No Result' GROUP BY ALL),
+t AS (SELECT season, team, count(*) AS n, count(*) FILTER (WHERE winner = team) AS won,
+        count(*) FILTER (WHERE winner = 'No Result') AS none FROM r GROUP BY ALL),
+u AS (SELECT season, team, n, won, n - won - none AS lost, none, 2 * won + none AS points,
+        s.runs / nullif(s.overs, 0) - c.runs / nullif(c.overs, 0) AS nrr
+      FROM t LEFT JOIN scored s USING (season, team) LEFT JOIN conceded c USING (season, team))
+SELECT *, row_number() OVER (PARTITION BY season ORDER BY points DESC, round(nrr, 9) DESC NULLS LAST, team) FROM u""",
+    "reconcile_match_results": f"""{_LATEST},
+b AS (SELECT match_id, sum(total_runs) FILTER (WHERE inning = 1) AS f, sum(total_runs) FILTER (WHERE inning = 2) AS s,
+        CASE WHEN count(*) FILTER (WHERE inning = 2) > 0 THEN count(*) FILTER (
+          WHERE inning = 2 AND is_wicket = 1 AND lower(dismissal_kind) IS DISTINCT FROM 'retired hurt') END AS w,
+        list(batting_team) FILTER (WHERE inning = 1) AS t1, list(batting_team) FILTER (WHERE inning = 2) AS t2
+      FROM v GROUP BY match_id),
+x AS (SELECT coalesce(m.match_id, b.match_id) AS id, m.match_id IS NULL AS lone, lower(trim(result)) AS result,
+        result_margin AS margin, winner, b.* EXCLUDE (match_id) FROM matches m FULL JOIN b ON m.match_id = b.match_id)
+SELECT id, f, s, w, CASE WHEN lone THEN 'no sheet' WHEN result = 'no result' THEN 'no result'
+  WHEN f IS NULL OR s IS NULL THEN 'no balls'
+  WHEN result = 'runs' AND f > s AND margin = f - s AND list_contains(t1, winner) THEN 'agrees'
+  WHEN result = 'wickets' AND s > f AND margin = 10 - w AND list_contains(t2, winner) THEN 'agrees'
+  WHEN result = 'tie' AND f = s THEN 'agrees' ELSE 'disagrees' END FROM x""",
+    "fixture_preview": f"""
+f AS (SELECT fixture_id, u.venue, {_team('a1', 'u.team_a')} AS a, {_team('a2', 'u.team_b')} AS b FROM upcoming_fixtures u
+      LEFT JOIN alias_map a1 ON a1.k = lower({_sq('u.team_a')}) LEFT JOIN alias_map a2 ON a2.k = lower({_sq('u.team_b')})),
+r AS (SELECT match_id, date, winner, unnest([team1, team2]) AS team FROM matches),
+form AS (SELECT team, 100.0 * count(*) FILTER (WHERE winner = team) / count(*) AS pct FROM (
+  SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY team ORDER BY date DESC NULLS FIRST, match_id DESC) <= 5) GROUP BY team),
+firsts AS (SELECT match_id, sum(total_runs) AS runs FROM deliveries WHERE inning = 1 GROUP BY match_id),
+g AS (SELECT venue, count(*) AS n, avg(runs) AS mean FROM matches LEFT JOIN firsts USING (match_id) GROUP BY venue),
+met AS (SELECT fixture_id, count(*) AS n, count(*) FILTER (WHERE winner = a) AS wa, count(*) FILTER (WHERE winner = b) AS wb
+        FROM f JOIN matches ON (team1 = a AND team2 = b) OR (team1 = b AND team2 = a) GROUP BY fixture_id)
+SELECT f.fixture_id, a, b, coalesce(met.n, 0), coalesce(wa, 0), coalesce(wb, 0), fa.pct, fb.pct, coalesce(g.n, 0), g.mean
+FROM f LEFT JOIN met USING (fixture_id) LEFT JOIN form fa ON fa.team = a LEFT JOIN form fb ON fb.team = b
+LEFT JOIN g ON g.venue = f.venue""",
+    "team_head_to_head_matrix": """
+s AS (SELECT DISTINCT unnest([team1, team2]) AS side FROM matches),
+n AS (SELECT side FROM s WHERE side IS NOT NULL)
+SELECT a.side, b.side, nullif(count(match_id), 0),
+  CASE WHEN count(match_id) > 0 THEN 100.0 * count(*) FILTER (WHERE winner = a.side) / count(match_id) END
+FROM n a CROSS JOIN n b LEFT JOIN matches ON a.side <> b.side
+  AND ((team1 = a.side AND team2 = b.side) OR (team1 = b.side AND team2 = a.side)) GROUP BY a.side, b.side""",
+    "matchup_strike_rate_grid": f"""
+tb AS (SELECT batsman FROM d GROUP BY batsman ORDER BY sum(batsman_runs) DESC, batsman LIMIT 10),
+tw AS (SELECT bowler FROM d GROUP BY bowler ORDER BY count(*) FILTER (WHERE {_CREDITED}) DESC, bowler LIMIT 10)
+SELECT tb.batsman, tw.bowler, 100.0 * sum(batsman_runs) / nullif(count(*) FILTER (WHERE {_FACED}), 0)
+FROM tb CROSS JOIN tw LEFT JOIN d ON d.batsman = tb.batsman AND d.bowler = tw.bowler GROUP BY ALL""",
+    "death_bowling_chart": f"""
+b AS (SELECT bowler, count(*) FILTER (WHERE {_LEGAL}) AS balls, sum({_CONCEDED}) AS runs,
+        count(*) FILTER (WHERE is_wicket = 1) AS w, count(*) FILTER (WHERE total_runs = 0) AS dots
+      FROM d WHERE "over" BETWEEN 16 AND 20 GROUP BY bowler HAVING balls >= 120)
+SELECT bowler, balls / 6.0, 6.0 * runs / balls, w, 100.0 * dots / balls,
+  row_number() OVER (ORDER BY 6.0 * runs / balls, w DESC, bowler) <= 10 FROM b""",
+}
+
+
 def reference_queries() -> dict[str, str]:
     """Report name to DuckDB SQL over the raw tables."""
-    merged = {**_QUERIES, **_QUERIES_MORE}
+    merged = {**_QUERIES, **_QUERIES_MORE, **_QUERIES_RESULTS}
     return {name: _with(body) if name != "clean_matches" else _with("x AS (SELECT 1)\n" + body)
             for name, body in merged.items()}

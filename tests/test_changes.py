@@ -9,11 +9,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from creasekit.operators import batting, models
+from creasekit.operators import batting, bowling, models
 from creasekit.operators.compare import compare_players
 from creasekit.plans import catalog, jobs
 from creasekit.sources.corrections import BallStore
-from creasekit.sources.tables import Tables, read_tables, tables_from_folder, write_tables
+from creasekit.sources.tables import Tables, read_raw_csv, read_tables, tables_from_folder, write_tables
+from tests.builders import balls as made_balls
 
 
 def test_reports_see_balls_added_later(spark, sf0001):
@@ -77,3 +78,28 @@ def test_exports_are_plain_csv(spark, sf0001):
     catalog.export_csv(odd, out)
     rows = [r for f in glob.glob(f"{out}/*.csv") for r in csv.DictReader(open(f, encoding="utf-8"))]
     assert len(rows) == 3 and all(r["said"] == 'say "hi", or\tnot' and r["none"] == "" for r in rows)
+
+
+def test_ball_store_spreads_a_bucket_over_tasks(spark, sf0001):
+    """Merging and compacting keep one row per delivery, also with one bucket for everything."""
+    feed = spark.read.parquet(f"{sf0001}/ball_by_ball.parquet")
+    store = BallStore(spark, os.path.join(tempfile.mkdtemp(prefix="store-"), "balls"), buckets=1)
+    keys = feed.select("match_id", "inning", "over", "ball").distinct().count()
+    assert store.merge(feed).count() == keys
+    assert store.compact().count() == keys
+
+
+def test_chart_marks_the_most_economical_bowlers(spark):
+    rows = [{"over": 18, "ball": i, "bowler": name, "runs": runs} for name, runs in (("A", 1), ("B", 2), ("C", 0))
+            for i in range(1, 7)]
+    chart = bowling.death_bowling_chart(made_balls(spark, rows), min_overs=1, marks=2).collect()
+    assert {r["bowler"]: (r["economy"], r["marked"]) for r in chart} == {
+        "A": (6.0, True), "B": (12.0, False), "C": (0.0, True)}
+
+
+def test_csv_cells_keep_quotes_breaks_and_spaces(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "cells.csv")
+    with open(path, "w", encoding="utf-8", newline="") as out:
+        out.write('id,note\n1,"two\nlines, ""quoted"""\n2, NA \n3,NA\n4,"#N/A N/A"\n')
+    assert [r["note"] for r in read_raw_csv(spark, path).orderBy("id").collect()] == [
+        'two\nlines, "quoted"', " NA ", None, None]
