@@ -95,3 +95,17 @@ def test_license_notices_survive_small_changes(documents, prose):
     assert {i: [x.license for x in n] for i, n in found.items()} == {
         1: ["MIT"], 2: ["MIT"], 3: ["MIT"], 4: [], 5: [], 6: [], 7: [], 8: ["CC-BY-NC-4.0", "Apache-2.0"]}
     assert (found[1][0].start, found[1][0].end, found[1][0].coverage) == (50, 55, 1.0) and found[2][0].coverage < 1
+
+
+def test_licenses_that_differ_in_a_word_are_told_apart(documents, prose):
+    templates = licenses.TEMPLATES
+    texts = {
+        "All-Rights-Reserved": "All rights reserved.", "CC-BY-4.0": "Licensed under CC BY 4.0", "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
+        "GPL-2.0": "licensed under the GNU General Public License, version 2", "ISC": "Released under the ISC License",
+        "BSD-2-Clause": templates["BSD-2-Clause"][-1], "BSD-3-Clause": templates["BSD-3-Clause"][-1], "BSD": templates["BSD"][1],
+        "GPL-3.0": templates["GPL-3.0"][-1], "LGPL-2.1": templates["LGPL-2.1"][-1], "Apache-2.0": templates["Apache-2.0"][-1],
+    }
+    rows = documents({i: f"{prose(20)}\n{text}\n{prose(20)}" for i, text in enumerate(texts.values())})
+    found = {r.doc_id: r.n for r in rows.select("doc_id", licenses.license_notices(F.col("text")).alias("n")).collect()}
+    assert {name: [x.license for x in found[i]] for i, name in enumerate(texts)} == {name: [name] for name in texts}
+    assert all(n[0].start == 20 and n[0].coverage == 1 for n in found.values())
