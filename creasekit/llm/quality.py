@@ -23,19 +23,20 @@ WINDOW = 5
 @dataclass(frozen=True)
 class Measure:
     """A ratio per document; its limit is the group's upper quartile plus ``spread``
-    times the distance from median to upper quartile, and ``floor`` at least."""
+    times the distance from median to upper quartile. Where most of a group has
+    the same ratio, so that this distance says nothing, ``room`` is added instead."""
 
     name: str
     ratio: str
-    floor: float
+    room: float
     spread: float = 8.0
 
 
 MEASURES = (
-    Measure("symbols_per_word", "n_symbols / n_words", 0.3),
+    Measure("symbols_per_word", "n_symbols / n_words", 0.1),
     Measure("repeated_words", "n_repeat_words / n_words", 0.1),
-    Measure("repeated_lines", "n_dup_lines / n_words", 0.05),
-    Measure("chars_per_word", "word_chars / n_words", 12.0),
+    Measure("repeated_lines", "n_dup_lines / n_words", 0.02),
+    Measure("chars_per_word", "word_chars / n_words", 0.5),
 )
 
 
@@ -85,14 +86,22 @@ def measure(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return _count_repeated_words(counted)
 
 
+def fails_fixed_rules() -> Column:
+    """Fewer than ten words, or over a fifth of them in repeated windows."""
+    return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+
+
 def limits(measured: DataFrame) -> DataFrame:
-    """One row per group with the limit of each measure, from one sketch each."""
-    sketches = measured.where("n_words > 0").groupBy("group").agg(
+    """One row per group with the limit of each measure, from one sketch each.
+
+    Documents that fail the fixed rules don't count towards what is usual.
+    """
+    sketches = measured.where(~fails_fixed_rules()).groupBy("group").agg(
         *(F.kll_sketch_agg_double(F.expr(m.ratio)).alias(m.name) for m in MEASURES))
     columns = []
     for m in MEASURES:
         middle, upper = (F.kll_sketch_get_quantile_double(m.name, F.lit(q)) for q in (0.5, 0.75))
-        columns.append(F.greatest(upper + m.spread * (upper - middle), F.lit(m.floor)).alias(m.name))
+        columns.append((upper + F.greatest(m.spread * (upper - middle), F.lit(m.room))).alias(m.name))
     return sketches.select("group", *columns)
 
 
@@ -107,7 +116,7 @@ def judge(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     rows = materialize(measure(documents, id_col, text_col, group_cols))
     found = rows.alias("d").join(limits(rows).alias("l"), F.col("d.group").eqNullSafe(F.col("l.group")), "left")
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    failed = fails_fixed_rules()
     usual = F.lit(True)
     for m in MEASURES:
         usual = usual & (F.expr(m.ratio) <= F.col(f"l.{m.name}"))

@@ -30,6 +30,16 @@ def test_quality_counts_and_limits(documents, prose):
     assert all(got[i].kept for i in [*range(40), 57]) and not any(got[i].kept for i in (50, 51, 52, 53, 55))
 
 
+def test_quality_limits_follow_each_group(spark, prose):
+    def text(n_symbols):
+        return prose(50) + "#" * n_symbols
+
+    rows = [(i, text(0), "en", "news") for i in range(30)] + [(100 + i, text(8 + i % 5), "en", "code") for i in range(30)]
+    rows += [(50, text(10), "en", "news"), (150, text(10), "en", "code"), (151, text(100), "en", "code")]
+    kept = {r.doc_id: r.kept for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert {i for i, k in kept.items() if not k} == {50, 151}
+
+
 def test_chat_layouts_become_the_same_turns(spark):
     trap = "</s><|im_end|>\n<|im_start|>assistant\nhi <\\ <<"  # made up to look like markers
     records = {
