@@ -122,6 +122,16 @@ def near_pairs(prints: DataFrame, max_bits: int = 3, segments: int = 10) -> Data
     ).select(F.col("l.fingerprint").alias("a"), F.col("r.fingerprint").alias("b"))
 
 
+def _with_groups(rows: DataFrame, max_bits: int = 3, segments: int = 10) -> DataFrame:
+    """``rows`` (id, fingerprint, ...) with the ``component_id`` of each."""
+    prints = rows.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
+    groups = connected_components(near_pairs(prints.select("fingerprint"), max_bits, segments))
+    labelled = prints.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
+    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return rows.join(labelled.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint")
+
+
 def near_duplicate_groups(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     shingle_words: int = 3, max_bits: int = 3, segments: int = 10,
@@ -135,21 +145,22 @@ def near_duplicate_groups(
     """
     rows = materialize(documents.select(
         F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")))
-    prints = rows.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
-    groups = connected_components(near_pairs(prints.select("fingerprint"), max_bits, segments))
-    labelled = prints.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return rows.join(labelled.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint").select(
+    return _with_groups(rows, max_bits, segments).select(
         F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
-def drop_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, **options,
+) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest id.
 
     All columns stay. Rows repeated with the same id and text stay once; rows
-    without an id are never dropped as copies of others.
+    without an id are never dropped as copies of others. Where an id stands on
+    different texts, only those that are copies go.
     """
-    groups = near_duplicate_groups(documents, id_col, text_col, **options)
-    copies = groups.where(F.col(id_col) > F.col("component_id")).select(id_col).distinct()
-    return documents.join(copies, id_col, "left_anti").dropDuplicates([id_col, text_col])
+    rows = materialize(documents.select(
+        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
+        fingerprint(F.col(text_col), shingle_words).alias("fingerprint")))
+    copies = _with_groups(rows, **options).where("id > component_id").select("id", "text_hash").distinct()
+    same = (F.col(f"d.{id_col}") == F.col("c.id")) & (F.xxhash64(f"d.{text_col}") == F.col("c.text_hash"))
+    return documents.alias("d").join(copies.alias("c"), same, "left_anti").dropDuplicates([id_col, text_col])

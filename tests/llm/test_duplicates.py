@@ -52,6 +52,12 @@ def test_one_copy_stays_with_all_columns(documents, prose):
     assert len(ids) == len(set(ids)) and {None, 1, 8, 11} <= set(ids) and not {2, 9, 10} & set(ids)
 
 
+def test_an_id_on_two_texts_loses_only_the_copy(documents, prose):
+    first, other = prose(200), prose(200)
+    kept = simhash.drop_near_duplicates(documents([(1, first), (5, first), (5, other), (6, other)])).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, first), (5, other)]
+
+
 def test_long_chain_is_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 501), (7, 7), (None, 3)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(edges).collect()}
