@@ -55,33 +55,45 @@ def directory(rows: DataFrame, max_bytes: int) -> DataFrame:
         above = depth
 
 
-def assign_shards(documents: DataFrame, max_bytes: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The shard of each document: (id, bytes, depth, shard).
+def _hash(id_col: str, text_col: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(id_col, text_col), 64 - HASH_BITS)
 
-    ``shard`` is the prefix as a text of ``depth`` bits, empty if everything
-    fits into one shard. A shard exceeds ``max_bytes`` only if it holds a
-    single larger text, or rows repeated with the same id and text. NULL texts
-    have no bytes.
-    """
-    key = F.expr(f"shiftrightunsigned(xxhash64(id, text), {64 - HASH_BITS})")
-    rows = materialize(
-        documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .select("id", key.alias("h"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes")))
+
+def _with_shards(hashed: DataFrame, rows: DataFrame, max_bytes: int) -> DataFrame:
+    """``hashed``, which has the hash bits in ``h``, with the ``depth`` and ``shard`` that ``rows`` (h, bytes) lead to."""
     shards = materialize(directory(rows.select("h", "bytes"), max_bytes).select("depth", "prefix"))
     depths = [r.depth for r in shards.select("depth").distinct().orderBy("depth").collect()]
     if not depths:
-        return rows.select(F.col("id").alias(id_col), "bytes", F.lit(0).alias("depth"), F.lit("").alias("shard"))
+        return hashed.withColumns({"depth": F.lit(0), "shard": F.lit("")})
     candidates = F.array(*(F.struct(F.lit(d).alias("depth"), _prefix(d).alias("prefix")) for d in depths))
     cell = max(depths)
     # Each shard covers a range of cells of the deepest level; a document's cell names its shard.
     cells = rows.select(_prefix(cell).alias("cell"), "h").groupBy("cell").agg(F.min("h").alias("h"))
     owner = cells.select("cell", F.explode(candidates).alias("c")).select("cell", "c.*").join(shards, ["depth", "prefix"])
     name = F.when(F.col("depth") == 0, "").otherwise(F.expr("lpad(conv(cast(prefix AS string), 10, 2), depth, '0')"))
-    return rows.withColumn("cell", _prefix(cell)).join(owner, "cell").select(
-        F.col("id").alias(id_col), "bytes", "depth", name.alias("shard"))
+    return hashed.withColumn("cell", _prefix(cell)).join(owner.select("cell", "depth", name.alias("shard")), "cell")
+
+
+def _sizes(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Id, hash bits and bytes of each document."""
+    size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
+    return materialize(documents.select(F.col(id_col).alias("id"), _hash(id_col, text_col).alias("h"), size.alias("bytes")))
+
+
+def assign_shards(documents: DataFrame, max_bytes: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The shard of each document: (id, bytes, depth, shard).
+
+    ``shard`` is the prefix as a text of ``depth`` bits, empty if everything
+    fits into one shard. A shard exceeds ``max_bytes`` only if it holds a
+    single larger text, or rows repeated with the same id and text. NULL texts
+    have no bytes.
+    """
+    rows = _sizes(documents, id_col, text_col)
+    return _with_shards(rows, rows, max_bytes).select(F.col("id").alias(id_col), "bytes", "depth", "shard")
 
 
 def write_shards(documents: DataFrame, path: str, max_bytes: int, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Write ``documents`` as Parquet with one folder per shard."""
-    shards = assign_shards(documents, max_bytes, id_col, text_col).select(id_col, "shard").distinct()
-    documents.join(shards, id_col).repartition("shard").write.partitionBy("shard").parquet(path)
+    hashed = documents.select(F.struct("*").alias("document"), _hash(id_col, text_col).alias("h"))
+    placed = _with_shards(hashed, _sizes(documents, id_col, text_col), max_bytes).select("document.*", "shard")
+    placed.repartition("shard").write.partitionBy("shard").parquet(path)

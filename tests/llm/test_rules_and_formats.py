@@ -96,6 +96,14 @@ def test_shards_fit_and_split_only_where_needed(documents, prose):
     assert sharding.assign_shards(documents({}), limit).count() == 0
 
 
+def test_written_shards_hold_every_row_once(spark, documents, prose, tmp_path):
+    rows = [(i % 50 if i % 7 else None, prose(20)) for i in range(200)] + [(None, None), (3, None)]
+    sharding.write_shards(documents(rows), str(tmp_path / "shards"), 3000)
+    back = spark.read.parquet(str(tmp_path / "shards"))
+    assert Counter((r.doc_id, r.text) for r in back.collect()) == Counter(rows)
+    assert back.select("shard").distinct().count() > 4
+
+
 def test_license_notices_survive_small_changes(documents, prose):
     mit = licenses.TEMPLATES["MIT"][1]
     texts = {1: prose(50) + "\nReleased under the MIT License.\n" + prose(5), 2: prose(9) + " " + mit.replace("free of charge", "free"),
