@@ -127,7 +127,7 @@ def align(template: list[bytes], words: list[bytes], offset: int, band: int = BA
                 count, first, _ = before.get(j - 1, (0, 0, 0))
                 best = max(best, (count + 1, first if count else j, j + 1), key=lambda b: b[0])
             row[j] = best
-        before = row
+        before = row or before  # past the end of the text, what was found stays
     return max(before.values(), default=(0, 0, 0))
 
 

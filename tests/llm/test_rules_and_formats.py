@@ -127,3 +127,9 @@ def test_licenses_that_differ_in_a_word_are_told_apart(documents, prose):
     found = {r.doc_id: r.n for r in rows.select("doc_id", licenses.license_notices(F.col("text")).alias("n")).collect()}
     assert {name: [x.license for x in found[i]] for i, name in enumerate(texts)} == {name: [name] for name in texts}
     assert all(n[0].start == 20 and n[0].coverage == 1 for n in found.values())
+
+
+def test_a_notice_cut_off_by_the_end_of_the_text_is_found():
+    index = licenses.template_index({"MIT": licenses.TEMPLATES["MIT"][1:2]}, {})
+    cut = " ".join(licenses.TEMPLATES["MIT"][1].split()[:-5])
+    assert [(f["license"], f["end"]) for f in index.scan(cut.encode(), 0.8)] == [("MIT", 24)]
