@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creasekit.llm import (
-    byte_bpe, decontamination, licenses, quality, sharding, simhash, substrings, toxicity,
+    byte_bpe, decontamination, licenses, quality, sharding, simhash, substrings, toxicity, whitening,
 )
 from creasekit.sources.tables import read_parquet_table
 
@@ -96,3 +96,18 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str, max_bytes: int = 64 << 20) -> DataFrame:
     """The output shard of every document, at most 64 MiB of text each."""
     return sharding.assign_shards(read_parquet_table(spark, folder, "documents"), max_bytes)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 8) -> DataFrame:
+    """Coordinates of every embedding on the leading components, scaled to unit variance."""
+    embeddings = read_parquet_table(spark, folder, "embeddings")
+    fit = whitening.fit_whitening(embeddings, components)
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if fit is None or not len(fit.variances):
+        return spark.createDataFrame([], columns)
+    found = embeddings.select("vec_id", whitening.whiten(F.col("embedding"), fit).alias("w")).where("w is not null")
+    error = whitening.identity_error(found.select("w.whitened"), len(fit.variances))
+    shares = F.array(*(F.lit(float(v / fit.trace)) for v in fit.variances))
+    return found.select("vec_id", "w.deviation", F.posexplode("w.whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
+        shares[F.col("at")].alias("explained"), F.lit(error).alias("identity_error"))
