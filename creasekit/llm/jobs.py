@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creasekit.llm import (
-    byte_bpe, decontamination, licenses, quality, sharding, simhash, substrings, toxicity, whitening,
+    byte_bpe, collocations, decontamination, licenses, quality, sharding, simhash, substrings, toxicity, whitening,
 )
 from creasekit.sources.tables import read_parquet_table
 
@@ -111,3 +111,9 @@ def whitened_embeddings(spark: SparkSession, folder: str, components: int = 8) -
     return found.select("vec_id", "w.deviation", F.posexplode("w.whitened").alias("at", "whitened")).select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
         shares[F.col("at")].alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def phrase_ranking(spark: SparkSession, folder: str, limit: int = 2000) -> DataFrame:
+    """The strongest phrases of every language."""
+    scored = collocations.phrase_scores(read_parquet_table(spark, folder, "documents"))
+    return collocations.top_phrases(scored, limit).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
