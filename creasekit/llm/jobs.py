@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creasekit.llm import (
-    byte_bpe, collocations, decontamination, licenses, quality, sharding, simhash, substrings, toxicity, whitening,
+    byte_bpe, collocations, decontamination, licenses, neighbours, quality, sharding, simhash, substrings, toxicity,
+    whitening,
 )
 from creasekit.sources.tables import read_parquet_table
 
@@ -117,3 +118,10 @@ def phrase_ranking(spark: SparkSession, folder: str, limit: int = 2000) -> DataF
     """The strongest phrases of every language."""
     scored = collocations.phrase_scores(read_parquet_table(spark, folder, "documents"))
     return collocations.top_phrases(scored, limit).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str, every: int = 50, count: int = 5) -> DataFrame:
+    """The nearest other embeddings of each embedding whose id is divisible by ``every``."""
+    embeddings = read_parquet_table(spark, folder, "embeddings")
+    found = neighbours.nearest_neighbours(embeddings, F.col("vec_id") % every == 0, count)
+    return found.select(F.col("query_id").cast("long"), "rank", F.col("id").cast("long").alias("vec_id"), "score")
