@@ -15,16 +15,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creasekit.llm.storage import materialize
+from creasekit.llm.storage import materialize, store_round
 
-CHUNK_WORDS = 1 << 20
+CHUNK_WORDS = 1 << 21
 RANGE_PHRASES = 1 << 20
 BUCKET_BITS = 10
 NO_LANGUAGE = "und"
 BREAK, BLANK = 0, 1
+MANY = 255
 _SEPARATORS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")
 _MIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)
 
@@ -40,7 +42,8 @@ class _WordList(dict):
 class _Chunk:
     """Texts in numbers, with one word list per language."""
 
-    def __init__(self):
+    def __init__(self, number: int):
+        self.number = number
         self.lists: dict[str, _WordList] = {}
         self.texts: dict[str, list[np.ndarray]] = {}
         self.size = 0
@@ -59,22 +62,23 @@ class _Chunk:
             coded = np.concatenate(self.texts[lang])
             counts = np.bincount(coded, minlength=len(words))[BLANK + 1:]
             yield pa.RecordBatch.from_arrays([
-                pa.array([lang]), pa.array([list(words)[BLANK + 1:]], pa.list_(pa.binary())),
-                pa.array([counts], pa.list_(pa.int64())), pa.array([coded.tobytes()], pa.binary()),
-            ], ["lang", "words", "counts", "coded"])
+                pa.array([f"{self.number}/{lang}"]), pa.array([lang]),
+                pa.array([list(words)[BLANK + 1:]], pa.list_(pa.binary())), pa.array([counts], pa.list_(pa.int64())),
+                pa.array([len(words).bit_length()], pa.int32()), pa.array([_narrow(coded, len(words).bit_length())], pa.binary()),
+            ], ["chunk", "lang", "words", "counts", "width", "coded"])
 
 
 def _read_chunks(chunk_words: int):
-    """Rows (lang, words, counts, coded), a new chunk after every ``chunk_words`` words."""
+    """A new chunk after every ``chunk_words`` words, in a row for each of its languages."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = _Chunk()
+        chunk = _Chunk(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 chunk.add(lang, text.as_buffer().to_pybytes())
                 if chunk.size >= chunk_words:
                     yield from chunk.rows()
-                    chunk = _Chunk()
+                    chunk = _Chunk(chunk.number + 1)
         yield from chunk.rows()
 
     return run
@@ -142,7 +146,8 @@ class QuotientFilter:
     """Exact counters of the fingerprints in one range of quotients.
 
     ``range_bits`` upper bits are common to the filter; the next bits name a
-    bucket. Only bucket sizes, remainders and counts are stored.
+    bucket. Only bucket sizes, remainders and counts are stored, a count in
+    one byte unless it is large.
     """
 
     codec: PhraseCodec
@@ -160,35 +165,36 @@ class QuotientFilter:
         for start, end in zip(cuts, np.r_[cuts[1:], len(left)].astype(int)):
             part = left[start:end]
             buckets = (part >> np.uint64(self.rest)) & np.uint64((1 << BUCKET_BITS) - 1)
-            width = int(counts[start:end].max()).bit_length()
+            sizes = np.bincount(buckets.astype(np.int64), minlength=1 << BUCKET_BITS)
+            width, n = int(sizes.max()).bit_length(), counts[start:end]
             yield {
-                "range": int(ranges[start]),
-                "sizes": np.bincount(buckets.astype(np.int64), minlength=1 << BUCKET_BITS).astype("<u4").tobytes(),
+                "range": int(ranges[start]), "size_bits": width, "sizes": _narrow(sizes, width),
                 "remainders": _narrow(part & np.uint64((1 << self.rest) - 1), self.rest)
                 + _narrow(right[start:end], self.codec.half),
-                "count_bits": width, "counts": _narrow(counts[start:end], width),
+                "counts": np.minimum(n, MANY).astype(np.uint8).tobytes(), "large_counts": _narrow(n[n >= MANY], 64),
             }
 
     def unpack(self, row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sorted fingerprints and counts of one stored filter."""
-        sizes = np.frombuffer(row["sizes"], "<u4")
-        n = int(sizes.sum())
+        sizes = _widen(row["sizes"], row["size_bits"]).astype(np.int64)
+        counts = np.frombuffer(row["counts"], np.uint8).astype(np.int64)
+        counts[counts == MANY] = _widen(row["large_counts"], 64)
+        n = len(counts)
         cut = n * -(-self.rest // 8)
         kept = _widen(row["remainders"][:cut], self.rest) if self.rest else np.zeros(n, np.uint64)
         buckets = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
         upper = np.uint64(row["range"]) << np.uint64(self.codec.half - self.range_bits)
         left = upper | buckets << np.uint64(self.rest) | kept
-        return left, _widen(row["remainders"][cut:], self.codec.half), _widen(row["counts"], row["count_bits"])
+        return left, _widen(row["remainders"][cut:], self.codec.half), counts
 
 
-FILTER_COLUMNS = "range long, sizes binary, remainders binary, count_bits int, counts binary"
-_FILTER_TYPE = pa.schema([("range", pa.int64()), ("sizes", pa.binary()), ("remainders", pa.binary()),
-                          ("count_bits", pa.int32()), ("counts", pa.binary())])
+FILTER_COLUMNS = "range long, size_bits int, sizes binary, remainders binary, counts binary, large_counts binary"
+_FILTER_TYPE = pa.schema([("range", pa.int64()), ("size_bits", pa.int32()), *(
+    (name, pa.binary()) for name in ("sizes", "remainders", "counts", "large_counts"))])
 
 
 def _phrases(coded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct runs of two and three words, as three rows of numbers, and how often each occurs."""
-    coded = coded.astype(np.int64)
     starts = np.flatnonzero((coded[:-1] > 0) & (coded[1:] > 0))
     pairs, inverse, n_pairs = np.unique(coded[starts] << 32 | coded[starts + 1], return_inverse=True, return_counts=True)
     third = np.append(coded, 0)[starts + 2]
@@ -201,12 +207,12 @@ def _phrases(coded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_phrases(filters: QuotientFilter):
-    """From rows (coded, ids): the filters of each chunk. Words without an id end a phrase."""
+    """From rows (width, coded, ids): the filters of each chunk. Words without an id end a phrase."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for coded, ids in zip(batch.column(0), batch.column(1)):
-                numbers = np.frombuffer(coded.as_buffer(), np.int32)
+            for width, coded, ids in zip(*batch.columns):
+                numbers = _widen(coded.as_buffer(), width.as_py()).astype(np.int64)
                 known = ids.values
                 lookup = np.zeros(int(numbers.max(initial=0)) + 1, np.int64)
                 lookup[known.field("at").to_numpy()] = known.field("id").to_numpy()
@@ -274,9 +280,9 @@ def phrase_scores(
     Returns (lang, phrase, a, l, r, n, score).
     """
     source = documents.select(F.coalesce(lang_col, F.lit(NO_LANGUAGE)), F.coalesce(text_col, F.lit("")).cast("binary"))
-    chunks = materialize(source.mapInArrow(
-        _read_chunks(chunk_words), "lang string, words array<binary>, counts array<long>, coded binary"))
-    chunks = chunks.withColumn("chunk", F.monotonically_increasing_id())
+    chunks = store_round(source.mapInArrow(
+        _read_chunks(chunk_words),
+        "chunk string, lang string, words array<binary>, counts array<long>, width int, coded binary"))
     listed = chunks.select("chunk", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w"))
     counted = materialize(listed.groupBy("lang", F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("n")))
 
@@ -284,8 +290,8 @@ def phrase_scores(
     placed = counted.withColumn("part", F.spark_partition_id())
     total, last_part = placed.agg(F.sum("n"), F.max("part")).first()
     row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    numbered = placed.withColumn("id", row * F.lit((last_part or 0) + 1) + F.col("part") + 1)
-    words = materialize(numbered.where(F.col("n") >= min_count))
+    frequent = placed.where(F.col("n") >= min_count)
+    words = materialize(frequent.withColumn("id", row * F.lit((last_part or 0) + 1) + F.col("part") + 1))
     largest = words.agg(F.max("id")).first()[0] or 1
     codec = PhraseCodec(largest.bit_length() + largest.bit_length() % 2)
     filters = QuotientFilter(codec, min(codec.half, (2 * (total or 0) // RANGE_PHRASES).bit_length()))
@@ -293,9 +299,9 @@ def phrase_scores(
     ids = listed.select("chunk", "lang", F.col("w.words").alias("word"), (F.col("at") + BLANK + 1).alias("at")).join(
         words.select("lang", "word", "id"), ["lang", "word"])
     ids = ids.groupBy("chunk").agg(F.collect_list(F.struct("at", "id")).alias("ids"))
-    parts = chunks.select("chunk", "coded").join(ids, "chunk").select("coded", "ids").mapInArrow(
+    parts = chunks.select("chunk", "width", "coded").join(ids, "chunk").select("width", "coded", "ids").mapInArrow(
         _count_phrases(filters), FILTER_COLUMNS)
-    phrases = materialize(parts.repartition("range").sortWithinPartitions("range").mapInArrow(
+    phrases = store_round(parts.repartition("range").sortWithinPartitions("range").mapInArrow(
         _merge_filters(filters, min_count), "w1 long, w2 long, w3 long, a long"))
     return _compare_with_parts(phrases, words, covered_percent).join(
         counted.groupBy("lang").agg(F.sum("n").alias("n")), "lang").select("lang", "phrase", "a", "l", "r", "n", "score")
