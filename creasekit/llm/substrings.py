@@ -15,13 +15,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
+from xxhash import xxh3_64_intdigest
 
 from creasekit.llm.storage import materialize
 
@@ -43,12 +43,12 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class RunHashes:
-    """Hashes of any run of words in constant time each."""
+    """Hashes of any run of words in constant time each, from 64 bits of every word."""
 
     def __init__(self, words: list[bytes]):
         size = 1 << max(12, len(words).bit_length())
         powers, self.inverses = _powers(size)
-        numbers = np.fromiter(map(crc32, words), np.uint64, len(words)) + np.uint64(1)
+        numbers = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(numbers * powers[:len(words)])])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:

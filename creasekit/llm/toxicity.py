@@ -293,13 +293,14 @@ def _calibrate(logits: np.ndarray, labels: np.ndarray, toxic_share: float) -> tu
 
 
 def train_model(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                label_col: str = "toxic", max_per_class: int = 1500, **options) -> ToxicityModel:
+                label_col: str = "toxic", max_per_class: int = 1500, **options) -> ToxicityModel | None:
     """Train on labelled documents: at most ``max_per_class`` toxic and as many clean ones.
 
     The sample is chosen by a hash of the id, so reruns and regrouped files
     give the same model. Rows without id or label are not used. The bounded
     sample is fitted in one task; only the finished model, a few megabytes,
-    comes back.
+    comes back. Without texts of both kinds there is nothing to tell apart, and
+    the result is None.
     """
     def pick(label: int) -> DataFrame:
         rows = labels.where(F.col(label_col) == label).where(F.col(id_col).isNotNull()).select(
@@ -311,15 +312,20 @@ def train_model(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted((str(r["id"]), r["label"], r["text"]) for batch in batches for r in batch.to_pylist())
+        if len({label for _, label, _ in rows}) < 2:
+            return
         model = fit([text.encode() for _, _, text in rows], [label for _, label, _ in rows], share, **options)
         yield pa.record_batch([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
 
     sample = texts.join(F.broadcast(pick(1).unionByName(pick(0))), "id")
-    return pickle.loads(sample.repartition(1).mapInArrow(train, "model binary").first().model)
+    fitted = sample.repartition(1).mapInArrow(train, "model binary").first()
+    return fitted and pickle.loads(fitted.model)
 
 
-def toxicity_score(text: Column, model: ToxicityModel) -> Column:
-    """Probability from 0 to 1 that a text is toxic; NULL counts as empty."""
+def toxicity_score(text: Column, model: ToxicityModel | None) -> Column:
+    """Probability from 0 to 1 that a text is toxic; NULL counts as empty. Without a model it is 0."""
+    if model is None:
+        return F.lit(0.0)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
@@ -332,6 +338,6 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     return score(text)
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.7) -> DataFrame:
+def drop_toxic(documents: DataFrame, model: ToxicityModel | None, text_col: str = "text", threshold: float = 0.7) -> DataFrame:
     """Documents that score below ``threshold``, with all their columns."""
     return documents.where(toxicity_score(F.col(text_col), model) < threshold)

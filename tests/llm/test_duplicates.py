@@ -91,6 +91,13 @@ def test_repeated_passages_equal_brute_force(documents, prose, monkeypatch):
         assert {r.doc_id: WORD.findall(r.text or "") for r in kept.collect()} == expected
 
 
+def test_words_with_one_checksum_stay_apart(documents, prose):
+    before, after = prose(60), prose(60)  # "plumless" and "buckeroo" have the same CRC-32
+    texts = {1: f"{before} plumless {after}", 2: f"{before} buckeroo {after}"}
+    kept = substrings.drop_repeated_passages(documents(texts)).where("doc_id = 2").first().text
+    assert WORD.findall(kept) == ["buckeroo"] == without_repeats(texts, 50)[2]
+
+
 def test_automaton_finds_longest_matches():
     automaton = substrings.SuffixAutomaton()
     for known in ("abcbc", "bcbd"):

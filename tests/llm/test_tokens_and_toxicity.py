@@ -51,6 +51,14 @@ def test_unseen_toxic_texts_are_found(spark, documents, prose):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3]
 
 
+def test_without_labels_nothing_is_toxic(spark, documents):
+    docs = documents({1: "some words", 2: None})
+    for labelled in ([], [(1, 0)], [(1, 1), (None, 0)]):
+        model = toxicity.train_model(docs, spark.createDataFrame(labelled, "doc_id long, toxic int"))
+        assert model is None
+        assert toxicity.drop_toxic(docs, model).count() == 2
+
+
 def test_gradients_match_differences():
     model = toxicity.fit([b"a b c", b"x y"], [1, 0], steps=3)
     model.weights = {k: w.astype(float) for k, w in model.weights.items()}
