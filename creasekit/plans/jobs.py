@@ -508,12 +508,21 @@ def rivalry_streak(spark, data_dir):
     return rivalry.rivalry_streak(_t(spark, data_dir).matches)
 
 
-def filter_by_season(spark, data_dir, season: str = "All"):
-    """Enriched balls of one season (``'All'`` keeps every row)."""
-    from creasekit.sources.tables import filter_by_season
+def season_tables(spark, data_dir, season: str = "All", stored: str | None = None) -> Tables:
+    """Matches and enriched balls of one season, from the tables stored in ``stored``.
 
+    Only that season's partition of the balls is read. Without ``stored`` the
+    raw inputs are cleaned and stored first.
+    """
+    from creasekit.sources.tables import filter_by_season, read_tables
+
+    return filter_by_season(read_tables(spark, stored) if stored else _stored(spark, data_dir), season)
+
+
+def filter_by_season(spark, data_dir, season: str = "All", stored: str | None = None):
+    """Enriched balls of one season (``'All'`` keeps every row); ``season_tables`` has its matches, too."""
     cols = ["match_id", "inning", "over", "ball", "batsman", "bowler", "total_runs", "season"]
-    return filter_by_season(_t(spark, data_dir), season).deliveries.select(*cols)
+    return season_tables(spark, data_dir, season, stored).deliveries.select(*cols)
 
 
 def dimension_values(spark, data_dir):
@@ -562,9 +571,9 @@ def merge_ball_corrections(spark, data_dir, store_path: str | None = None):
     return merged.select(*cols)
 
 
-def _run_board(spark, data_dir, board_fn, keys, purpose):
-    from creasekit.session import run_folder
-    from creasekit.streaming.live import feed_stream, latest_board, run_to_files
+def _feed(spark, data_dir):
+    """The ball feed in ``data_dir`` as a stream."""
+    from creasekit.streaming.live import feed_stream
 
     schema = read_parquet_table(spark, data_dir, "ball_by_ball").schema
     table = f"{data_dir.rstrip('/')}/ball_by_ball.parquet"
@@ -572,11 +581,16 @@ def _run_board(spark, data_dir, board_fn, keys, purpose):
     hpath = jvm.org.apache.hadoop.fs.Path(table)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.getFileStatus(hpath).isDirectory():
-        feed = feed_stream(spark, table, schema)  # a table stored as a folder of part files
-    else:
-        feed = feed_stream(spark, data_dir, schema, file_glob="ball_by_ball.parquet")
+        return feed_stream(spark, table, schema)  # a table stored as a folder of part files
+    return feed_stream(spark, data_dir, schema, file_glob="ball_by_ball.parquet")
+
+
+def _run_board(spark, data_dir, board_fn, keys, purpose):
+    from creasekit.session import run_folder
+    from creasekit.streaming.live import latest_board, run_to_files
+
     root = run_folder(spark, purpose)
-    run_to_files(board_fn(feed), f"{root}/board", f"{root}/checkpoint")
+    run_to_files(board_fn(_feed(spark, data_dir)), f"{root}/board", f"{root}/checkpoint")
     return latest_board(spark, f"{root}/board", keys)
 
 
@@ -594,6 +608,16 @@ def live_batting_scorecard(spark, data_dir):
     return _run_board(spark, data_dir, board, ["match_id", "inning", "batsman"], "scorecard")
 
 
+def live_bowling_figures(spark, data_dir):
+    """The bowling figures stream run over the whole feed; returns the final figures."""
+    from creasekit.session import run_folder
+    from creasekit.streaming.figures import follow_deliveries, read_figures
+
+    root = run_folder(spark, "bowling-figures")
+    follow_deliveries(_feed(spark, data_dir), f"{root}/deliveries", f"{root}/checkpoint")
+    return read_figures(spark, f"{root}/deliveries")
+
+
 # Sketches ----------------------------------------------------------------
 
 def approx_innings_score_quantiles(spark, data_dir):
@@ -793,3 +817,40 @@ def advanced_team_report(spark, data_dir):
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _chase_model(spark, data_dir):
+    from creasekit.operators.chase import chase_states, fit_chase_model
+
+    return fit_chase_model(chase_states(clean_matches(spark, data_dir), merged_deliveries(spark, data_dir)))
+
+
+def chase_win_probability(spark, data_dir):
+    """Win probability of every chase after each over, from runs needed, overs left and wickets lost."""
+    return _chase_model(spark, data_dir).scored
+
+
+def chase_model_metrics(spark, data_dir):
+    """Accuracy and ROC-AUC of the chase model on matches it was not trained on."""
+    return _chase_model(spark, data_dir).metrics
+
+
+def key_insights(spark, data_dir, stored: str | None = None):
+    """The headline findings, from the tables in ``stored`` or a fresh stored copy."""
+    from creasekit.operators.insights import key_insights as insights
+    from creasekit.sources.tables import read_tables
+
+    tables = read_tables(spark, stored) if stored else _stored(spark, data_dir)
+    return insights(tables.matches, tables.deliveries)
+
+
+def refresh_dashboard(spark, data_dir, output_path: str | None = None, players=(), chosen_teams=()):
+    """Store the clean tables once and write every dashboard report from them."""
+    from creasekit.plans.dashboard import refresh_dashboard as refresh
+    from creasekit.session import run_folder
+
+    fixtures = cleaning.standardize_teams(
+        read_parquet_table(spark, data_dir, "upcoming_fixtures"), ("team_a", "team_b", "toss_winner"),
+        read_parquet_table(spark, data_dir, "team_aliases"))
+    return refresh(spark, _t(spark, data_dir), read_parquet_table(spark, data_dir, "home_grounds"), fixtures,
+                   output_path or run_folder(spark, "dashboard"), players, chosen_teams)

@@ -793,6 +793,44 @@ b AS (SELECT bowler, count(*) FILTER (WHERE {_LEGAL}) AS balls, sum({_CONCEDED})
       FROM d WHERE "over" BETWEEN 16 AND 20 GROUP BY bowler HAVING balls >= 120)
 SELECT bowler, balls / 6.0, 6.0 * runs / balls, w, 100.0 * dots / balls,
   row_number() OVER (ORDER BY 6.0 * runs / balls, w DESC, bowler) <= 10 FROM b""",
+    "live_bowling_figures": f"""{_MERGED},
+b AS (SELECT match_id, inning, "over", {_player('bowler')} AS bowler,
+        coalesce(wide_runs, 0) AS w, coalesce(noball_runs, 0) AS n, is_wicket = 1 AND coalesce(lower(dismissal_kind), '')
+          NOT IN ('run out', 'retired hurt', 'retired out', 'obstructing the field') AS out,
+        coalesce(total_runs, 0) - coalesce(bye_runs, 0) - coalesce(legbye_runs, 0) - coalesce(penalty_runs, 0) AS runs FROM mg),
+m AS (SELECT match_id, inning, bowler FROM b WHERE "over" IS NOT NULL GROUP BY match_id, inning, bowler, "over"
+      HAVING count(*) FILTER (WHERE w = 0 AND n = 0) >= 6 AND sum(runs) = 0),
+c AS (SELECT match_id, inning, bowler, count(*) AS maidens FROM m GROUP BY ALL)
+SELECT match_id, inning, bowler, count(*) FILTER (WHERE w = 0 AND n = 0), sum(runs), count(*) FILTER (WHERE out),
+  coalesce(any_value(maidens), 0), count(*) FILTER (WHERE w > 0), count(*) FILTER (WHERE n > 0)
+FROM b LEFT JOIN c USING (match_id, inning, bowler) GROUP BY match_id, inning, bowler""",
+    "key_insights": f"""
+firsts AS (SELECT match_id, sum(total_runs) AS runs FROM d WHERE inning = 1 GROUP BY match_id),
+grounds AS (SELECT venue, avg(runs) AS mean FROM matches JOIN firsts USING (match_id) GROUP BY venue),
+pp AS (SELECT sum(total_runs) AS runs, batting_team = max(match_winner) AS won FROM d
+       WHERE "over" BETWEEN 1 AND 6 GROUP BY match_id, season, batting_team, inning),
+chased AS (SELECT DISTINCT match_id, "over", max(batting_team) OVER (PARTITION BY match_id) AS side,
+             sum(total_runs) OVER (PARTITION BY match_id ORDER BY "over") AS runs FROM d WHERE inning = 2),
+rates AS (SELECT side = winner AS won, (f.runs + 1 - c.runs) / nullif(20.0 - "over", 0) AS rate
+          FROM chased c JOIN firsts f USING (match_id) JOIN matches USING (match_id)),
+death AS (SELECT 6.0 * sum({_CONCEDED}) / count(*) FILTER (WHERE {_LEGAL}) < 9.29 AS tight, bowling_team = max(match_winner) AS won
+          FROM d WHERE "over" BETWEEN 16 AND 20 GROUP BY match_id, bowling_team HAVING count(*) FILTER (WHERE {_LEGAL}) > 0),
+inn AS (SELECT batsman, sum(batsman_runs) AS runs FROM d GROUP BY batsman, match_id, inning),
+careers AS (SELECT batsman, count(DISTINCT season) > 5 AS long FROM d GROUP BY batsman),
+spread AS (SELECT long, var_pop(runs) AS v FROM inn JOIN careers USING (batsman) GROUP BY long, batsman),
+record AS (SELECT season, side, 100.0 * count(*) FILTER (WHERE winner = side) / count(*) AS pct
+           FROM (SELECT season, winner, unnest([team1, team2]) AS side FROM matches) GROUP BY season, side),
+upset AS (SELECT winner, match_id, b.pct - a.pct AS gap FROM matches m JOIN record a ON a.season = m.season AND a.side = winner
+          JOIN record b ON b.season = m.season AND b.side = CASE WHEN winner = team1 THEN team2 ELSE team1 END WHERE b.pct > a.pct)
+SELECT 'field_first', NULL, 100.0 * count(*) FILTER (WHERE lower(toss_decision) = 'field') / count(*)
+  FROM matches WHERE left(season, 4) > '2016'
+UNION ALL SELECT 'powerplay_gap', NULL, avg(runs) FILTER (WHERE won) - avg(runs) FILTER (WHERE won IS NOT TRUE) FROM pp
+UNION ALL SELECT 'chase_above_14', NULL, 100.0 * count(*) FILTER (WHERE won) / count(*) FROM rates WHERE coalesce(rate, 14) >= 14
+UNION ALL (SELECT 'top_venue', venue, mean FROM grounds ORDER BY mean DESC, venue LIMIT 1)
+UNION ALL SELECT 'death_economy_gap', NULL,
+  100 * (avg(won::INT) FILTER (WHERE tight) - avg(won::INT) FILTER (WHERE NOT tight)) FROM death
+UNION ALL SELECT 'tenure_variance', NULL, 100 * (avg(v) FILTER (WHERE long) / avg(v) FILTER (WHERE NOT long) - 1) FROM spread
+UNION ALL (SELECT 'biggest_upset', winner, gap FROM upset ORDER BY gap DESC, match_id LIMIT 1)""",
 }
 
 

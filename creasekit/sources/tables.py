@@ -73,16 +73,16 @@ def tables_from_folder(spark: SparkSession, folder: str) -> Tables:
 def write_tables(tables: Tables, path: str, mode: str = "overwrite") -> None:
     """Store ``matches`` and ``deliveries`` under ``path``.
 
-    ``mode`` is ``overwrite`` (replace both) or ``ignore`` (build only when
-    missing). Deliveries are partitioned by season, so season-scoped reads
+    ``mode`` is ``overwrite`` (replace both), ``ignore`` (build only when
+    missing) or ``errorifexists`` (only a new folder). Deliveries are partitioned by season, so season-scoped reads
     prune files, and sorted by match within each file so Parquet statistics
     skip row groups on match filters. Hash partitioning on
     (season, match_id) spreads every season over many writer tasks, so no
     task holds a whole season however large the history grows, and needs
     no sampling pass over the input.
     """
-    if mode not in ("overwrite", "ignore"):
-        raise ValueError("mode must be 'overwrite' or 'ignore'")
+    if mode not in ("overwrite", "ignore", "errorifexists"):
+        raise ValueError("mode must be 'overwrite', 'ignore' or 'errorifexists'")
     root = path.rstrip("/")
     tables.matches.write.mode(mode).parquet(f"{root}/matches")
     (
