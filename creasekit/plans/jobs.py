@@ -559,18 +559,47 @@ def load_tables(spark, data_dir, output_path: str | None = None):
     return stored.deliveries.select(*ENRICHED_COLUMNS)
 
 
-def merge_ball_corrections(spark, data_dir, store_path: str | None = None):
-    """Merge the whole feed into a delivery store (latest version per delivery)."""
+def merge_ball_corrections(spark, data_dir, stored_path: str | None = None, output_path: str | None = None):
+    """Merge the feed into the ball table in ``stored_path``, if any, and write the result to a new folder."""
     from creasekit.session import run_folder
-    from creasekit.sources.corrections import BallStore
+    from creasekit.sources.corrections import merge_balls
 
-    store = BallStore(spark, store_path or run_folder(spark, "ball-store"))
-    merged = store.merge(read_parquet_table(spark, data_dir, "ball_by_ball"))
+    stored = spark.read.parquet(stored_path) if stored_path else None
+    merged = merge_balls(stored, read_parquet_table(spark, data_dir, "ball_by_ball"), output_path or run_folder(spark, "balls"))
     cols = ["match_id", "inning", "over", "ball", "batter", "bowler", "batsman_runs", "total_runs", "is_wicket",
             "received_at"]
     return merged.select(*cols)
 
 
+def load_changed_seasons(spark, data_dir, cutoff=None, output_path: str | None = None):
+    """Load the records received before ``cutoff`` (default: all but the last 30 days), then merge in the rest.
+
+    Only seasons with new or corrected deliveries are written again. One row
+    per season says what changed.
+    """
+    from pyspark.sql import functions as F
+
+    from creasekit.session import run_folder
+    from creasekit.sources.corrections import counter_bases, merge_changed_seasons, season_balls
+    from creasekit.sources.tables import read_tables, write_tables
+
+    raw = raw_inputs(spark, data_dir)
+    path = output_path or run_folder(spark, "seasons-table")
+    limit = F.lit(cutoff).cast("timestamp") if cutoff else raw.balls.agg(F.max("received_at") - F.expr("INTERVAL 30 DAYS")).scalar()
+    matches, bases = cleaning.clean_matches(raw.sheets, raw.aliases), counter_bases(raw.balls)
+
+    def part(balls):
+        return season_balls(balls, raw.aliases, matches, bases)
+
+    write_tables(Tables(matches, part(raw.balls.where(F.col("received_at") < limit))), path)
+    changes = merge_changed_seasons(spark, path, part(raw.balls.where(F.col("received_at") >= limit)))
+    sizes = read_tables(spark, path).deliveries.groupBy("season").agg(F.count("match_id").alias("deliveries"))
+    joined = sizes.alias("s").join(changes.alias("c"), F.col("s.season").eqNullSafe(F.col("c.season")), "left")
+    added, corrected = (F.coalesce(F.col(f"c.{c}"), F.lit(0)) for c in ("added", "corrected"))
+    return joined.select("s.season", "deliveries", added.alias("added"), corrected.alias("corrected"),
+                         (added + corrected > 0).alias("replaced"))
+
+
 def _feed(spark, data_dir):
     """The ball feed in ``data_dir`` as a stream."""
     from creasekit.streaming.live import feed_stream

@@ -831,6 +831,12 @@ UNION ALL SELECT 'death_economy_gap', NULL,
   100 * (avg(won::INT) FILTER (WHERE tight) - avg(won::INT) FILTER (WHERE NOT tight)) FROM death
 UNION ALL SELECT 'tenure_variance', NULL, 100 * (avg(v) FILTER (WHERE long) / avg(v) FILTER (WHERE NOT long) - 1) FROM spread
 UNION ALL (SELECT 'biggest_upset', winner, gap FROM upset ORDER BY gap DESC, match_id LIMIT 1)""",
+    "load_changed_seasons": """
+k AS (SELECT match_id, inning, "over", ball, min(received_at) < c AS old, max(received_at) >= c AS new
+      FROM ball_by_ball CROSS JOIN (SELECT max(received_at) - INTERVAL 30 DAY AS c FROM ball_by_ball)
+      GROUP BY match_id, inning, "over", ball, c)
+SELECT season, count(*), count(*) FILTER (WHERE NOT old), count(*) FILTER (WHERE old AND new), bool_or(new)
+FROM k LEFT JOIN matches USING (match_id) GROUP BY season""",
 }
 
 

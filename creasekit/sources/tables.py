@@ -85,12 +85,18 @@ def write_tables(tables: Tables, path: str, mode: str = "overwrite") -> None:
         raise ValueError("mode must be 'overwrite', 'ignore' or 'errorifexists'")
     root = path.rstrip("/")
     tables.matches.write.mode(mode).parquet(f"{root}/matches")
+    write_deliveries(tables.deliveries, root, mode)
+
+
+def write_deliveries(deliveries: DataFrame, path: str, mode: str, only_its_seasons: bool = False) -> None:
+    """Store the balls under ``path``; ``only_its_seasons`` leaves the files of all other seasons alone."""
     (
-        tables.deliveries.repartition("season", "match_id")
+        deliveries.repartition("season", "match_id")
         .sortWithinPartitions("match_id", "inning", "over", "ball")
         .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic" if only_its_seasons else "static")
         .partitionBy("season")
-        .parquet(f"{root}/deliveries")
+        .parquet(f"{path}/deliveries")
     )
 
 

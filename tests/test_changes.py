@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from creasekit.operators import batting, bowling, models
 from creasekit.operators.compare import compare_players
 from creasekit.plans import catalog, jobs
-from creasekit.sources.corrections import BallStore
 from creasekit.sources.tables import Tables, read_raw_csv, read_tables, tables_from_folder, write_tables
 from tests.builders import balls as made_balls
 
@@ -54,15 +53,6 @@ def test_a_single_batter_has_a_cluster(spark):
     assert [r.cluster for r in models.cluster_batters(features).collect()] == ["Anchor"]
 
 
-def test_store_keeps_bucket_count_and_new_columns(spark, sf0001):
-    path = os.path.join(tempfile.mkdtemp(prefix="store-"), "balls")
-    feed = spark.read.parquet(f"{sf0001}/ball_by_ball.parquet").limit(300).cache()
-    first = BallStore(spark, path, buckets=8).merge(feed).count()
-    again = BallStore(spark, path, buckets=5)
-    merged = again.merge(feed.withColumn("speed", F.lit(130)))
-    assert again.buckets == 8 and merged.count() == first and "speed" in merged.columns
-
-
 def test_stored_seasons_stay_text(spark, sf0001):
     t = tables_from_folder(spark, sf0001)
     root = os.path.join(tempfile.mkdtemp(prefix="years-"), "league")
@@ -80,15 +70,6 @@ def test_exports_are_plain_csv(spark, sf0001):
     assert len(rows) == 3 and all(r["said"] == 'say "hi", or\tnot' and r["none"] == "" for r in rows)
 
 
-def test_ball_store_spreads_a_bucket_over_tasks(spark, sf0001):
-    """Merging and compacting keep one row per delivery, also with one bucket for everything."""
-    feed = spark.read.parquet(f"{sf0001}/ball_by_ball.parquet")
-    store = BallStore(spark, os.path.join(tempfile.mkdtemp(prefix="store-"), "balls"), buckets=1)
-    keys = feed.select("match_id", "inning", "over", "ball").distinct().count()
-    assert store.merge(feed).count() == keys
-    assert store.compact().count() == keys
-
-
 def test_chart_marks_the_most_economical_bowlers(spark):
     rows = [{"over": 18, "ball": i, "bowler": name, "runs": runs} for name, runs in (("A", 1), ("B", 2), ("C", 0))
             for i in range(1, 7)]

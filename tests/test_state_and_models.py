@@ -1,7 +1,8 @@
-"""Delivery store, live boards, sketches, split and model fits."""
+"""Merged balls, live boards, sketches, split and model fits."""
 
 from __future__ import annotations
 
+import glob
 import math
 import os
 import tempfile
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from creasekit.operators import models, sketches
 from creasekit.operators.grains import team_innings
 from creasekit.plans import jobs
-from creasekit.sources.corrections import BallStore, latest_versions
-from creasekit.sources.tables import read_parquet_table, tables_from_folder
+from creasekit.sources.cleaning import clean_matches
+from creasekit.sources.corrections import counter_bases, latest_versions, merge_balls, merge_changed_seasons, season_balls
+from creasekit.sources.tables import Tables, read_parquet_table, read_tables, tables_from_folder, write_tables
 from creasekit.streaming.live import feed_stream, latest_board, live_innings_scoreboard, run_to_files
 from tests.conftest import assert_same_rows
 
@@ -23,27 +25,23 @@ def _fresh(prefix):
     return tempfile.mkdtemp(prefix=prefix)
 
 
-def test_store_is_order_and_batch_free(spark, sf0001):
+def test_merging_is_order_and_batch_free(spark, sf0001):
     feed = read_parquet_table(spark, sf0001, "ball_by_ball")
     expected = latest_versions(feed).collect()
     a, b = feed.randomSplit([0.5, 0.5], seed=7)
-    store = BallStore(spark, os.path.join(_fresh("store-"), "balls"))
-    store.merge(b)
-    store.merge(a)
-    again = store.merge(a)  # the same batch merged twice changes nothing
-    assert_same_rows([tuple(r) for r in again.select(*feed.columns).collect()], [tuple(r) for r in expected])
-    keys = again.groupBy("match_id", "inning", "over", "ball").count().where("count > 1").count()
-    assert keys == 0
+    root, merged = _fresh("merged-"), None
+    for i, batch in enumerate((b, a, a)):  # the same batch merged twice changes nothing
+        merged = merge_balls(merged, batch, f"{root}/{i}")
+    assert_same_rows([tuple(r) for r in merged.select(*feed.columns).collect()], [tuple(r) for r in expected])
+    assert merged.groupBy("match_id", "inning", "over", "ball").count().where("count > 1").count() == 0
+    wider = merge_balls(merged, feed.withColumn("speed", F.lit(130)), f"{root}/wider")
+    assert wider.count() == merged.count() and "speed" in wider.columns
 
 
-def test_store_ignores_an_unfinished_version(spark, sf0001):
-    feed = read_parquet_table(spark, sf0001, "ball_by_ball")
-    root = os.path.join(_fresh("store-"), "balls")
-    store = BallStore(spark, root)
-    first = store.merge(feed).count()
-    os.makedirs(os.path.join(root, "v00000009"))  # a merge that stopped before committing
-    assert store.current().count() == first
-    assert store.merge(feed).count() == first
+def test_unused_columns_are_not_shuffled(spark, sf0001):
+    latest = latest_versions(read_parquet_table(spark, sf0001, "ball_by_ball")).groupBy("match_id").agg(F.sum("total_runs"))
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "fielder" not in plan and "total_runs" in plan
 
 
 def test_correction_replaces_the_earlier_version(spark):
@@ -209,22 +207,27 @@ def test_fixture_scoring_covers_every_fixture(spark, sf001):
     assert probs and all(0.0 <= p <= 1.0 for p in probs)
 
 
-def test_store_rewrites_only_touched_buckets(spark, sf0001):
+def test_only_changed_seasons_get_new_files(spark, sf0001):
     feed = read_parquet_table(spark, sf0001, "ball_by_ball")
-    root = os.path.join(_fresh("store-"), "balls")
-    store = BallStore(spark, root, buckets=16)
-    store.merge(feed)
-    one_match = feed.select("match_id").first()["match_id"]
-    correction = feed.where(F.col("match_id") == one_match).limit(1).withColumn(
-        "received_at", F.col("received_at") + F.expr("INTERVAL 1 DAY")).withColumn("total_runs", F.lit(99))
-    merged = store.merge(correction)
-    versions = sorted(v for v in os.listdir(root) if v.startswith("v"))
-    assert [sorted(x for x in os.listdir(os.path.join(root, v)) if x.startswith("bucket=")) for v in versions][1:] == [
-        [f"bucket={spark.range(1).select(store.bucket_of(F.lit(one_match))).first()[0]}"]]
-    assert merged.count() == latest_versions(feed).count()
-    assert merged.where(F.col("total_runs") == 99).count() == 1
-    compacted = store.compact()
-    assert compacted.count() == merged.count()
+    sheets, aliases = (read_parquet_table(spark, sf0001, n) for n in ("match_sheets", "team_aliases"))
+    matches, bases, root = clean_matches(sheets, aliases), counter_bases(feed), _fresh("seasons-")
+    write_tables(Tables(matches, season_balls(feed, aliases, matches, bases)), root)
+
+    def files():
+        return set(glob.glob(f"{root}/deliveries/season=*/*.parquet"))
+
+    before = files()
+    ball = feed.join(matches.where("season = '2013'").select("match_id"), "match_id").limit(1)
+    later = ball.withColumns({"received_at": F.col("received_at") + F.expr("INTERVAL 99 DAYS"), "total_runs": F.lit(99)})
+    changes = merge_changed_seasons(spark, root, season_balls(later.select(*feed.columns), aliases, matches, bases))
+    assert [tuple(r) for r in changes.collect()] == [("2013", 0, 1)]
+    once = files()
+    assert {f for f in before - once} == {f for f in before if "season=2013/" in f} and before & once
+    merge_changed_seasons(spark, root, season_balls(later.select(*feed.columns), aliases, matches, bases))
+    assert files() == once
+    stored = read_tables(spark, root).deliveries
+    whole = season_balls(feed.unionByName(later.select(*feed.columns)), aliases, matches, bases)
+    assert_same_rows([tuple(r) for r in stored.select(*whole.columns).collect()], [tuple(r) for r in whole.collect()])
 
 
 def test_live_board_job_reads_a_folder_table(spark, sf0001):
