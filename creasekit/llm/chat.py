@@ -54,19 +54,58 @@ def shape(record: Column) -> Column:
     return F.regexp_replace(F.schema_of_variant(record), r": [A-Z_]+(\([0-9, ]+\))?(?=[,>])", "")
 
 
+# Fields of the known layouts, for records whose other fields or length keep them from a layout above.
+_ITEM = "struct<role: string, from: string, content: string, value: string>"
+_LISTS, _ASKED, _ANSWERED = ("messages", "conversations"), ("prompt", "instruction"), ("completion", "response", "output")
+_FIELDS = ", ".join([*(f"{name} array<{_ITEM}>" for name in _LISTS),
+                     *(f"{name} string" for name in ("system", "input", *_ASKED, *_ANSWERED))])
+_LONGEST_TEXT = str((1 << 31) - 1)
+
+
+def _turns_by_field(record: Column) -> Column:
+    """Turns from whichever known fields a JSON record has, NULL if it has none.
+
+    An ``input`` follows the instruction after an empty line.
+    """
+    known = F.from_json(record, _FIELDS, {"maxStringLen": _LONGEST_TEXT})
+
+    def turn(item: Column) -> Column:
+        role = F.coalesce(item["role"], item["from"], F.lit(""))
+        role = F.when(role == "human", "user").when(role == "gpt", LEARNED_ROLE).otherwise(role)
+        return F.struct(role.alias("role"), F.coalesce(item["content"], item["value"], F.lit("")).alias("text"))
+
+    def said(role: str, text: Column) -> Column:
+        return F.struct(F.lit(role).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
+
+    listed = F.coalesce(*(known[name] for name in _LISTS))
+    asked, answered = (F.coalesce(*(known[name] for name in names)) for names in (_ASKED, _ANSWERED))
+    user = said("user", F.concat_ws("\n\n", asked, F.nullif(known["input"], F.lit(""))))
+    pair = F.array(user, said(LEARNED_ROLE, answered))
+    with_system = F.when(known["system"].isNull(), pair).otherwise(F.concat(F.array(said("system", known["system"])), pair))
+    return F.when(listed.isNotNull(), F.transform(listed, turn)).when(F.coalesce(asked, answered).isNotNull(), with_system)
+
+
 def turns_of(records: DataFrame, record_col: str = "record", layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """Replace the JSON column by ``turns``, an array of (role, text).
 
-    ``turns`` is NULL for text that isn't JSON and for shapes without a
-    layout. Missing texts and roles are empty.
+    A record with more fields than a layout, or too long for the shape to be read, is
+    mapped by its known fields. ``turns`` is NULL for text that isn't JSON and for records
+    without any; ``unread_shapes`` counts these. Missing texts and roles are empty.
     """
     others = [F.col(f"`{c}`") for c in records.columns if c not in (record_col, "turns")]
-    parsed = records.select(F.struct(*others).alias("others"), F.try_parse_json(record_col).alias("v"))
+    parsed = records.select(
+        F.struct(*others).alias("others"), F.col(record_col).alias("record"), F.try_parse_json(record_col).alias("v"))
     hashed = parsed.withColumn("fingerprint", F.xxhash64(shape(F.col("v"))))
     turns = F.lit(None)
     for layout in layouts:
         turns = F.when(F.col("fingerprint") == F.xxhash64(F.lit(layout.shape)), F.expr(layout.turns)).otherwise(turns)
-    return hashed.select("others.*", turns.alias("turns"))
+    return hashed.select("others.*", F.coalesce(turns, _turns_by_field(F.col("record"))).alias("turns"))
+
+
+def unread_shapes(records: DataFrame, record_col: str = "record") -> DataFrame:
+    """How many records of each shape have no turns; the shape is NULL where the text isn't JSON."""
+    read = turns_of(records.select(record_col, F.col(record_col).alias("source")), record_col)
+    return read.where("turns IS NULL").groupBy(shape(F.try_parse_json("source")).alias("shape")).count()
 
 
 def escape(text: Column) -> Column:
