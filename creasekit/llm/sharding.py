@@ -29,24 +29,28 @@ def directory(rows: DataFrame, max_bytes: int) -> DataFrame:
     Sizes are summed once per cell of twelve more bits and added up for every
     shorter prefix; the shortest prefix that fits is a shard. Cells that are
     still too large go through another pass. Rows that share all hash bits
-    stay together.
+    stay together, in the first prefix that holds nothing else.
     """
     found, above = None, 0
     left = rows
     while True:
         depth = min(above + BITS_PER_PASS, HASH_BITS)
-        cells = left.groupBy(_prefix(depth).alias("cell")).agg(F.sum("bytes").alias("bytes"))
-        levels = cells.select("bytes", "cell", F.explode(F.sequence(F.lit(above), F.lit(depth))).alias("depth")).select(
-            "depth", F.expr(f"shiftright(cell, {depth} - depth)").alias("prefix"), "bytes")
-        sizes = levels.groupBy("depth", "prefix").agg(F.sum("bytes").alias("bytes"))
-        full = sizes.where(F.col("bytes") > max_bytes).select((F.col("depth") + 1).alias("depth"), F.col("prefix").alias("parent"))
+        ends = [F.min("low").alias("low"), F.max("high").alias("high")]
+        cells = left.groupBy(_prefix(depth).alias("cell")).agg(
+            F.sum("bytes").alias("bytes"), F.min("h").alias("low"), F.max("h").alias("high"))
+        levels = cells.select("bytes", "low", "high", "cell", F.explode(F.sequence(F.lit(above), F.lit(depth))).alias("depth")).select(
+            "depth", F.expr(f"shiftright(cell, {depth} - depth)").alias("prefix"), "bytes", "low", "high")
+        whole = (F.col("bytes") <= max_bytes) | (F.col("low") == F.col("high"))
+        sizes = levels.groupBy("depth", "prefix").agg(F.sum("bytes").alias("bytes"), *ends).select(
+            "depth", "prefix", "bytes", whole.alias("whole"))
+        full = sizes.where("NOT whole").select((F.col("depth") + 1).alias("depth"), F.col("prefix").alias("parent"))
         # A prefix is a shard if it fits, or can't be split, and the one above it doesn't fit.
         top = sizes.where(F.col("depth") == above) if above == 0 else sizes.limit(0)
         below = sizes.join(full, (sizes["depth"] == full["depth"]) & (F.shiftright(sizes["prefix"], 1) == full["parent"])
-                           ).select(sizes["depth"], sizes["prefix"], sizes["bytes"])
+                           ).select(sizes["depth"], sizes["prefix"], sizes["bytes"], sizes["whole"])
         open_ = materialize(top.unionByName(below))
-        fits = (F.col("bytes") <= max_bytes) | (F.col("depth") == HASH_BITS)
-        shards = open_.where(fits)
+        fits = F.col("whole") | (F.col("depth") == HASH_BITS)
+        shards = open_.where(fits).drop("whole")
         found = shards if found is None else found.unionByName(shards)
         large = open_.where(~fits & (F.col("depth") == depth)).select(F.col("prefix").alias("cell"))
         if large.isEmpty():
@@ -93,7 +97,8 @@ def assign_shards(documents: DataFrame, max_bytes: int, id_col: str = "doc_id",
 
 
 def write_shards(documents: DataFrame, path: str, max_bytes: int, id_col: str = "doc_id", text_col: str = "text") -> None:
-    """Write ``documents`` as Parquet with one folder per shard."""
-    hashed = documents.select(F.struct("*").alias("document"), _hash(id_col, text_col).alias("h"))
+    """Write ``documents`` as Parquet with one folder per shard, in place of a column ``shard`` they may have."""
+    kept = [F.col(f"`{c}`") for c in documents.columns if c.lower() != "shard"]
+    hashed = documents.select(F.struct(*kept).alias("document"), _hash(id_col, text_col).alias("h"))
     placed = _with_shards(hashed, _sizes(documents, id_col, text_col), max_bytes).select("document.*", "shard")
     placed.repartition("shard").write.partitionBy("shard").parquet(path)

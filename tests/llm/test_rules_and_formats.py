@@ -133,3 +133,16 @@ def test_a_notice_cut_off_by_the_end_of_the_text_is_found():
     index = licenses.template_index({"MIT": licenses.TEMPLATES["MIT"][1:2]}, {})
     cut = " ".join(licenses.TEMPLATES["MIT"][1].split()[:-5])
     assert [(f["license"], f["end"]) for f in index.scan(cut.encode(), 0.8)] == [("MIT", 24)]
+
+
+def test_one_large_text_leaves_other_shards_as_they_are(spark, documents, prose, tmp_path):
+    texts = {i: prose(20) for i in range(400)}
+    plain = {r.shard for r in sharding.assign_shards(documents(texts), 4000).select("shard").distinct().collect()}
+    docs = documents({**texts, 1000: prose(3000)}).withColumn("shard", F.lit("old"))
+    found = {r.doc_id: r for r in sharding.assign_shards(docs, 4000).collect()}
+    alone = [r for r in found.values() if r.shard == found[1000].shard]
+    assert len(alone) == 1 and found[1000].depth <= 16
+    assert max(r.depth for r in found.values()) <= 16 and len(plain) > 1
+    sharding.write_shards(docs, f"{tmp_path}/out", 4000)
+    written = spark.read.parquet(f"{tmp_path}/out")
+    assert written.count() == 401 and written.where("CAST(shard AS string) = 'old'").isEmpty()
