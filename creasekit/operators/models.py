@@ -141,14 +141,13 @@ def cluster_top_scorers(clustered: DataFrame, d: DataFrame, top: int = 15) -> Da
 # Win probability ---------------------------------------------------------------
 
 def powerplay_rows(d: DataFrame) -> DataFrame:
-    """Per innings over overs 1-6: runs, wickets and the sheet fields."""
-    return d.where(F.col("over").between(1, 6)).groupBy(*INNINGS_KEY).agg(
-        F.sum("total_runs").alias("powerplay_score"),
-        F.sum("is_wicket").cast("bigint").alias("pp_wickets_lost"),
-        F.max("venue").alias("venue"),
-        F.max("toss_winner").alias("toss_winner"),
-        F.max("match_winner").alias("match_winner"),
-    )
+    """Per innings over overs 1-6: runs, wickets and the sheet fields.
+
+    The sheet fields are the same on all balls of a match. As grouping columns
+    they need no sorted aggregation of texts.
+    """
+    return d.where(F.col("over").between(1, 6)).groupBy(*INNINGS_KEY, "venue", "toss_winner", "match_winner").agg(
+        F.sum("total_runs").alias("powerplay_score"), F.sum("is_wicket").cast("bigint").alias("pp_wickets_lost"))
 
 
 def win_features(m: DataFrame, d: DataFrame) -> DataFrame:
@@ -272,12 +271,11 @@ def win_factors(fitted: FittedModel, top: int | None = None) -> DataFrame:
 def score_features(m: DataFrame, d: DataFrame) -> DataFrame:
     """Per innings: state at ten overs, the ground's average and the final score."""
     at10 = F.col("over") <= 10
-    per = d.groupBy(*INNINGS_KEY).agg(
+    per = d.groupBy(*INNINGS_KEY, "venue").agg(
         sum_if(at10, F.col("total_runs")).alias("runs_at_over10"),
         sum_if(at10, F.col("is_wicket")).alias("wickets_at_over10"),
         F.sum("total_runs").alias("final_score"),
         count_if(at10).alias("_rows10"),
-        F.max("venue").alias("venue"),
     ).where(F.col("_rows10") > 0)
     avg = venue_first_innings_average(m, d).withColumnRenamed("venue_avg_score", "venue_avg")
     x = per.join(avg, "venue", "left").where(F.col("venue_avg").isNotNull())

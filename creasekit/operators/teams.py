@@ -49,8 +49,8 @@ def toss_impact(m: DataFrame) -> DataFrame:
 def powerplay_innings(d: DataFrame) -> DataFrame:
     """Powerplay runs per (match_id, season, batting_team, inning) with the outcome."""
     pp = d.where(F.col("over").between(1, 6))
-    per = pp.groupBy("match_id", "season", "batting_team", "inning").agg(
-        F.sum("total_runs").alias("powerplay_runs"), F.max("match_winner").alias("match_winner")
+    per = pp.groupBy("match_id", "season", "batting_team", "inning", "match_winner").agg(
+        F.sum("total_runs").alias("powerplay_runs")
     )
     return per.withColumn(
         "outcome", F.when(F.col("batting_team") == F.col("match_winner"), "win").otherwise("loss")
@@ -111,9 +111,8 @@ def chase_overs(m: DataFrame, d: DataFrame) -> DataFrame:
     window per match, a few dozen rows each.
     """
     target = first_innings_totals(d).withColumn("target", F.col("first") + 1)
-    overs = d.where(F.col("inning") == 2).groupBy("match_id", "over").agg(
-        F.sum("total_runs").alias("runs"), F.max("batting_team").alias("chasing_team")
-    )
+    sides = d.where(F.col("inning") == 2).groupBy("match_id", "over", "batting_team").agg(F.sum("total_runs").alias("runs"))
+    overs = sides.groupBy("match_id", "over").agg(F.sum("runs").alias("runs"), F.max("batting_team").alias("chasing_team"))
     w = Window.partitionBy("match_id").orderBy("over")
     overs = overs.withColumn("runs_scored", F.sum("runs").over(w))
     overs = overs.withColumn(
@@ -211,9 +210,7 @@ def toss_trend_inflection(m: DataFrame) -> DataFrame:
 
 def run_rate_by_over(d: DataFrame) -> DataFrame:
     """Average runs per over number for sides that went on to win or lose."""
-    per = d.groupBy("match_id", "season", "over", "batting_team").agg(
-        F.sum("total_runs").alias("runs"), F.max("match_winner").alias("match_winner")
-    )
+    per = d.groupBy("match_id", "season", "over", "batting_team", "match_winner").agg(F.sum("total_runs").alias("runs"))
     outcome = F.when(F.col("batting_team") == F.col("match_winner"), "win").otherwise("loss")
     return per.groupBy("over", outcome.alias("outcome")).agg(
         F.avg("runs").alias("avg_runs_per_over"), F.count(F.lit(1)).alias("overs")

@@ -508,21 +508,16 @@ def rivalry_streak(spark, data_dir):
     return rivalry.rivalry_streak(_t(spark, data_dir).matches)
 
 
-def season_tables(spark, data_dir, season: str = "All", stored: str | None = None) -> Tables:
-    """Matches and enriched balls of one season, from the tables stored in ``stored``.
+def filter_by_season(spark, data_dir, season: str = "All", stored: str | None = None):
+    """Enriched balls of one season (``'All'`` keeps every row), reading only its partition of the stored tables.
 
-    Only that season's partition of the balls is read. Without ``stored`` the
-    raw inputs are cleaned and stored first.
+    ``sources.tables.filter_by_season`` gives the season's matches, too.
     """
     from creasekit.sources.tables import filter_by_season, read_tables
 
-    return filter_by_season(read_tables(spark, stored) if stored else _stored(spark, data_dir), season)
-
-
-def filter_by_season(spark, data_dir, season: str = "All", stored: str | None = None):
-    """Enriched balls of one season (``'All'`` keeps every row); ``season_tables`` has its matches, too."""
+    tables = read_tables(spark, stored) if stored else _stored(spark, data_dir)
     cols = ["match_id", "inning", "over", "ball", "batsman", "bowler", "total_runs", "season"]
-    return season_tables(spark, data_dir, season, stored).deliveries.select(*cols)
+    return filter_by_season(tables, season).deliveries.select(*cols)
 
 
 def dimension_values(spark, data_dir):

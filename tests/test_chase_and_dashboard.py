@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from creasekit.operators.chase import chase_states, fit_chase_model
 from creasekit.plans import jobs
-from creasekit.sources.tables import read_tables
+from creasekit.sources.tables import filter_by_season, read_tables
 from creasekit.streaming import figures
 from creasekit.streaming.live import feed_stream
 from tests.builders import balls, over_sequence
@@ -73,7 +73,7 @@ def test_one_season_reads_one_partition(spark, sf0001):
     root = tempfile.mkdtemp(prefix="stored-")
     jobs.load_tables(spark, sf0001, root)
     season = read_tables(spark, root).matches.where("season IS NOT NULL").agg(F.min("season")).first()[0]
-    part = jobs.season_tables(spark, sf0001, season, root)
+    part = filter_by_season(read_tables(spark, root), season)
     plan = part.deliveries._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(season" in plan
     assert {r.season for r in part.matches.select("season").distinct().collect()} == {season}

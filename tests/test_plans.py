@@ -12,7 +12,9 @@ import re
 
 import pytest
 
+from creasekit.operators import models, teams
 from creasekit.plans import jobs
+from creasekit.sources.tables import tables_from_folder
 
 # Jobs that write files, train models or run streams are checked elsewhere.
 NOT_PLAIN = {
@@ -54,3 +56,12 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     ball_scans = [s for s in schemas if "batter" in s]
     assert ball_scans and all("fielder" not in s and "dismissal_kind" not in s for s in ball_scans)
     assert "Scan parquet" in plan
+
+
+def test_ball_totals_are_hashed_not_sorted(spark, sf0001):
+    t = tables_from_folder(spark, sf0001)
+    for report in (teams.powerplay_innings(t.deliveries), teams.run_rate_by_over(t.deliveries),
+                   models.powerplay_rows(t.deliveries), models.score_features(t.matches, t.deliveries)):
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        assert "HashAggregate" in plan and "total_runs" in plan
+        assert not any("SortAggregate" in line and "total_runs" in line for line in plan.splitlines())
