@@ -9,6 +9,7 @@ only stretches of benchmark words are sorted.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -17,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creasekit.llm.storage import materialize
+
 WINDOW_WORDS = 13
 # Benchmark text that is searched in one pass; more text takes more passes.
 BLOCK_CHARS = 32_000_000
@@ -58,14 +61,22 @@ class Items:
             item=item, left=left, window=np.where((left >= needed) & (left > 0), needed, 0))
 
 
-def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
-    """Starts of all suffixes of ``words``, sorted by at least their first ``depth`` words (prefix doubling)."""
+def prefix_ranks(words: np.ndarray, depth: int) -> Iterator[np.ndarray]:
+    """Ranks of all suffixes by their first word, then by 2, 4, ... words, up to at least ``depth`` (prefix doubling)."""
     rank, length = np.unique(words, return_inverse=True)[1].astype(np.int64), 1
+    yield rank
     while length < depth and len(words) and rank.max() < len(words) - 1:
         following = np.full(len(words), -1, np.int64)
         following[:-length] = rank[length:] if length < len(words) else []
         rank = np.unique(rank * (len(words) + 1) + following + 1, return_inverse=True)[1].astype(np.int64)
         length *= 2
+        yield rank
+
+
+def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
+    """Starts of all suffixes of ``words``, sorted by at least their first ``depth`` words."""
+    for rank in prefix_ranks(words, depth):
+        pass
     return np.argsort(rank, kind="stable")
 
 
@@ -81,35 +92,76 @@ def _bound(words: np.ndarray, order: np.ndarray, low: np.ndarray, high: np.ndarr
     return low
 
 
-def find_windows(words: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
-    """All occurrences of item windows in ``words``: (place in items, place in words)."""
+@dataclass
+class Windows:
+    """Windows that a shard shares with the items; equal windows of several items are one.
+
+    ``suffix`` and ``of_suffix`` are places in the items and the window that starts
+    there; ``place`` and ``of_place`` are the same for the shard.
+    """
+
+    suffix: np.ndarray
+    of_suffix: np.ndarray
+    place: np.ndarray
+    of_place: np.ndarray
+    width: np.ndarray
+
+
+def find_windows(words: np.ndarray, items: Items) -> Windows:
+    """All item windows that occur in ``words``. Repeated text costs its length, not the number of its pairs."""
     longest = int(items.window.max(initial=0))
     order = suffix_array(words, longest)
     padded = np.concatenate([words, np.zeros(longest + 1, np.int64)])
     suffix = np.flatnonzero(items.window)
     low, high = np.zeros(len(suffix), np.int64), np.full(len(suffix), len(order), np.int64)
-    starts, places = [], []
+    none = np.empty(0, np.int64)
+    parts, count = [(none,) * 5], 0
     for depth in range(longest):
         wanted = items.words[suffix + depth]
         low, high = (_bound(padded, order, low, high, depth, wanted, after) for after in (False, True))
         whole = (items.window[suffix] == depth + 1) & (low < high)
-        counts = (high - low)[whole]
-        starts.append(np.repeat(suffix[whole], counts))
-        offsets = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        places.append(order[np.repeat(low[whole], counts) + offsets])
+        begin, first, window = np.unique(low[whole], return_index=True, return_inverse=True)
+        sizes = high[whole][first] - begin
+        offsets = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        parts.append((suffix[whole], count + window, order[np.repeat(begin, sizes) + offsets],
+                      count + np.repeat(np.arange(len(begin)), sizes), np.full(len(begin), depth + 1)))
+        count += len(begin)
         going_on = (low < high) & (items.window[suffix] > depth + 1)
         suffix, low, high = suffix[going_on], low[going_on], high[going_on]
-    return np.concatenate([*starts, np.empty(0, np.int64)]), np.concatenate([*places, np.empty(0, np.int64)])
+    return Windows(*map(np.concatenate, zip(*parts)))
 
 
-def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    merged: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
-        else:
-            merged.append((start, end))
-    return merged
+def match_lengths(text: np.ndarray, items: np.ndarray, longest_item: int) -> np.ndarray:
+    """For every place in ``text``, the length of the longest match that starts there with any place in ``items``.
+
+    Among all suffixes in order, the best match of one is the nearest item suffix before or after it.
+    """
+    ranks = list(prefix_ranks(np.concatenate([text, items]), longest_item))
+    order = np.argsort(ranks[-1], kind="stable")
+    is_item = order >= len(text)
+    at = np.arange(len(order))
+    before = np.maximum.accumulate(np.where(is_item, at, -1))
+    after = np.minimum.accumulate(np.where(is_item, at, len(order))[::-1])[::-1]
+    best = np.zeros(len(text), np.int64)
+    for nearest in (before, after):
+        known = ~is_item & (nearest >= 0) & (nearest < len(order))
+        ours, theirs = order[known], order[nearest[known]]
+        length = np.zeros(len(ours), np.int64)
+        for level in reversed(range(len(ranks))):
+            a, b = ours + length, theirs + length
+            inside = np.maximum(a, b) < len(order)
+            same = inside & (ranks[level][np.where(inside, a, 0)] == ranks[level][np.where(inside, b, 0)])
+            length += same * (1 << level)
+        best[ours] = np.maximum(best[ours], length)
+    return best
+
+
+def _merge(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans in order, with those that touch made one."""
+    order = np.argsort(start, kind="stable")
+    start, reach = start[order], np.maximum.accumulate(end[order])
+    apart = np.flatnonzero(start[1:] > reach[:-1]) + 1
+    return start[np.append(0, apart)], reach[np.append(apart, len(start)) - 1]
 
 
 def search(texts: list[bytes], items: Items) -> list[dict]:
@@ -128,25 +180,39 @@ def search(texts: list[bytes], items: Items) -> list[dict]:
         return found
     owners, offsets, sizes = np.array(starts, np.int64).T
     begins = np.cumsum(sizes) - sizes
-    suffix, place = find_windows(np.concatenate(shard).astype(np.int64), items)
-    order = np.lexsort((place, place - suffix))
-    suffix, place = suffix[order], place[order]
-    # Windows that continue each other make one longer match.
-    breaks = np.flatnonzero((np.diff(suffix, prepend=-9) != 1) | (np.diff(place, prepend=-9) != 1))
-    last = np.append(breaks[1:], len(suffix)) - 1 if len(suffix) else breaks
-    stretch = np.searchsorted(begins, place[breaks], side="right") - 1
-    for first, end, s in zip(breaks, last, stretch):
-        text = found[owners[s]]
-        start = int(offsets[s] + place[first] - begins[s])
-        length = int(place[end] - place[first] + items.window[suffix[end]])
-        text["longest"] = max(text["longest"], length)
-        text["spans"].append((start, start + length))
-        text["items"].add(items.ids[items.item[suffix[first]]])
+    windows = find_windows(np.concatenate(shard).astype(np.int64), items)
+    if not len(windows.place):
+        return found
+    # The items of each window, and the windows of each text.
+    pairs = np.unique(np.stack([windows.of_suffix, items.item[windows.suffix]]), axis=1)
+    first_item = np.searchsorted(pairs[0], np.arange(len(windows.width) + 1))
+    stretch = np.searchsorted(begins, windows.place, side="right") - 1
+    owner, start = owners[stretch], offsets[stretch] + windows.place - begins[stretch]
+    order = np.argsort(owner, kind="stable")
+    matched, owned = [], []
+    for part in np.split(order, np.flatnonzero(np.diff(owner[order])) + 1):
+        number = owner[part[0]]
+        begin, end = _merge(start[part], start[part] + windows.width[windows.of_place[part]])
+        text = found[number]
+        text["spans"] = list(zip(begin.tolist(), end.tolist()))
+        ids = [pairs[1][first_item[w]:first_item[w + 1]] for w in np.unique(windows.of_place[part])]
+        text["longest"] = int(windows.width[windows.of_place[part]].max())
+        text["items"] = {items.ids[i] for i in np.unique(np.concatenate(ids))}
+        for a, b in text["spans"]:
+            matched += [numbers[number][a:b], [-1]]
+            owned.append(np.full(b - a + 1, number))
+    used = np.isin(items.item, pairs[1])
+    lengths = match_lengths(np.concatenate(matched).astype(np.int64), items.words[used], int(items.left[used].max()))
+    longest = np.zeros(len(texts), np.int64)
+    np.maximum.at(longest, np.concatenate(owned), lengths)
+    for text, length in zip(found, longest.tolist()):
+        if length >= items.window.max():  # shorter ones hold no window, unless they are a whole item
+            text["longest"] = max(text["longest"], length)
     return found
 
 
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str, block_chars: int):
-    """The benchmark in blocks of about ``block_chars``, so that its size has no limit."""
+    """The benchmark in blocks of about ``block_chars``, one at a time."""
     rows = benchmark.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     count = -(-chars // block_chars) or 1
@@ -165,10 +231,11 @@ def _finder(items: Items):
             before = earlier.slice(at, TEXTS_AT_ONCE).to_pylist()
             for now, old in zip(search([t or b"" for t in part], items), before):
                 old = old or {"longest": 0, "spans": [], "items": []}
-                spans = now["spans"] + [(s["start"], s["end"]) for s in old["spans"]]
+                spans = np.array(now["spans"] + [(s["start"], s["end"]) for s in old["spans"]], np.int64).reshape(-1, 2)
+                spans = zip(*(edge.tolist() for edge in _merge(*spans.T))) if len(spans) else ()
                 out.append({
                     "n_words": now["n_words"], "longest": max(now["longest"], old["longest"]),
-                    "spans": [{"start": a, "end": b} for a, b in _merge(spans)],
+                    "spans": [{"start": a, "end": b} for a, b in spans],
                     "items": sorted((now["items"] | set(old["items"])) - {None})})
         span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
         return pa.array(out, pa.struct([("n_words", pa.int64()), ("longest", pa.int64()),
@@ -177,25 +244,25 @@ def _finder(items: Items):
     return add
 
 
-def overlap_finder(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text",
-                   window_words: int = WINDOW_WORDS, block_chars: int = BLOCK_CHARS):
-    """A function from a text column to its overlap with ``benchmark``.
+def find_overlap(documents: DataFrame, benchmark: DataFrame, text_col: str = "text", id_col: str = "item_id",
+                 benchmark_text_col: str = "text", window_words: int = WINDOW_WORDS,
+                 block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The overlap of every document with ``benchmark``, as (row, overlap); ``row`` holds the document's columns.
 
-    The result is a struct: ``n_words``, the words of the text; ``longest``,
+    ``overlap`` is a struct: ``n_words``, the words of the text; ``longest``,
     the longest verbatim match in words; ``spans`` of matched words, merged and
     in order; and the sorted ids of the ``items`` that match (items without an
-    id mark spans only). NULL and empty texts have no words. Documents are
-    read once; every benchmark block adds a step over the same rows.
+    id mark spans only). NULL and empty texts have no words. Tasks hold one
+    block of the benchmark at a time: a benchmark of several blocks takes as
+    many passes, each stored before the next.
     """
-    steps = [_finder(Items.of(rows, window_words)) for rows in _blocks(benchmark, id_col, text_col, block_chars)]
-
-    def overlap(text: Column) -> Column:
-        found = F.lit(None).cast(OVERLAP_TYPE)
-        for step in steps:
-            found = step(text, found)
-        return found
-
-    return overlap
+    rows = documents.select(F.struct("*").alias("row"), F.lit(None).cast(OVERLAP_TYPE).alias("overlap"))
+    for number, block in enumerate(_blocks(benchmark, id_col, benchmark_text_col, block_chars)):
+        if number:
+            rows = materialize(rows)
+        find = _finder(Items.of(block, window_words))
+        rows = rows.select("row", find(F.col("row")[text_col], F.col("overlap")).alias("overlap"))
+    return rows
 
 
 def matched_words(overlap: Column) -> Column:
@@ -211,5 +278,5 @@ def is_contaminated(overlap: Column, least_percent: int = 5) -> Column:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """Documents that are not contaminated, with all their columns."""
-    found = overlap_finder(benchmark, **options)(F.col(text_col))
-    return documents.where(~is_contaminated(found))
+    found = find_overlap(documents, benchmark, text_col, **options)
+    return found.where(~is_contaminated(F.col("overlap"))).select("row.*")

@@ -44,8 +44,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is benchmark text, and of which items."""
-    find = decontamination.overlap_finder(read_parquet_table(spark, folder, "benchmark"))
-    found = read_parquet_table(spark, folder, "documents").select("doc_id", find(F.col("text")).alias("o"))
+    documents = read_parquet_table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_overlap(documents, read_parquet_table(spark, folder, "benchmark")).select(
+        "row.doc_id", F.col("overlap").alias("o"))
     overlap = F.col("o")
     return found.select(
         "doc_id", "o.n_words", decontamination.matched_words(overlap).alias("n_hit"),

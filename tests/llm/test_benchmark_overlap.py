@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -30,9 +31,8 @@ def test_overlap_equals_brute_force(spark, documents, prose):
             windows.setdefault(tuple(w[k:k + 13]), set()).add(i)
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     for block_chars in (10**6, 60):  # in one pass and in several
-        find = d.overlap_finder(benchmark, block_chars=block_chars)
-        found = documents(texts).select("doc_id", find(F.col("text")).alias("o")).select(
-            "doc_id", "o.*", d.matched_words(F.col("o")).alias("n_hit"))
+        found = d.find_overlap(documents(texts), benchmark, block_chars=block_chars).select(
+            "row.doc_id", "overlap.*", d.matched_words(F.col("overlap")).alias("n_hit"))
         for row in found.collect():
             w, hit, ids = words(texts[row.doc_id]), set(), set()
             for size in {len(window) for window in windows}:
@@ -45,6 +45,31 @@ def test_overlap_equals_brute_force(spark, documents, prose):
                 assert row.longest == 40
 
 
+def test_repeated_words_and_longest_match():
+    """A long run of one word against another is quick, and the longest match is exact."""
+    items = d.Items.of([("run", "ha " * 400), ("mixed", "ha " * 20 + "ho " * 20), ("none", "hey " * 20)])
+    found = d.search([b"ha " * 40_000, b"x " + b"ha " * 30 + b"ho " * 5 + b"hey", b"ha ho " * 50], items)
+    assert [f["longest"] for f in found] == [400, 30, 0]
+    assert [f["spans"] for f in found] == [[(0, 40_000)], [(1, 36)], []]
+    assert [f["items"] for f in found] == [{"run", "mixed"}, {"run", "mixed"}, set()]
+
+
+def test_longest_match_equals_brute_force():
+    rng = random.Random(3)
+    for _ in range(60):
+        texts = [[rng.choice("abc") for _ in range(rng.randrange(60))] for _ in range(4)]
+        benchmark = [[rng.choice("ab") for _ in range(rng.randrange(1, 30))] for _ in range(3)]
+        found = d.search([" ".join(t).encode() for t in texts], d.Items.of([(i, " ".join(b)) for i, b in enumerate(benchmark)], 4))
+        for text, got in zip(texts, found):
+            best = 0
+            for item in benchmark:
+                for i in range(len(item)):
+                    for j in range(i + min(4, len(item)), len(item) + 1):
+                        if any(text[k:k + j - i] == item[i:j] for k in range(len(text))):
+                            best = max(best, j - i)
+            assert got["longest"] == best
+
+
 def test_contaminated_documents_go(spark, documents, prose):
     item = prose(30)
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
