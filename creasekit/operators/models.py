@@ -14,10 +14,10 @@ from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creasekit.functions.metrics import count_if, ratio, sum_if
@@ -194,15 +194,35 @@ def train_test_split(df: DataFrame, keys=INNINGS_KEY, test_share: float = 0.25,
 
 
 @dataclass
-class FittedModel:
-    """A fitted MLlib model with the standardization it was trained on."""
+class Scorer:
+    """An MLlib model with the standardization it was trained on: all that scoring needs."""
 
     model: object
     scaling: dict[str, tuple[float, float]]
+
+
+@dataclass
+class FittedModel(Scorer):
+    """A model that was just trained, with its predictions for the test rows."""
+
     predictions: DataFrame
     train_rows: int
 
 
+def save_model(fitted: Scorer, path: str) -> None:
+    """Save the model and its standardization to the new folder ``path``."""
+    fitted.model.save(f"{path}/model")
+    rows = [(i, name, mean, std) for i, (name, (mean, std)) in enumerate(fitted.scaling.items())]
+    spark = SparkSession.active()
+    spark.createDataFrame(rows, "place int, feature string, mean double, std double").coalesce(1).write.parquet(f"{path}/scaling")
+
+
+def load_win_model(spark: SparkSession, path: str) -> Scorer:
+    """A win model saved by ``save_model``; the standardization has one row per feature."""
+    rows = spark.read.parquet(f"{path}/scaling").orderBy("place").collect()
+    return Scorer(LogisticRegressionModel.load(f"{path}/model"), {r.feature: (r["mean"], r["std"]) for r in rows})
+
+
 def _with_split(features: DataFrame, split: DataFrame, keys) -> DataFrame:
     return features.join(split, list(keys))
 
@@ -326,7 +346,7 @@ def predictions_by_venue(predictions: DataFrame, top: int = 8) -> DataFrame:
 
 # Fixtures ---------------------------------------------------------------
 
-def score_fixtures(fitted: FittedModel, fixtures: DataFrame, m: DataFrame, d: DataFrame) -> DataFrame:
+def score_fixtures(fitted: Scorer, fixtures: DataFrame, m: DataFrame, d: DataFrame) -> DataFrame:
     """Win probability of ``team_a`` for each upcoming fixture.
 
     Features: team A's mean powerplay runs and wickets over all its innings,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creasekit.functions.metrics import any_wicket, count_if, legal, ratio
+from creasekit.functions.metrics import any_wicket, count_if, credited, faced, legal, ratio
 from creasekit.operators.grains import team_rows
 from creasekit.operators.teams import venue_first_innings_average
 from creasekit.sources.cleaning import NO_RESULT
@@ -49,6 +49,35 @@ def season_points_table(m: DataFrame, d: DataFrame) -> DataFrame:
     return table.withColumn("position", F.row_number().over(order))
 
 
+def latest_matches(sides: DataFrame, last: int) -> DataFrame:
+    """The latest ``last`` matches of every side; a match without a date counts as its latest."""
+    latest = Window.partitionBy("team").orderBy(F.col("date").desc_nulls_first(), F.col("match_id").desc())
+    return sides.withColumn("nth", F.row_number().over(latest)).where(F.col("nth") <= last)
+
+
+def fixture_matchups(fixtures: DataFrame, m: DataFrame, d: DataFrame, last: int = 5) -> DataFrame:
+    """How each side's current batters did against the other side's current bowlers, in every match they ever met.
+
+    A squad is everyone who batted or bowled for the side in its latest
+    ``last`` matches. ``d`` has one row per delivery.
+    """
+    recent = latest_matches(team_rows(m), last).select("match_id", "team").distinct()
+    roles = F.array(*(F.struct(F.col(side).alias("team"), F.col(player).alias("player")) for side, player in (
+        ("batting_team", "batsman"), ("batting_team", "non_striker"), ("bowling_team", "bowler"))))
+    squads = d.select("match_id", F.inline(roles)).join(recent, ["match_id", "team"], "left_semi").select("team", "player").distinct()
+    met = d.groupBy("batsman", "bowler").agg(
+        count_if(faced()).alias("balls"), F.sum("batsman_runs").alias("runs"),
+        count_if(credited(fold_case=True) & (F.col("player_dismissed") == F.col("batsman"))).alias("dismissals"))
+    sides = F.array(*(F.struct(F.col(a).alias("batting_team"), F.col(b).alias("bowling_team")) for a, b in (
+        ("team_a", "team_b"), ("team_b", "team_a"))))
+    innings = fixtures.where("team_a <> team_b").select("fixture_id", F.inline(sides))
+    batters = squads.select(F.col("team").alias("batting_team"), F.col("player").alias("batsman"))
+    bowlers = squads.select(F.col("team").alias("bowling_team"), F.col("player").alias("bowler"))
+    return innings.join(batters, "batting_team").join(met, "batsman").join(bowlers, ["bowling_team", "bowler"]).select(
+        "fixture_id", "batting_team", "batsman", "bowler", "balls", "runs", "dismissals",
+        ratio(F.col("runs"), F.col("balls"), 100.0).alias("strike_rate"))
+
+
 def fixture_preview(fixtures: DataFrame, m: DataFrame, d: DataFrame, last: int = 5) -> DataFrame:
     """Each fixture with the sides' record against each other, their recent form and the ground's scoring.
 
@@ -61,8 +90,7 @@ def fixture_preview(fixtures: DataFrame, m: DataFrame, d: DataFrame, last: int =
         count_if(F.col("winner") == F.col("team")).alias("team_a_wins"),
         count_if(F.col("winner") == F.col("opponent")).alias("team_b_wins"),
     )
-    latest = Window.partitionBy("team").orderBy(F.col("date").desc_nulls_first(), F.col("match_id").desc())
-    form = sides.withColumn("nth", F.row_number().over(latest)).where(F.col("nth") <= last).groupBy("team").agg(
+    form = latest_matches(sides, last).groupBy("team").agg(
         ratio(count_if(F.col("win") == 1), F.count(F.lit(1)), 100.0).alias("form"))
     grounds = m.groupBy("venue").agg(F.count(F.lit(1)).alias("venue_matches")).join(
         venue_first_innings_average(m, d), "venue")

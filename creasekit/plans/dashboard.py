@@ -18,11 +18,11 @@ PLAYER, RIVALS = ("batsman", "bowler"), ("team_low", "team_high")
 
 @dataclass(frozen=True)
 class Sources:
-    """What the pages are made from: the stored tables and two small lookups."""
+    """What reports are made from: the stored tables and, for some, two small lookups."""
 
     tables: Tables
-    home_grounds: DataFrame
-    fixtures: DataFrame
+    home_grounds: DataFrame | None = None
+    fixtures: DataFrame | None = None
 
     @property
     def matches(self) -> DataFrame:

@@ -4,7 +4,8 @@ Every job has the signature ``(spark, data_dir) -> DataFrame``. ``data_dir``
 holds ``match_sheets``, ``ball_by_ball``, ``team_aliases``,
 ``home_grounds`` and ``upcoming_fixtures`` as Parquet. The jobs clean the
 inputs on the fly (the same plan the ingest job stores), so each report
-runs over the whole history.
+runs over the whole history. Reports that need only matches and balls also
+take ``Tables`` in place of the folder: the stored tables, or one season of them.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from creasekit.sources.corrections import latest_versions
 from creasekit.sources.tables import Tables, read_parquet_table, raw_inputs, tables_from_folder
 
 
-def _t(spark: SparkSession, data_dir: str) -> Tables:
-    return tables_from_folder(spark, data_dir)
+def _t(spark: SparkSession, data_dir: str | Tables) -> Tables:
+    return data_dir if isinstance(data_dir, Tables) else tables_from_folder(spark, data_dir)
 
 
 # Ingest ---------------------------------------------------------------
@@ -163,29 +164,31 @@ def _two_leading_batters(d: DataFrame) -> list[str]:
     return [row["batsman"] for row in batting.top_batters(d, 2).collect()]
 
 
-def player_head_to_head(spark, data_dir):
-    """The two leading run scorers compared over the matches both batted in."""
+def player_head_to_head(spark, data_dir, players=()):
+    """Two batters, by default the leading run scorers, compared over the matches both batted in."""
     d = _t(spark, data_dir).deliveries
-    pair = _two_leading_batters(d)
+    pair = list(players) or _two_leading_batters(d)
+    if len(pair) > 2:
+        raise ValueError("give two players")
     if len(pair) < 2:
         return batting.player_head_to_head(d, "", "").limit(0)
     return batting.player_head_to_head(d, *pair)
 
 
-def compare_players(spark, data_dir):
-    """Side-by-side summaries of the two leading run scorers."""
+def compare_players(spark, data_dir, players=()):
+    """Side-by-side summaries of the chosen players, by default the two leading run scorers."""
     from creasekit.operators.compare import compare_players as compare
 
     d = _t(spark, data_dir).deliveries
-    return compare(d, _two_leading_batters(d))
+    return compare(d, list(players) or _two_leading_batters(d))
 
 
-def compare_players_careers(spark, data_dir):
-    """Season-by-season batting rows of the two leading run scorers, stacked with a player column."""
+def compare_players_careers(spark, data_dir, players=()):
+    """Season-by-season batting rows of the chosen players, by default the two leading run scorers, stacked."""
     from creasekit.operators.compare import stacked_careers
 
     d = _t(spark, data_dir).deliveries
-    return stacked_careers(d, list(_two_leading_batters(d) or ()))
+    return stacked_careers(d, list(players) or _two_leading_batters(d))
 
 
 def matchup_strike_rate_grid(spark, data_dir):
@@ -661,7 +664,11 @@ def approx_distinct_players_by_season(spark, data_dir):
 # Named families ------------------------------------------------------------
 
 def _stored(spark, data_dir):
-    """Store the clean tables once per run and read them back (as the families expect)."""
+    """Store the clean tables once per run and read them back (as the families expect).
+
+    Tables that are given are taken as they are."""
+    if isinstance(data_dir, Tables):
+        return data_dir
     from creasekit.session import run_folder
     from creasekit.sources.tables import read_tables, write_tables
 
@@ -682,7 +689,7 @@ def run_bowling_queries(spark, data_dir):
     from creasekit.plans.catalog import family_as_rows
 
     tables = _stored(spark, data_dir)
-    if "batsman_hand" not in read_parquet_table(spark, data_dir, "ball_by_ball").columns:
+    if not isinstance(data_dir, Tables) and "batsman_hand" not in read_parquet_table(spark, data_dir, "ball_by_ball").columns:
         tables = Tables(tables.matches, tables.deliveries.drop("batsman_hand"))
     return family_as_rows("bowling", tables)
 
@@ -801,8 +808,22 @@ def predictions_by_venue(spark, data_dir):
     return by_venue(_score_model(spark, data_dir).predictions)
 
 
-def score_fixtures(spark, data_dir):
-    """Win probability of each upcoming fixture from the side's history, toss and ground."""
+def train_win_model(spark, data_dir, output_path: str | None = None):
+    """Train the win model, save it to a new folder for ``score_fixtures``, and return what it weighs most."""
+    from creasekit.operators import models
+    from creasekit.session import run_folder
+
+    fitted = _win_model(spark, data_dir)
+    models.save_model(fitted, output_path or run_folder(spark, "win-model"))
+    return models.win_factors(fitted)
+
+
+def score_fixtures(spark, data_dir, model: str | None = None):
+    """Win probability of each upcoming fixture from the side's history, toss and ground.
+
+    ``model`` is a folder from ``train_win_model``; without it a model is trained first.
+    """
+    from creasekit.operators.models import load_win_model
     from creasekit.operators.models import score_fixtures as score
     from creasekit.sources.cleaning import standardize_teams
 
@@ -811,7 +832,8 @@ def score_fixtures(spark, data_dir):
         read_parquet_table(spark, data_dir, "upcoming_fixtures"), ("team_a", "team_b", "toss_winner"),
         read_parquet_table(spark, data_dir, "team_aliases"),
     )
-    return score(_win_model(spark, data_dir), fixtures, t.matches, t.deliveries)
+    fitted = load_win_model(spark, model) if model else _win_model(spark, data_dir)
+    return score(fitted, fixtures, t.matches, t.deliveries)
 
 
 def advanced_team_report(spark, data_dir):
@@ -878,3 +900,62 @@ def refresh_dashboard(spark, data_dir, output_path: str | None = None, players=(
         read_parquet_table(spark, data_dir, "team_aliases"))
     return refresh(spark, _t(spark, data_dir), read_parquet_table(spark, data_dir, "home_grounds"), fixtures,
                    output_path or run_folder(spark, "dashboard"), players, chosen_teams)
+
+
+def season_reports(spark, data_dir, stored: str | None = None, output_path: str | None = None, seasons=(), players=(),
+                   chosen_teams=()):
+    """Ten player and team reports for each season on its own, from the tables in ``stored`` or a fresh stored copy."""
+    from creasekit.plans.seasons import season_reports as reports
+    from creasekit.session import run_folder
+    from creasekit.sources.tables import read_tables
+
+    tables = read_tables(spark, stored) if stored else _stored(spark, data_dir)
+    return reports(spark, tables, output_path or run_folder(spark, "seasons"), seasons, players, chosen_teams)
+
+
+def player_run_impact(spark, data_dir):
+    """Runs each player added with the bat or saved with the ball, beyond what the situation led one to expect."""
+    from creasekit.operators.impact import player_run_impact as impact
+
+    return impact(merged_deliveries(spark, data_dir))
+
+
+def fixture_matchups(spark, data_dir):
+    """For every upcoming fixture, how each side's current batters did against the other side's current bowlers."""
+    fixtures = cleaning.standardize_teams(
+        read_parquet_table(spark, data_dir, "upcoming_fixtures"), ("team_a", "team_b"),
+        read_parquet_table(spark, data_dir, "team_aliases"))
+    return results.fixture_matchups(fixtures, clean_matches(spark, data_dir), merged_deliveries(spark, data_dir))
+
+
+def repair_ball_numbers(spark, data_dir, output_path: str | None = None):
+    """Write the feed with restored run and extras values; return the records that had a gap or don't add up.
+
+    Records that stay open or contradict themselves are also stored in a quarantine table.
+    """
+    from creasekit.session import run_folder
+    from creasekit.sources.repair import NUMBERS, repair_numbers
+
+    root = output_path or run_folder(spark, "repair")
+    repaired = repair_numbers(read_parquet_table(spark, data_dir, "ball_by_ball"))
+    repaired.write.parquet(f"{root}/checked")
+    checked = spark.read.parquet(f"{root}/checked")
+    checked.drop("status").write.parquet(f"{root}/ball_by_ball.parquet")
+    checked.where("status IN ('open', 'contradictory')").distinct().write.parquet(f"{root}/quarantine")
+    changed = checked.where("status <> 'complete'").distinct()
+    return changed.select("match_id", "inning", "ball", "received_at", *NUMBERS, "status")
+
+
+def backtest_fixture_forecasts(spark, data_dir, stored: str | None = None):
+    """Forecasts of every past match from earlier seasons only, beside its outcome."""
+    from creasekit.operators.backtest import backtest_fixture_forecasts as backtest
+    from creasekit.sources.tables import read_tables
+
+    return backtest(read_tables(spark, stored) if stored else _stored(spark, data_dir))
+
+
+def forecast_accuracy(spark, data_dir, stored: str | None = None):
+    """Accuracy and ROC-AUC of the fixture forecasts in every past season."""
+    from creasekit.operators.backtest import forecast_accuracy as accuracy
+
+    return accuracy(backtest_fixture_forecasts(spark, data_dir, stored))

@@ -723,6 +723,37 @@ v AS (SELECT match_id, coalesce(inning, 0) AS inning, {_team('t', 'batting_team'
         is_wicket, dismissal_kind, {_player('fielder')} AS fielder, {_player('bowler')} AS bowler
       FROM mg LEFT JOIN alias_map t ON t.k = lower({_sq('batting_team')}))"""
 
+# The same tables with one row per delivery: its latest version.
+_LATEST_TABLES_CTE = f"{_MERGED},\n" + CLEAN_TABLES_CTE.replace("FROM ball_by_ball b", "FROM mg b")
+
+_QUERIES_SELECTION = {
+    "player_run_impact": f"""
+s AS (SELECT inning, batsman, bowler, total_runs, sum(total_runs) OVER later AS ahead,
+        coalesce(count(*) FILTER (WHERE {_LEGAL}) OVER earlier, 0) AS b, coalesce(sum(is_wicket) OVER earlier, 0) AS k,
+        match_id, "over", ball, received_at
+      FROM deliveries WHERE inning IN (1, 2)
+      WINDOW earlier AS (PARTITION BY match_id, inning ORDER BY "over", ball, received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+             later AS (PARTITION BY match_id, inning ORDER BY "over", ball, received_at ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+e AS (SELECT *, avg(ahead) OVER (PARTITION BY inning, b, k) AS expected FROM s),
+g AS (SELECT batsman, bowler, total_runs - expected + coalesce(lead(expected) OVER (
+        PARTITION BY match_id, inning ORDER BY "over", ball, received_at), 0) AS gain FROM e),
+p AS (SELECT batsman AS player, 1 AS bat, 0 AS bowl, gain AS x, 0 AS y FROM g UNION ALL SELECT bowler, 0, 1, 0, -gain FROM g)
+SELECT player, sum(bat), sum(bowl), sum(x), sum(y) FROM p WHERE player IS NOT NULL GROUP BY player""",
+    "fixture_matchups": f"""
+f AS (SELECT fixture_id, {_team('a1', 'u.team_a')} AS a, {_team('a2', 'u.team_b')} AS b FROM upcoming_fixtures u
+      LEFT JOIN alias_map a1 ON a1.k = lower({_sq('u.team_a')}) LEFT JOIN alias_map a2 ON a2.k = lower({_sq('u.team_b')})),
+r AS (SELECT match_id, date, unnest([team1, team2]) AS team FROM matches),
+l AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY team ORDER BY date DESC NULLS FIRST, match_id DESC) <= 5),
+q AS (SELECT team, batsman AS player FROM deliveries w JOIN l ON l.match_id = w.match_id AND team = batting_team
+      UNION SELECT team, non_striker FROM deliveries w JOIN l ON l.match_id = w.match_id AND team = batting_team
+      UNION SELECT team, bowler FROM deliveries w JOIN l ON l.match_id = w.match_id AND team = bowling_team),
+h AS (SELECT batsman, bowler, count(*) FILTER (WHERE {_FACED}) AS balls, sum(batsman_runs) AS runs,
+        count(*) FILTER (WHERE {_CREDITED_FOLDED} AND player_dismissed = batsman) AS outs FROM deliveries GROUP BY batsman, bowler),
+i AS (SELECT fixture_id, a, b FROM f WHERE a <> b UNION ALL SELECT fixture_id, b, a FROM f WHERE a <> b)
+SELECT fixture_id, a, batsman, bowler, balls, runs, outs, 100.0 * runs / nullif(balls, 0)
+FROM i JOIN q x ON x.team = a JOIN q y ON y.team = b JOIN h ON batsman = x.player AND bowler = y.player""",
+}
+
 _QUERIES_RESULTS = {
     "fielding_summary": f"""{_LATEST},
 c AS (SELECT match_id, lower(trim(dismissal_kind)) AS kind,
@@ -843,5 +874,6 @@ FROM k LEFT JOIN matches USING (match_id) GROUP BY season""",
 def reference_queries() -> dict[str, str]:
     """Report name to DuckDB SQL over the raw tables."""
     merged = {**_QUERIES, **_QUERIES_MORE, **_QUERIES_RESULTS}
-    return {name: _with(body) if name != "clean_matches" else _with("x AS (SELECT 1)\n" + body)
-            for name, body in merged.items()}
+    found = {name: _with(body) if name != "clean_matches" else _with("x AS (SELECT 1)\n" + body)
+             for name, body in merged.items()}
+    return found | {name: f"WITH {_LATEST_TABLES_CTE},{body}" for name, body in _QUERIES_SELECTION.items()}

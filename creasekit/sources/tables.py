@@ -19,6 +19,8 @@ CSV_NULL_TOKENS = (
 
 def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan ``{folder}/{name}.parquet``; a missing file raises an error."""
+    if isinstance(folder, Tables):
+        raise TypeError(f"this report also reads {name}: give the folder with the raw inputs")
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
