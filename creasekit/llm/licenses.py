@@ -173,12 +173,15 @@ class TemplateIndex:
             text = wanted[part:part + PART_WORDS]
             around = set(words[max(0, start + part - BAND):max(0, start + part + len(text) + BAND)])
             most = sum(map(around.__contains__, text))
+            # Only neighbours within ``drift`` matter, and those are in this stretch of starts or the next to it.
+            stretch = start // (drift + 1)
+            nearby = (c for s in (stretch - 1, stretch, stretch + 1) for c in counts.get((part, s), ()))
             if most < least - len(wanted) + len(text) or any(
-                    most <= count and abs(start - other) <= drift for other, count in counts[part]):
+                    most <= count and abs(start - other) <= drift for other, count in nearby):
                 continue
             match = align(text, words, start + part)
             parts.append((start, part, match))
-            counts[part].append((start, match[0]))
+            counts[part, stretch].append((start, match[0]))
         parts.sort()
         for i, (start, _, _) in enumerate(parts):
             best: dict[int, tuple[int, int, int]] = {}

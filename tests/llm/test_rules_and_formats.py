@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import time
 from collections import Counter
 from datetime import datetime
 
@@ -129,6 +130,16 @@ def test_licenses_that_differ_in_a_word_are_told_apart(documents, prose):
     assert all(n[0].start == 20 and n[0].coverage == 1 for n in found.values())
 
 
+def test_many_notices_in_one_text():
+    """A text of nothing but notices takes time with its length, not with the square of it."""
+    index = licenses.template_index(licenses.TEMPLATES, licenses.TEMPLATE_MARKS)
+    notice = "Released under the MIT License.\n"
+    started = time.process_time()
+    found = index.scan(notice.encode() * 100_000, 0.8)
+    assert [f["start"] for f in found] == list(range(0, 500_000, 5)) and {f["license"] for f in found} == {"MIT"}
+    assert time.process_time() - started < 120
+
+
 def test_a_notice_cut_off_by_the_end_of_the_text_is_found():
     index = licenses.template_index({"MIT": licenses.TEMPLATES["MIT"][1:2]}, {})
     cut = " ".join(licenses.TEMPLATES["MIT"][1].split()[:-5])
