@@ -15,7 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour to its larger neighbours, then to its smaller ones. Each round
     roughly squares the distance that labels travel, so long chains finish in
     few rounds. Minimums are combined before the shuffle; no node's neighbours
-    are gathered in one place. Returns (node, component), one row per node
+    are gathered in one place, and the joins are hinted to merge, so none
+    builds a table of nodes in the driver's memory. Returns (node, component), one row per node
     that has an edge to another node; edges with a NULL end are ignored.
     """
     links = materialize(
@@ -39,11 +40,11 @@ def _signature(links: DataFrame) -> tuple:
 def _link_larger(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("low").alias("node"), F.col("node").alias("low")))
     smallest = both.groupBy("node").agg(F.min("low").alias("m")).select("node", F.least("node", "m").alias("m"))
-    return both.where("low > node").join(smallest, "node").select(F.col("low").alias("node"), F.col("m").alias("low"))
+    return both.where("low > node").join(smallest.hint("merge"), "node").select(F.col("low").alias("node"), F.col("m").alias("low"))
 
 
 def _link_smaller(links: DataFrame) -> DataFrame:
     links = links.distinct()
     smallest = links.groupBy("node").agg(F.min("low").alias("m"))
-    moved = links.join(smallest, "node").where("low <> m").select(F.col("low").alias("node"), F.col("m").alias("low"))
+    moved = links.join(smallest.hint("merge"), "node").where("low <> m").select(F.col("low").alias("node"), F.col("m").alias("low"))
     return moved.unionByName(smallest.select("node", F.col("m").alias("low"))).distinct()

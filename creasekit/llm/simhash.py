@@ -102,6 +102,10 @@ def near_pairs(prints: DataFrame, max_bits: int = 3, segments: int = 10) -> Data
     ``segments`` than ``max_bits`` are needed; with the defaults a key fixes
     32 bits. Only pairs that pass all checks leave the join, and a fingerprint
     has a bounded number of neighbours, however many copies a text has.
+
+    The joins here are hinted to merge: sizes are misjudged behind
+    ``explode``, and a broadcast would build a side that grows with the corpus
+    in the driver's memory.
     """
     if segments <= max_bits:
         raise ValueError("segments must exceed max_bits")
@@ -114,7 +118,7 @@ def near_pairs(prints: DataFrame, max_bits: int = 3, segments: int = 10) -> Data
     left, right = keyed.alias("l"), keyed.alias("r")
     different = F.col("l.fingerprint").bitwiseXOR(F.col("r.fingerprint"))
     return left.join(
-        right,
+        right.hint("merge"),
         (F.col("l.key") == F.col("r.key")) & (F.col("l.bits") == F.col("r.bits"))
         & (F.col("l.fingerprint") < F.col("r.fingerprint"))
         & _chain_holds(different, F.col("l.start"), max_bits, segments)
@@ -126,10 +130,11 @@ def _with_groups(rows: DataFrame, max_bits: int = 3, segments: int = 10) -> Data
     """``rows`` (id, fingerprint, ...) with the ``component_id`` of each."""
     prints = rows.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
     groups = connected_components(near_pairs(prints.select("fingerprint"), max_bits, segments))
-    labelled = prints.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+    labelled = prints.join(groups.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return rows.join(labelled.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint")
+    found = labelled.join(smallest.hint("merge"), "component").select("fingerprint", "component_id")
+    return rows.join(found.hint("merge"), "fingerprint")
 
 
 def near_duplicate_groups(
