@@ -168,4 +168,4 @@ def drop_near_duplicates(
         fingerprint(F.col(text_col), shingle_words).alias("fingerprint")))
     copies = _with_groups(rows, **options).where("id > component_id").select("id", "text_hash").distinct()
     same = (F.col(f"d.{id_col}") == F.col("c.id")) & (F.xxhash64(f"d.{text_col}") == F.col("c.text_hash"))
-    return documents.alias("d").join(copies.alias("c"), same, "left_anti").dropDuplicates([id_col, text_col])
+    return documents.alias("d").join(copies.alias("c").hint("merge"), same, "left_anti").dropDuplicates([id_col, text_col])

@@ -117,6 +117,6 @@ def test_empty_tables(documents):
 def test_no_join_is_built_in_the_drivers_memory(spark):
     docs = spark.createDataFrame([(i, f"one two three four {i % 3}") for i in range(9)], "doc_id long, text string")
     prints = spark.createDataFrame([(1,), (3,), (1 << 40,)], "fingerprint long")
-    for found in (simhash.near_duplicate_groups(docs), simhash.near_pairs(prints)):
+    for found in (simhash.near_duplicate_groups(docs), simhash.drop_near_duplicates(docs), simhash.near_pairs(prints)):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
