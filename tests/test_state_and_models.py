@@ -17,6 +17,7 @@ from creasekit.plans import jobs
 from creasekit.sources.cleaning import clean_matches
 from creasekit.sources.corrections import counter_bases, latest_versions, merge_balls, merge_changed_seasons, season_balls
 from creasekit.sources.tables import Tables, read_parquet_table, read_tables, tables_from_folder, write_tables
+from creasekit.streaming.figures import batting_card, batting_facts, latest_deliveries
 from creasekit.streaming.live import feed_stream, latest_board, live_innings_scoreboard, run_to_files
 from tests.conftest import assert_same_rows
 
@@ -44,6 +45,41 @@ def test_unused_columns_are_not_shuffled(spark, sf0001):
     assert "SortAggregate" not in plan and "fielder" not in plan and "total_runs" in plan
 
 
+def test_latest_versions_need_one_shuffle_by_match(spark, sf0001):
+    latest = latest_versions(read_parquet_table(spark, sf0001, "ball_by_ball"))
+    plan = latest.groupBy("match_id").agg(F.sum("total_runs"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Sort ") == 1
+
+
+def test_changed_seasons_are_written_without_another_shuffle(spark, sf0001):
+    feed, sheets, aliases = (read_parquet_table(spark, sf0001, n) for n in ("ball_by_ball", "match_sheets", "team_aliases"))
+    found = season_balls(feed, aliases, clean_matches(sheets, aliases), (0, 1))
+    plan = found.repartition("match_id")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_COL") == 1
+
+
+def test_balls_are_not_sorted_to_find_their_match(spark, sf0001):
+    plan = tables_from_folder(spark, sf0001).deliveries.select("over", "match_winner")._jdf.queryExecution().executedPlan()
+    assert "ShuffledHashJoin" in plan.toString() and "SortMergeJoin" not in plan.toString()
+
+
+def test_score_features_sum_the_balls_before_any_join(spark, sf0001):
+    t = tables_from_folder(spark, sf0001)
+    without_fields = t.deliveries.drop("venue", "season", "match_winner")
+    assert_same_rows(models.score_features(t.matches, without_fields).collect(), jobs.score_features(spark, sf0001).collect())
+
+
+def test_batting_card_follows_corrections(spark):
+    """The latest version decides who batted and who was out; a run-out partner is on the card too."""
+    columns = ("match_id bigint, inning int, over int, ball int, batsman string, batsman_runs int, wide_runs int, "
+               "player_dismissed string, dismissal_kind string, received_at string")
+    records = [(1, 1, 1, 1, "a one", 4, 0, None, None, "2020-01-01 10:00:00"), (1, 1, 1, 1, "b two", 6, 0, None, None, "2020-01-01 11:00:00"),
+               (1, 1, 1, 2, "b two", 1, None, "c three", "run out", "2020-01-01 10:01:00"), (1, 1, 1, 3, "b two", 0, 1, None, None, "2020-01-01 10:02:00")]
+    feed = spark.createDataFrame(records, columns).withColumn("received_at", F.to_timestamp("received_at"))
+    card = batting_card(latest_deliveries(feed, batting_facts))
+    assert sorted(map(tuple, card.collect())) == [(1, 1, "B Two", 7, 2, 0, 1, None), (1, 1, "C Three", 0, 0, 0, 0, "run out")]
+
+
 def test_correction_replaces_the_earlier_version(spark):
     rows = [(1, 1, 1, 1, 4, "2020-01-01 10:00:00"), (1, 1, 1, 1, 6, "2020-01-02 10:00:00"),
             (1, 1, 1, 1, 6, "2020-01-02 10:00:00"), (1, 1, None, 2, 1, "2020-01-01 10:00:00")]
