@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from creasekit.__main__ import main
 from creasekit.operators import models
-from creasekit.operators.backtest import backtest_fixture_forecasts
+from creasekit.operators.backtest import backtest_fixture_forecasts, innings_sums
 from creasekit.operators.impact import player_run_impact
 from creasekit.plans import jobs
 from creasekit.sources.repair import NUMBERS, repair_numbers
@@ -135,6 +135,13 @@ def test_run_impacts_cancel_out(spark, odd):
     assert abs(total) < 1e-6 * 10**3
 
 
+def test_summed_innings_give_the_same_features(spark, stored):
+    t = read_tables(spark, stored)
+    summed = innings_sums(t.deliveries)
+    assert summed.count() < t.deliveries.count() / 20
+    assert_same_rows(rows(models.win_features(t.matches, summed)), rows(models.win_features(t.matches, t.deliveries)))
+
+
 def test_later_seasons_never_change_a_forecast(spark, stored):
     tables = read_tables(spark, stored)
     labels = sorted(r.season for r in tables.matches.select("season").dropna().distinct().collect())[:3]
