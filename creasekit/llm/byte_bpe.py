@@ -9,6 +9,7 @@ straight from the vocabulary; nothing is trained.
 from __future__ import annotations
 
 import base64
+import re
 import struct
 from array import array
 from functools import lru_cache
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (
     r" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+# The same for texts of ASCII characters, which most are: the standard library cuts them twice as fast.
+ASCII_SPLIT_PATTERN = r" ?[A-Za-z]+| ?[0-9]+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
 # Distinct pre-tokens remembered by one worker, about 200 bytes each.
 CACHE_SIZE = 400_000
 # Texts that are cut into words together.
@@ -92,9 +95,10 @@ class ByteBpe:
         chars = byte_characters()
         values = {c: b for b, c in enumerate(chars)}
         size = self.processor.get_piece_size() - 1
-        self.tokens = [bytes(values[c] for c in self.processor.id_to_piece(i)) for i in range(size)]
+        self.tokens = pa.array([bytes(values[c] for c in self.processor.id_to_piece(i)) for i in range(size)], pa.binary())
         self.latin = dict(enumerate(chars))
         self.split = regex.compile(SPLIT_PATTERN).findall
+        self.split_ascii = re.compile(ASCII_SPLIT_PATTERN, re.ASCII).findall
         self.known: dict[str, bytes] = {}
         pieces = [self.processor.id_to_piece(i) for i in range(size)]
         merged = self.processor.encode(pieces, num_threads=1)
@@ -103,7 +107,7 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as packed 32-bit numbers; equal pre-tokens are merged once."""
-        cut, known = list(map(self.split, texts)), self.known
+        cut, known = [self.split_ascii(t) if t.isascii() else self.split(t) for t in texts], self.known
         new = list(set().union(*cut).difference(known))
         pieces = [part.encode().decode("latin-1").translate(self.latin) for part in new]
         for part, piece, ids in zip(new, pieces, self.processor.encode(pieces, num_threads=1)):
@@ -113,8 +117,13 @@ class ByteBpe:
             known.clear()
         return packed
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids; none for NULL."""
+        ids = ids.fill_null([])
+        tokens = self.tokens.take(ids.flatten())
+        ends = np.frombuffer(tokens.buffers()[1], np.int32)[:len(tokens) + 1]
+        starts = np.asarray(ids.offsets) - ids.offsets[0].as_py()
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends[starts]), tokens.buffers()[2]])
 
 
 @lru_cache(maxsize=2)
@@ -152,7 +161,6 @@ def decoder(vocabulary_path: str):
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        codec = _codec(model)
-        return pa.array((codec.decode(t.as_py() or []) for t in ids), pa.binary())
+        return _codec(model).decode(ids)
 
     return decode

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -90,3 +93,19 @@ def test_windows_cover_every_word():
 
 def test_tokenizer_folder_is_a_parameter():
     assert jobs.vocabulary_path("/some/folder") == os.path.join("/some/folder", jobs.VOCABULARY_FILE)
+
+
+def test_ascii_texts_are_cut_like_all_others():
+    chooser = random.Random(2)
+    every, ascii_only = regex.compile(byte_bpe.SPLIT_PATTERN), re.compile(byte_bpe.ASCII_SPLIT_PATTERN, re.ASCII)
+    for alphabet in (" \n\t\x1c'stlve1_a", [chr(c) for c in range(128)]):
+        for _ in range(5000):
+            text = "".join(chooser.choices(alphabet, k=12))
+            assert ascii_only.findall(text) == every.findall(text)
+
+
+def test_part_of_a_column_of_ids_decodes():
+    codec = byte_bpe.ByteBpe(byte_bpe.sentencepiece_model([bytes([b]) for b in range(256)] + [b"ab", b"abab"]))
+    ids = pa.array([[97], [256, 99], None, [], [257, 0, 255], [98]], pa.list_(pa.int32()))
+    assert codec.decode(ids.slice(1, 4)).to_pylist() == [b"abc", b"", b"", b"abab\x00\xff"]
+    assert codec.decode(ids.slice(0, 0)).to_pylist() == []
