@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import tempfile
+import threading
 
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from creasekit.operators import batting
 from creasekit.plans import catalog
 from creasekit.sources.cleaning import clean_deliveries, clean_matches
 from creasekit.sources.tables import (
-    export_csv, filter_by_season, read_raw_csv, read_tables, tables_from_folder, write_tables,
+    Tables, export_csv, filter_by_season, read_raw_csv, read_tables, tables_from_folder, write_tables,
 )
 from tests.conftest import assert_same_rows
 
@@ -75,3 +76,17 @@ def test_family_runs_and_exports(spark, sf0001):
     assert sum(back.values()) == rows.count()
     export_csv(batting.top_run_scorers(t.deliveries), out + "-top")
     assert spark.read.option("header", True).csv(out + "-top").columns == ["batsman", "total_runs", "team"]
+
+
+def test_family_exports_several_reports_at_once(spark, monkeypatch):
+    together = threading.Barrier(2, timeout=30)  # broken if one export waits for the end of another
+
+    def export(df, folder):
+        together.wait()
+        export_csv(df, folder)
+
+    numbers = spark.range(3)
+    monkeypatch.setattr(catalog, "export_csv", export)
+    monkeypatch.setitem(catalog.FAMILIES, "batting", {"all": lambda t: t.matches, "odd": lambda t: t.matches.where("id % 2 = 1")})
+    rows = catalog.run_and_export("batting", Tables(numbers, numbers), os.path.join(tempfile.mkdtemp(prefix="export-"), "both"))
+    assert sorted(map(tuple, rows.collect())) == [("all", f'{{"id":{i}}}') for i in range(3)] + [("odd", '{"id":1}')]
