@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from creasekit.__main__ import main
-from creasekit.operators import models
+from creasekit.operators import batting, bowling, models, teams
 from creasekit.operators.backtest import backtest_fixture_forecasts, innings_sums
 from creasekit.operators.impact import player_run_impact
 from creasekit.plans import jobs
+from creasekit.plans.seasons import season_reports
 from creasekit.sources.repair import NUMBERS, repair_numbers
 from creasekit.sources.tables import Tables, filter_by_season, read_tables
 from tests.builders import balls, over_sequence
@@ -150,3 +152,49 @@ def test_later_seasons_never_change_a_forecast(spark, stored):
     whole = backtest_fixture_forecasts(some)
     assert {r.season for r in whole.select("season").distinct().collect()} == set(labels[1:])
     assert_same_rows(rows(whole.where(F.col("season") == labels[1])), rows(backtest_fixture_forecasts(fewer)))
+
+
+SEASON_REPORTS = {  # report: whether it needs the matches, the balls
+    "batting_summary": (False, True), "phase_strike_rate_matrix": (False, True), "top_partnerships": (False, True),
+    "bowling_summary": (False, True), "phase_economy_matrix": (False, True), "death_specialists": (False, True),
+    "team_head_to_head": (True, False), "toss_win_conversion": (True, False),
+    "venue_first_innings_average": (True, True), "chase_success_by_target": (True, True),
+}
+
+
+def made_up_seasons(spark, labels):
+    """Seasons that reuse match ids, with more players than the top lists hold and many equal totals."""
+    rng, sheets, played = random.Random(5), [], []
+    for season in labels:
+        for match in range(1, 13):
+            home, away = rng.sample(["Alpha", "Beta", "Gamma"], 2)
+            sheets.append((match, season, rng.choice(["Ground", "Park"]), home, away, home, rng.choice(["bat", None]), rng.choice([home, away])))
+            for inning, side in ((1, home), (2, away)):
+                for over in range(1, 21):
+                    striker, partner = (f"B{rng.randrange(25):02}" for _ in range(2))
+                    bowler = "Z Death" if over > 15 else f"W{rng.randrange(25):02}"
+                    out = {"is_wicket": 1, "player_dismissed": partner, "dismissal_kind": "run out"} if over == 9 else {}
+                    played += [{"season": season, "match_id": match, "inning": inning, "over": over, "ball": ball, "batting_team": side,
+                                "batsman": striker, "non_striker": partner, "bowler": bowler, "runs": rng.choice([0, 1, 4]), **out}
+                               for ball in (1, 2, 3, 4)]
+    columns = "match_id long, season string, venue string, team1 string, team2 string, toss_winner string, toss_decision string, winner string"
+    return Tables(spark.createDataFrame(sheets, columns), balls(spark, played))
+
+
+def test_every_season_report_is_made_in_one_pass_for_all_seasons(spark, monkeypatch):
+    labels, calls, out = ["2019", "2020/21", "2022"], [], tempfile.mkdtemp(prefix="season-passes-")
+    tables = made_up_seasons(spark, labels)
+    operators = {name: next(getattr(m, name) for m in (batting, bowling, teams) if hasattr(m, name)) for name in SEASON_REPORTS}
+    for name, operator in operators.items():
+        module = next(m for m in (batting, bowling, teams) if hasattr(m, name))
+        monkeypatch.setattr(module, name, lambda *a, _name=name, _operator=operator, **k: calls.append(_name) or _operator(*a, **k))
+    found = {(r.season, r.report): r.row_count for r in season_reports(spark, tables, out, labels[1:]).collect()}
+    assert sorted(calls) == sorted(SEASON_REPORTS)  # once each, not once a season
+    assert set(found) == set(itertools.product(labels[1:], SEASON_REPORTS)) and min(found.values()) > 0
+    for name, (matches, deliveries) in SEASON_REPORTS.items():
+        written = spark.read.parquet(f"{out}/{name}")
+        assert {r.season for r in written.select("season").distinct().collect()} == set(labels[1:])
+        one = filter_by_season(tables, labels[1])
+        alone = rows(operators[name](*[one.matches] * matches, *[one.deliveries] * deliveries))
+        assert_same_rows(rows(written.where(F.col("season") == labels[1]).drop("season")), alone)
+        assert found[labels[1], name] == len(alone)
